@@ -30,7 +30,11 @@ from pyspark.sql import functions as F
 from barlens.functions import pct_change, safe_div
 from barlens.params import AnalysisParams
 
-WEEK_ORDER = Window.partitionBy("symbol").orderBy("week_end")
+
+
+def week_order() -> Window:
+    """Each symbol's weekly rows in date order."""
+    return Window.partitionBy("symbol").orderBy("week_end")
 
 INDICATOR_COLUMNS = (
     "ema_short",
@@ -62,7 +66,7 @@ INDICATOR_TABLE_COLUMNS = (
 
 
 def _trailing(n: int) -> Window:
-    return WEEK_ORDER.rowsBetween(-(n - 1), 0)
+    return week_order().rowsBetween(-(n - 1), 0)
 
 
 def _full_mean(column: Column | str, n: int) -> Column:
@@ -80,9 +84,9 @@ def add_window_indicators(weekly: DataFrame, params: AnalysisParams) -> DataFram
     """
     base = weekly.withColumns(
         {
-            "k": F.row_number().over(WEEK_ORDER),
-            "prev_close": F.lag("close").over(WEEK_ORDER),
-            "_close_lagged": F.lag("close", params.roc_lag).over(WEEK_ORDER),
+            "k": F.row_number().over(week_order()),
+            "prev_close": F.lag("close").over(week_order()),
+            "_close_lagged": F.lag("close", params.roc_lag).over(week_order()),
         }
     )
     move = F.coalesce(F.col("close") - F.col("prev_close"), F.lit(0.0))
