@@ -53,6 +53,22 @@ INDICATOR_COLUMNS = (
     "volatility",
     "roc",
 )
+# Indicator columns computed by window functions (the rest come from the EMA fold).
+WINDOW_COLUMNS = (
+    "rsi",
+    "bb_upper",
+    "bb_middle",
+    "bb_lower",
+    "volume_ma",
+    "volume_ratio",
+    "atr",
+    "volatility",
+    "roc",
+    "price_change",
+    "true_range",
+    "prev_close",
+    "k",
+)
 INDICATOR_TABLE_COLUMNS = (
     "symbol",
     "week_end",
@@ -136,6 +152,53 @@ def _alpha(span: int) -> Column:
     return F.lit(2.0 / (span + 1))
 
 
+EMA_STATE = ("ema_short", "ema_medium", "ema_long", "_ema_fast", "_ema_slow", "macd_signal_line")
+
+
+def _spans(params: AnalysisParams) -> dict[str, int]:
+    return {
+        "ema_short": params.ema_short,
+        "ema_medium": params.ema_medium,
+        "ema_long": params.ema_long,
+        "_ema_fast": params.macd_fast,
+        "_ema_slow": params.macd_slow,
+    }
+
+
+def _seed_state(close: Column) -> Column:
+    """State after the first week: every average equals the first close, the signal is 0."""
+    return F.struct(*[close.alias(name) for name in EMA_STATE[:-1]], F.lit(0.0).alias("macd_signal_line"))
+
+
+def _step_state(prev: Column, close: Column, params: AnalysisParams) -> Column:
+    """One recursion step ``y + a * (x - y)`` for every average; the signal follows the new MACD."""
+    emas = {name: prev[name] + _alpha(span) * (close - prev[name]) for name, span in _spans(params).items()}
+    macd = emas["_ema_fast"] - emas["_ema_slow"]
+    signal = prev["macd_signal_line"] + _alpha(params.macd_signal) * (macd - prev["macd_signal_line"])
+    return F.struct(*[emas[name].alias(name) for name in EMA_STATE[:-1]], signal.alias("macd_signal_line"))
+
+
+def _state_columns(state: str) -> list[Column]:
+    """Published columns of a state struct column: the three EMAs and the MACD triple."""
+    macd = F.col(f"{state}._ema_fast") - F.col(f"{state}._ema_slow")
+    signal = F.col(f"{state}.macd_signal_line")
+    return [
+        F.col(f"{state}.ema_short").alias("ema_short"),
+        F.col(f"{state}.ema_medium").alias("ema_medium"),
+        F.col(f"{state}.ema_long").alias("ema_long"),
+        macd.alias("macd"),
+        signal.alias("macd_signal_line"),
+        (macd - signal).alias("macd_hist"),
+    ]
+
+
+def _sorted_rows(frame: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per symbol with its weekly rows as an array sorted by ``week_end``."""
+    carried = ["week_end"] + [c for c in frame.columns if c not in ("symbol", "week_end")]
+    grouped = frame.groupBy("symbol").agg(F.array_sort(F.collect_list(F.struct(*carried))).alias("_rows"))
+    return grouped, carried
+
+
 def add_ema_family(frame: DataFrame, params: AnalysisParams) -> DataFrame:
     """Add the recursive averages of ``close`` to every weekly row.
 
@@ -145,51 +208,38 @@ def add_ema_family(frame: DataFrame, params: AnalysisParams) -> DataFrame:
     the first value and stepped as ``y + a * (x - y)`` with ``a = 2 / (span + 1)``,
     which keeps a constant series exactly constant.
 
-    All other columns of ``frame`` are carried through the fold, so no join
-    back is needed.
+    The fold carries only the six running states; they are zipped back onto
+    the symbol's rows afterwards, so every other column of ``frame`` passes
+    through without a join.
     """
-    carried = ["week_end"] + [c for c in frame.columns if c not in ("symbol", "week_end")]
-    spans = {
-        "ema_short": params.ema_short,
-        "ema_medium": params.ema_medium,
-        "ema_long": params.ema_long,
-        "_ema_fast": params.macd_fast,
-        "_ema_slow": params.macd_slow,
-    }
-    signal_alpha = _alpha(params.macd_signal)
-
-    def state(row: Column, emas: dict[str, Column], macd: Column, signal: Column) -> Column:
-        return F.struct(
-            *[row[c].alias(c) for c in carried],
-            *[emas[name].alias(name) for name in spans],
-            macd.alias("macd"),
-            signal.alias("macd_signal_line"),
-            (macd - signal).alias("macd_hist"),
-        )
-
-    def seed(row: Column) -> Column:
-        close = row["close"]
-        return state(row, {name: close for name in spans}, close - close, F.lit(0.0))
-
-    def step(prev: Column, row: Column) -> Column:
-        x = row["close"]
-        emas = {name: prev[name] + _alpha(span) * (x - prev[name]) for name, span in spans.items()}
-        macd = emas["_ema_fast"] - emas["_ema_slow"]
-        signal = prev["macd_signal_line"] + signal_alpha * (macd - prev["macd_signal_line"])
-        return state(row, emas, macd, signal)
+    grouped, carried = _sorted_rows(frame)
+    rows = F.col("_rows")
+    states = F.aggregate(
+        F.slice(rows, 2, F.size(rows) - 1),
+        F.array(_seed_state(F.element_at(rows, 1)["close"])),
+        lambda acc, row: F.concat(acc, F.array(_step_state(F.element_at(acc, -1), row["close"], params))),
+    )
+    zipped = grouped.select("symbol", F.inline(F.arrays_zip(rows.alias("r"), states.alias("s"))))
+    return zipped.select("symbol", *[F.col(f"r.{c}").alias(c) for c in carried], *_state_columns("s"))
+
+
+def last_week_with_emas(frame: DataFrame, params: AnalysisParams) -> DataFrame:
+    """Each symbol's last weekly row with its recursive averages, plus ``weeks``.
 
+    The averages still start from the first week, but the fold keeps only the
+    running state (no per-week output), so it is linear in the history length.
+    """
+    grouped, carried = _sorted_rows(frame)
     rows = F.col("_rows")
-    folded = F.aggregate(
+    state = F.aggregate(
         F.slice(rows, 2, F.size(rows) - 1),
-        F.array(seed(F.element_at(rows, 1))),
-        lambda acc, row: F.concat(acc, F.array(step(F.element_at(acc, -1), row))),
+        _seed_state(F.element_at(rows, 1)["close"]),
+        lambda acc, row: _step_state(acc, row["close"], params),
     )
-    return (
-        frame.groupBy("symbol")
-        .agg(F.array_sort(F.collect_list(F.struct(*carried))).alias("_rows"))
-        .select("symbol", F.inline(folded))
-        .drop("_ema_fast", "_ema_slow")
+    last = grouped.select(
+        "symbol", F.size(rows).alias("weeks"), F.element_at(rows, -1).alias("_last"), state.alias("_s")
     )
+    return last.select("symbol", "weeks", *[F.col(f"_last.{c}").alias(c) for c in carried], *_state_columns("_s"))
 
 
 def indicator_frame(
@@ -209,6 +259,18 @@ def indicator_frame(
     return add_ema_family(windowed, params)
 
 
+def latest_indicator_rows(
+    weekly: DataFrame, params: AnalysisParams, keep: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Each symbol's last weekly row with every indicator (see :func:`indicator_frame`),
+    plus ``weeks``, the number of weekly bars; one aggregation, no per-week output."""
+    windowed = add_window_indicators(weekly, params)
+    if keep is not None:
+        wanted = ["symbol", "week_end", "close"] + [c for c in keep if c not in ("symbol", "week_end", "close")]
+        windowed = windowed.select(*wanted)
+    return last_week_with_emas(windowed, params)
+
+
 def indicator_table(weekly: DataFrame, params: AnalysisParams) -> DataFrame:
     """Weekly bars with the fifteen indicator columns, in the published order."""
     return indicator_frame(weekly, params).select(*INDICATOR_TABLE_COLUMNS)

@@ -84,27 +84,15 @@ def scored(frame: DataFrame) -> DataFrame:
     return out.withColumn("recommendation", recommendation("score"))
 
 
-def latest_rows(frame: DataFrame) -> DataFrame:
-    """Each symbol's row with the greatest ``week_end`` (all columns kept).
-
-    An aggregate rather than a ranking window: ``max_by`` keeps one struct per
-    symbol and combines map-side.
-    """
-    fields = [c for c in frame.columns if c != "symbol"]
-    return (
-        frame.groupBy("symbol")
-        .agg(F.max_by(F.struct(*fields), F.col("week_end")).alias("_last"))
-        .select("symbol", "_last.*")
-    )
-
-
-def report_rows(indicators: DataFrame) -> DataFrame:
+def report_rows(last_weeks: DataFrame) -> DataFrame:
     """The report of every symbol with at least two weekly bars.
 
-    Columns: symbol, week_end, the report columns, plus ``volume_ratio`` and
-    ``k`` (number of weekly bars) for callers that rank or explain reports.
+    ``last_weeks`` holds each symbol's last indicator row with ``k``, its
+    number of weekly bars (see ``latest_indicator_rows``). Columns: symbol,
+    week_end, the report columns, plus ``volume_ratio`` and ``k`` for callers
+    that rank or explain reports.
     """
-    last = latest_rows(scored(indicators)).where(F.col("k") >= 2)
+    last = scored(last_weeks).where(F.col("k") >= 2)
     return last.select(
         "symbol",
         "week_end",
@@ -121,6 +109,6 @@ def report_rows(indicators: DataFrame) -> DataFrame:
     )
 
 
-def analyze(indicators: DataFrame) -> DataFrame:
+def analyze(last_weeks: DataFrame) -> DataFrame:
     """Latest weekly report per symbol (symbols with fewer than two weeks get none)."""
-    return report_rows(indicators).select("symbol", "week_end", *REPORT_COLUMNS)
+    return report_rows(last_weeks).select("symbol", "week_end", *REPORT_COLUMNS)

@@ -98,8 +98,8 @@ def overview_of(bars: DataFrame, info: DataFrame, params: AnalysisParams) -> Dat
     best = monthly.best_worst_month(monthly.monthly_seasonality(grid)).select(
         "symbol", "best_month", "best_up_prob", "worst_month", "worst_up_prob"
     )
-    frame = ind.indicator_frame(weekly_bars(bars), params, SCORE_INPUTS)
-    report = scoring.report_rows(frame).select("symbol", "score", "recommendation", "volume_ratio")
+    last = ind.latest_indicator_rows(weekly_bars(bars), params, SCORE_INPUTS)
+    report = scoring.report_rows(last).select("symbol", "score", "recommendation", "volume_ratio")
     out = (
         with_names(levels, info)
         .join(completeness, "symbol", "left")

@@ -110,9 +110,9 @@ def indicator_table(spark: SparkSession, data_dir: str, params: AnalysisParams =
 
 def latest_week(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """The last weekly indicator row of every symbol, indicators computed on full history."""
-    table = ind.indicator_table(stored_weekly(spark, data_dir, params), params)
-    cols = ["symbol", "week_end", "close", "volume", *ind.INDICATOR_COLUMNS]
-    return scoring.latest_rows(table.select(*cols)).select(*cols)
+    keep = ("volume", *[c for c in ind.INDICATOR_COLUMNS if c in ind.WINDOW_COLUMNS])
+    last = ind.latest_indicator_rows(stored_weekly(spark, data_dir, params), params, keep)
+    return last.select("symbol", "week_end", "close", "volume", *ind.INDICATOR_COLUMNS)
 
 
 def recent_weeks(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
@@ -151,21 +151,27 @@ def scored_weeks(spark: SparkSession, data_dir: str, params: AnalysisParams = ST
     return scoring.scored(frame)
 
 
+def scored_last_weeks(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
+    """Each symbol's last weekly row, scored."""
+    last = ind.latest_indicator_rows(stored_weekly(spark, data_dir, params), params, SCORE_INPUTS)
+    return scoring.scored(last)
+
+
 def analyze(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """Latest weekly report of every symbol with at least two weekly bars."""
-    frame = ind.indicator_frame(stored_weekly(spark, data_dir, params), params, SCORE_INPUTS)
-    return scoring.analyze(frame)
+    last = ind.latest_indicator_rows(stored_weekly(spark, data_dir, params), params, SCORE_INPUTS)
+    return scoring.analyze(last)
 
 
 def technical_score(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """Score of each symbol's last weekly bar with its four parts."""
-    last = scoring.latest_rows(scored_weeks(spark, data_dir, params))
+    last = scored_last_weeks(spark, data_dir, params)
     return last.select("symbol", "week_end", "trend_points", "rsi_points", "macd_points", "volume_points", "score")
 
 
 def recommendation(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """Recommendation band and original label of each symbol's latest score."""
-    last = scoring.latest_rows(scored_weeks(spark, data_dir, params))
+    last = scored_last_weeks(spark, data_dir, params)
     return last.select(
         "symbol", "score", "recommendation", scoring.recommendation_label("score").alias("label_zh")
     )
@@ -173,7 +179,7 @@ def recommendation(spark: SparkSession, data_dir: str, params: AnalysisParams =
 
 def signals(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """Trend, MACD and volume levels of each symbol's last weekly bar."""
-    last = scoring.latest_rows(scored_weeks(spark, data_dir, params))
+    last = scored_last_weeks(spark, data_dir, params)
     return last.select("symbol", "week_end", "ma_trend", "macd_signal", "volume_status")
 
 
@@ -227,8 +233,8 @@ def top_scored_symbols(
     spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS, k: int = 50
 ) -> DataFrame:
     """The ``k`` best latest scores (ties: higher volume ratio, then symbol)."""
-    frame = ind.indicator_frame(stored_weekly(spark, data_dir, params), params, SCORE_INPUTS)
-    reports = scoring.report_rows(frame)
+    last = ind.latest_indicator_rows(stored_weekly(spark, data_dir, params), params, SCORE_INPUTS)
+    reports = scoring.report_rows(last)
     order = [F.col("score").desc(), F.col("volume_ratio").desc_nulls_last(), F.col("symbol").asc()]
     # orderBy + limit plans as a distributed top-k; only k rows reach the ranking window.
     top = reports.orderBy(*order).limit(k)
@@ -269,3 +275,36 @@ def approx_market_change_quantiles(
     """Per week across the market: 5th, 50th and 95th percentiles of weekly change (sketch)."""
     changes = _windowed(spark, data_dir, params).select("week_end", "price_change")
     return approx_quantiles(changes, ["week_end"], "price_change")
+
+
+def chart_series(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
+    """Data behind the four weekly chart panels with their colour flags."""
+    keep = ("volume", "prev_close", "rsi", "volume_ma", "roc", "price_change")
+    frame = ind.indicator_frame(stored_weekly(spark, data_dir, params), params, keep)
+    rsi_value = F.col("rsi")
+    zone = F.when(rsi_value > 70, "high").when(rsi_value < 30, "low").when(rsi_value.isNotNull(), "mid")
+
+    def non_negative(c: str):
+        return F.when(F.col(c).isNotNull(), F.col(c) >= 0)
+
+    return frame.select(
+        "symbol",
+        "week_end",
+        "close",
+        "ema_short",
+        "ema_medium",
+        "ema_long",
+        "macd",
+        "macd_signal_line",
+        "macd_hist",
+        "rsi",
+        "volume",
+        "volume_ma",
+        "roc",
+        "price_change",
+        (F.col("macd_hist") >= 0).alias("hist_up"),
+        F.coalesce(F.col("close") >= F.col("prev_close"), F.lit(False)).alias("close_up"),
+        zone.alias("rsi_zone"),
+        non_negative("roc").alias("roc_up"),
+        non_negative("price_change").alias("change_up"),
+    )

@@ -169,3 +169,13 @@ SCORE_TIMELINE_SQL = f"""
 SELECT symbol, week_end, close, price_change, score, recommendation, ma_trend, macd_signal, volume_status
 FROM ({_WITH_SCORE}) WHERE k >= 2
 """
+
+CHART_SERIES_SQL = f"""
+SELECT w.symbol, w.week_end, w.close, e.ema_short, e.ema_medium, e.ema_long, e.macd, e.macd_signal_line,
+       e.macd_hist, w.rsi, w.volume, w.volume_ma, w.roc, w.price_change,
+       e.macd_hist >= 0 AS hist_up,
+       coalesce(w.close >= w.prev_close, false) AS close_up,
+       CASE WHEN w.rsi > 70 THEN 'high' WHEN w.rsi < 30 THEN 'low' WHEN w.rsi IS NOT NULL THEN 'mid' END AS rsi_zone,
+       w.roc >= 0 AS roc_up, w.price_change >= 0 AS change_up
+FROM ({WINDOW_INDICATORS_SQL}) w JOIN ({EMA_FAMILY_SQL}) e USING (symbol, week_end)
+"""

@@ -157,7 +157,7 @@ def report_refresher(params: AnalysisParams) -> Callable[[DataFrame], DataFrame]
     """``compute`` for :func:`refresh_stream`: the weekly report of each symbol."""
     def compute(merged: DataFrame) -> DataFrame:
         bars = scan_daily_bars(merged, params)
-        return scoring.analyze(ind.indicator_frame(weekly_bars(bars), params, SCORE_INPUTS))
+        return scoring.analyze(ind.latest_indicator_rows(weekly_bars(bars), params, SCORE_INPUTS))
 
     return compute
 
