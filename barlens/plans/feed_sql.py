@@ -96,3 +96,40 @@ SELECT symbol, date,
   volume, CASE WHEN isnan(change) THEN NULL ELSE change END
 FROM daily_bars d WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.symbol = d.symbol AND f.date = d.date)
 """
+
+NORMALIZE_BARS_SQL = r"""
+SELECT fetch_id, fetched_at, symbol,
+  CASE WHEN regexp_full_match(bar_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(bar_date, '%Y-%m-%d')::DATE END
+    AS date,
+  CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+  CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+  CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+  CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+  volume,
+  CASE WHEN isnan(pct_change) THEN NULL ELSE pct_change END AS change,
+  CAST(year(CASE WHEN regexp_full_match(bar_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN try_strptime(bar_date, '%Y-%m-%d')::DATE END) AS INTEGER) AS year,
+  CAST(month(CASE WHEN regexp_full_match(bar_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN try_strptime(bar_date, '%Y-%m-%d')::DATE END) AS INTEGER) AS month,
+  CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+  CASE WHEN isnan(amplitude) THEN NULL ELSE amplitude END AS amplitude,
+  CASE WHEN isnan(price_change) THEN NULL ELSE price_change END AS price_change,
+  CASE WHEN isnan(turnover_rate) THEN NULL ELSE turnover_rate END AS turnover_rate
+FROM bar_feed
+"""
+
+FEED_WEEKLY_BARS_SQL = f"""
+WITH m AS ({INGEST_BAR_FEED_SQL}),
+b AS (SELECT * FROM m WHERE date BETWEEN DATE '2015-01-01' AND DATE '2027-01-08'),
+w AS (
+  SELECT symbol, CAST(date + (7 - isodow(date)) * INTERVAL 1 DAY AS DATE) AS week_end,
+         arg_min(open, date) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+         arg_max(close, date) FILTER (WHERE close IS NOT NULL) AS close,
+         CAST(coalesce(sum(volume), 0) AS BIGINT) AS volume
+  FROM b GROUP BY 1, 2
+),
+t AS (SELECT DISTINCT symbol, CAST(date + (7 - isodow(date)) * INTERVAL 1 DAY AS DATE) AS week_end
+      FROM ({FEED_LATEST_BARS_SQL}))
+SELECT w.* FROM w JOIN t USING (symbol, week_end)
+WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+"""

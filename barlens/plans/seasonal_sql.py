@@ -90,3 +90,14 @@ SELECT year, month, count(*) AS symbols, count_if(return_pct >= 0) AS ups,
   median(return_pct) AS median_return
 FROM ({MONTHLY_RETURNS_SQL}) WHERE return_pct IS NOT NULL GROUP BY year, month
 """
+
+MONTHLY_MATRIX_SQL = f"""
+SELECT symbol, year,
+  max(return_pct) FILTER (WHERE month = 1) AS m01, max(return_pct) FILTER (WHERE month = 2) AS m02,
+  max(return_pct) FILTER (WHERE month = 3) AS m03, max(return_pct) FILTER (WHERE month = 4) AS m04,
+  max(return_pct) FILTER (WHERE month = 5) AS m05, max(return_pct) FILTER (WHERE month = 6) AS m06,
+  max(return_pct) FILTER (WHERE month = 7) AS m07, max(return_pct) FILTER (WHERE month = 8) AS m08,
+  max(return_pct) FILTER (WHERE month = 9) AS m09, max(return_pct) FILTER (WHERE month = 10) AS m10,
+  max(return_pct) FILTER (WHERE month = 11) AS m11, max(return_pct) FILTER (WHERE month = 12) AS m12
+FROM ({MONTH_GRID_SQL}) GROUP BY symbol, year
+"""

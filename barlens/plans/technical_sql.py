@@ -179,3 +179,63 @@ SELECT w.symbol, w.week_end, w.close, e.ema_short, e.ema_medium, e.ema_long, e.m
        w.roc >= 0 AS roc_up, w.price_change >= 0 AS change_up
 FROM ({WINDOW_INDICATORS_SQL}) w JOIN ({EMA_FAMILY_SQL}) e USING (symbol, week_end)
 """
+
+LATEST_WEEK_SQL = f"""
+SELECT symbol, week_end, close, volume, ema_short, ema_medium, ema_long, rsi, macd, macd_signal_line, macd_hist,
+       bb_upper, bb_middle, bb_lower, volume_ma, volume_ratio, atr, volatility, roc
+FROM ({INDICATOR_TABLE_SQL}) t
+WHERE week_end = (SELECT max(week_end) FROM ({WEEKLY_BARS_SQL}) x WHERE x.symbol = t.symbol)
+"""
+
+RECENT_WEEKS_SQL = f"""
+SELECT * FROM (
+  SELECT t.symbol, t.week_end,
+         CAST(row_number() OVER (PARTITION BY t.symbol ORDER BY t.week_end DESC) AS INTEGER) AS age,
+         t.close, t.ema_short, t.ema_medium, t.ema_long, t.rsi, t.macd, t.macd_signal_line, t.volume_ratio,
+         t.volatility, t.roc, c.price_change
+  FROM ({INDICATOR_TABLE_SQL}) t JOIN ({WEEKLY_CHANGE_SQL}) c USING (symbol, week_end)
+) WHERE age <= 20
+"""
+
+RECOMMENDATION_SQL = f"""
+SELECT symbol, score, recommendation,
+  CASE recommendation WHEN 'STRONG_BUY' THEN '强烈推荐买入(周线)' WHEN 'BUY' THEN '建议买入(周线)'
+       WHEN 'HOLD' THEN '观望(周线)' WHEN 'SELL' THEN '建议卖出(周线)' ELSE '强烈建议卖出(周线)' END AS label_zh
+FROM ({_LAST_WEEK})
+"""
+
+RECOMMENDATION_CHANGES_SQL = f"""
+SELECT symbol, week_end, previous_recommendation, recommendation, previous_score, score FROM (
+  SELECT symbol, week_end, recommendation, score,
+         lag(recommendation) OVER (PARTITION BY symbol ORDER BY week_end) AS previous_recommendation,
+         lag(score) OVER (PARTITION BY symbol ORDER BY week_end) AS previous_score
+  FROM ({SCORE_TIMELINE_SQL})
+) WHERE previous_recommendation IS NOT NULL AND recommendation <> previous_recommendation
+"""
+
+RECOMMENDATION_DISTRIBUTION_SQL = f"""
+SELECT week_end, recommendation, count(*) AS symbols, avg(score) AS mean_score,
+       count(*) / sum(count(*)) OVER (PARTITION BY week_end) AS share
+FROM ({SCORE_TIMELINE_SQL}) GROUP BY week_end, recommendation
+"""
+
+TOP_SCORED_SYMBOLS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY a.score DESC, w.volume_ratio DESC NULLS LAST, a.symbol) AS INTEGER) AS rank,
+         a.symbol, a.score, a.recommendation, a.price, a.price_change, w.volume_ratio
+  FROM ({ANALYZE_SQL}) a JOIN ({WINDOW_INDICATORS_SQL}) w ON w.symbol = a.symbol AND w.week_end = a.week_end
+) WHERE rank <= 50
+"""
+
+SIGNAL_FORWARD_RETURNS_SQL = f"""
+WITH s AS ({_WITH_SCORE}),
+f AS (
+  SELECT recommendation, k,
+         CASE WHEN close = 0 THEN NULL
+              ELSE (lead(close, 4) OVER (PARTITION BY symbol ORDER BY week_end) / close - 1) * 100 END AS fwd
+  FROM s
+)
+SELECT recommendation, count(*) AS signals, avg(fwd) AS mean_fwd, count_if(fwd > 0) / count(*) AS up_share,
+       median(fwd) AS median_fwd
+FROM f WHERE k >= 2 AND fwd IS NOT NULL GROUP BY recommendation
+"""

@@ -57,14 +57,14 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, keys: list[str], rel: float = 1e-9):
-    """Same columns (by name), same row count, equal rows after sorting by ``keys``."""
+def assert_same_rows(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, keys: list[str] | None, rel: float = 1e-9):
+    """Same columns (by name), same row count, equal rows after sorting by ``keys`` (all columns if None)."""
     assert sorted(spark_pdf.columns) == sorted(duck_pdf.columns), (list(spark_pdf.columns), list(duck_pdf.columns))
     cols = list(spark_pdf.columns)
     a = canonical_rows(spark_pdf, cols)
     b = canonical_rows(duck_pdf, cols)
     assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from SQL"
-    idx = [cols.index(k) for k in keys]
+    idx = [cols.index(k) for k in keys] if keys else list(range(len(cols)))
     a.sort(key=lambda r: _key(r, idx))
     b.sort(key=lambda r: _key(r, idx))
     bad = []
