@@ -20,9 +20,13 @@ def week_end(d: Column | str) -> Column:
 
 
 def strict_date(s: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd`` exactly; any other text, or an impossible date, is NULL."""
+    """Parse ``yyyy-MM-dd`` exactly; any other text, or an impossible date, is NULL.
+
+    The pattern admits only the exact ten-character form, for which a cast is
+    a strict parse (an impossible day such as 2026-02-30 casts to NULL).
+    """
     s = F.col(s) if isinstance(s, str) else s
-    return F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(_ISO_DATE), s.try_cast("date"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -90,8 +90,7 @@ def merged_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_weekly_bars(spark: SparkSession, data_dir: str, params: AnalysisParams = FEED_PARAMS) -> DataFrame:
     """Weekly bars of the merged store for every week the feed touched."""
-    latest = feed_source.feed_latest_bars(_valid(spark, data_dir))
-    return merge.feed_weekly_bars(merged_store(spark, data_dir), latest, params.start, params.as_of)
+    return merge.feed_weekly_bars(merged_store(spark, data_dir), _valid(spark, data_dir), params.start, params.as_of)
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

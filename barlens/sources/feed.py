@@ -4,10 +4,11 @@ Each fetch asks the vendor for one code over a date range. Fetches overlap,
 files are sometimes delivered twice, and later fetches may correct a bar. The
 newest ``fetched_at`` wins, ties broken by the larger ``fetch_id``.
 
-Everything here is an aggregation keyed on (symbol, date) or a row-wise
-projection. A heavily fetched code only makes its (symbol, date) keys more
-frequent; map-side partial aggregation collapses those repeats before the
-shuffle, so a hot code does not concentrate rows in one task.
+Everything here is a row-wise projection or an aggregation keyed on
+(symbol, date). A heavily fetched code only repeats its (symbol, date) keys,
+so its rows spread over as many shuffle keys as it has bar dates instead of
+landing in one task; repeats that meet in one input split (a file delivered
+twice) are collapsed map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -59,10 +60,11 @@ def normalize_symbols(feed: DataFrame) -> DataFrame:
     return codes.select("code", symbol.alias("symbol"), symbol.isNotNull().alias("is_valid"))
 
 
-def rejection_reason(raw_symbol: Column, bar_date: Column, prices: dict[str, Column]) -> Column:
+def rejection_reason(code: Column, date: Column, prices: dict[str, Column]) -> Column:
     """First failed rule of a feed row, or NULL when it is valid.
 
-    Rules in order: ``bad_code`` (no ASCII digit), ``bad_date`` (not a valid
+    ``code`` and ``date`` are the already cleaned code and parsed date. Rules
+    in order: ``bad_code`` (no ASCII digit), ``bad_date`` (not a valid
     yyyy-MM-dd date), ``missing_close`` (NULL or NaN close), ``bad_price``
     (some present price <= 0).
     """
@@ -72,21 +74,23 @@ def rejection_reason(raw_symbol: Column, bar_date: Column, prices: dict[str, Col
         cond = F.coalesce(e <= 0, F.lit(False))
         non_positive = cond if non_positive is None else non_positive | cond
     return (
-        F.when(plain_code(raw_symbol).isNull(), "bad_code")
-        .when(strict_date(bar_date).isNull(), "bad_date")
+        F.when(code.isNull(), "bad_code")
+        .when(date.isNull(), "bad_date")
         .when(present["close"].isNull(), "missing_close")
         .when(non_positive, "bad_price")
     )
 
 
-def _with_reason(feed: DataFrame) -> DataFrame:
-    reason = rejection_reason(F.col("symbol"), F.col("bar_date"), {c: F.col(c) for c in PRICES})
-    return feed.withColumn("reason", reason)
+def checked_feed(feed: DataFrame) -> DataFrame:
+    """Feed rows with ``_code``, ``_date`` (each computed once per row) and ``reason``."""
+    parsed = feed.withColumns({"_code": plain_code("symbol"), "_date": strict_date("bar_date")})
+    reason = rejection_reason(F.col("_code"), F.col("_date"), {c: F.col(c) for c in PRICES})
+    return parsed.withColumn("reason", reason)
 
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:
     """Every feed row failing validation, with the first failed rule (repeats kept)."""
-    return _with_reason(feed).where(F.col("reason").isNotNull()).select(
+    return checked_feed(feed).where(F.col("reason").isNotNull()).select(
         "fetch_id", "fetched_at", "symbol", "bar_date", "reason"
     )
 
@@ -96,10 +100,10 @@ def valid_feed_bars(feed: DataFrame) -> DataFrame:
 
     Columns: symbol, date, open, close, high, low, volume, change, fetch_id, fetched_at.
     """
-    valid = _with_reason(feed).where(F.col("reason").isNull())
+    valid = checked_feed(feed).where(F.col("reason").isNull())
     return valid.select(
-        plain_code("symbol").alias("symbol"),
-        strict_date("bar_date").alias("date"),
+        F.col("_code").alias("symbol"),
+        F.col("_date").alias("date"),
         *[nan_to_null(c).alias(c) for c in PRICES],
         "volume",
         nan_to_null("pct_change").alias("change"),

@@ -40,7 +40,7 @@ from barlens.sources.schemas import BAR_FEED
 from barlens.sources.tables import read_table
 from barlens.storage import work_path
 
-LOG_BUCKETS = 64
+LOG_BUCKETS = 16
 
 
 def feed_stream(
