@@ -98,38 +98,45 @@ def _season_finish(stats: DataFrame) -> DataFrame:
 SEASON_COLUMNS = ("up_prob", "down_prob", "avg_return", "max_return", "min_return", "up_count_label")
 
 
-def monthly_seasonality(grid: DataFrame) -> DataFrame:
+def monthly_seasonality(returns: DataFrame) -> DataFrame:
     """Per (symbol, calendar month) over the non-NULL rounded returns.
 
-    ``up_prob`` and ``down_prob`` are percentages with one decimal (0.0 counts
-    as up); ``avg_return`` is the mean on whole hundredths; ``max_return``,
-    ``min_return`` and the label ``ups/n``. Months with no value are absent.
+    ``returns`` is :func:`monthly_returns` (or the month grid: its extra cells
+    are NULL and do not count). ``up_prob`` and ``down_prob`` are percentages
+    with one decimal (0.0 counts as up); ``avg_return`` is the mean on whole
+    hundredths; ``max_return``, ``min_return`` and the label ``ups/n``.
+    Months with no value are absent.
     """
-    valid = grid.where(F.col("return_pct").isNotNull())
+    valid = returns.where(F.col("return_pct").isNotNull())
     stats = valid.groupBy("symbol", "month").agg(*_season_stats())
     return _season_finish(stats).select("symbol", "month", *SEASON_COLUMNS)
 
 
-def market_seasonality(grid: DataFrame) -> DataFrame:
+def market_seasonality(returns: DataFrame) -> DataFrame:
     """Month-of-year seasonality pooled over every symbol, plus the number of symbols."""
-    valid = grid.where(F.col("return_pct").isNotNull())
+    valid = returns.where(F.col("return_pct").isNotNull())
     stats = valid.groupBy("month").agg(
         *_season_stats(), F.count_distinct("symbol").alias("symbols")
     )
     return _season_finish(stats).select("month", *SEASON_COLUMNS, "symbols")
 
 
-def valid_month_counts(grid: DataFrame) -> DataFrame:
-    """Per symbol of the grid, the number of non-NULL monthly returns."""
-    return grid.groupBy("symbol").agg(F.count("return_pct").alias("valid_months"))
+def valid_month_counts(returns: DataFrame) -> DataFrame:
+    """Per symbol with bars, the number of non-NULL monthly returns.
+
+    Every symbol with a bar has a row in :func:`monthly_returns`, and the grid
+    adds only NULL cells, so counting over the returns equals counting over the
+    grid without building it.
+    """
+    return returns.groupBy("symbol").agg(F.count("return_pct").alias("valid_months"))
 
 
-def seasonality_summary(grid: DataFrame, seasonality: DataFrame) -> DataFrame:
+def seasonality_summary(returns: DataFrame, seasonality: DataFrame) -> DataFrame:
     """Unweighted means of ``up_prob`` and ``avg_return`` across a symbol's months."""
     means = seasonality.groupBy("symbol").agg(
         F.avg("up_prob").alias("mean_up_prob"), F.avg("avg_return").alias("mean_avg_return")
     )
-    return valid_month_counts(grid).join(means, "symbol", "left").select(
+    return valid_month_counts(returns).join(means, "symbol", "left").select(
         "symbol", "mean_up_prob", "mean_avg_return", "valid_months"
     )
 
@@ -173,10 +180,10 @@ def monthly_heatmap(grid: DataFrame) -> DataFrame:
     return grid.select("symbol", "year", "month", "return_pct", direction.alias("direction"))
 
 
-def data_completeness(grid: DataFrame, params: AnalysisParams) -> DataFrame:
+def data_completeness(returns: DataFrame, params: AnalysisParams) -> DataFrame:
     """Valid monthly returns against all months from the start year through the ``as_of`` year."""
     expected = (params.as_of.year - params.start.year + 1) * 12
-    return valid_month_counts(grid).withColumn("expected_months", F.lit(expected).cast("int"))
+    return valid_month_counts(returns).withColumn("expected_months", F.lit(expected).cast("int"))
 
 
 def market_monthly_breadth(returns: DataFrame) -> DataFrame:

@@ -88,14 +88,16 @@ def overview_of(bars: DataFrame, info: DataFrame, params: AnalysisParams) -> Dat
     """Dashboard figures, one row per symbol with bars in ``bars`` (already a scan).
 
     Three branches of the same bars - daily levels, monthly seasonality and
-    the weekly report - are each reduced to one row per symbol and joined on
-    ``symbol``. Each branch ends in an aggregation keyed by symbol, so the
-    joins line up on that key.
+    the weekly report - each read only the columns they need and aggregate
+    map-side before their own shuffle (per symbol, per symbol-month, per
+    symbol-week), so each shuffle carries partial aggregates rather than daily
+    rows. Each branch ends with one row per symbol, and the joins are on
+    ``symbol``.
     """
     levels = ranges.level_figures(ranges.price_levels(bars, params))
-    grid = monthly.month_grid(bars, params)
-    completeness = monthly.data_completeness(grid, params)
-    best = monthly.best_worst_month(monthly.monthly_seasonality(grid)).select(
+    returns = monthly.monthly_returns(bars, params)
+    completeness = monthly.data_completeness(returns, params)
+    best = monthly.best_worst_month(monthly.monthly_seasonality(returns)).select(
         "symbol", "best_month", "best_up_prob", "worst_month", "worst_up_prob"
     )
     last = ind.latest_indicator_rows(weekly_bars(bars), params, SCORE_INPUTS)

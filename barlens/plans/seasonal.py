@@ -13,8 +13,12 @@ def _grid(spark: SparkSession, data_dir: str, params: AnalysisParams) -> DataFra
     return monthly.month_grid(stored_bars(spark, data_dir, params), params)
 
 
+def _returns(spark: SparkSession, data_dir: str, params: AnalysisParams) -> DataFrame:
+    return monthly.monthly_returns(stored_bars(spark, data_dir, params), params)
+
+
 def _seasonality(spark: SparkSession, data_dir: str, params: AnalysisParams) -> DataFrame:
-    return monthly.monthly_seasonality(_grid(spark, data_dir, params))
+    return monthly.monthly_seasonality(_returns(spark, data_dir, params))
 
 
 def monthly_returns(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
@@ -39,8 +43,8 @@ def monthly_seasonality(spark: SparkSession, data_dir: str, params: AnalysisPara
 
 def seasonality_summary(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """Unweighted monthly means and the count of valid months, per symbol."""
-    grid = _grid(spark, data_dir, params)
-    return monthly.seasonality_summary(grid, monthly.monthly_seasonality(grid))
+    returns = _returns(spark, data_dir, params)
+    return monthly.seasonality_summary(returns, monthly.monthly_seasonality(returns))
 
 
 def best_worst_month(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
@@ -60,14 +64,14 @@ def monthly_heatmap(spark: SparkSession, data_dir: str, params: AnalysisParams =
 
 def data_completeness(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """Valid monthly returns out of all months from the start year through the ``as_of`` year."""
-    return monthly.data_completeness(_grid(spark, data_dir, params), params)
+    return monthly.data_completeness(_returns(spark, data_dir, params), params)
 
 
 def market_monthly_breadth(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """Per calendar month: symbols up and down, mean and median return across the market."""
-    return monthly.market_monthly_breadth(monthly.monthly_returns(stored_bars(spark, data_dir, params), params))
+    return monthly.market_monthly_breadth(_returns(spark, data_dir, params))
 
 
 def market_seasonality(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """Month-of-year seasonality pooled over the whole market."""
-    return monthly.market_seasonality(_grid(spark, data_dir, params))
+    return monthly.market_seasonality(_returns(spark, data_dir, params))
