@@ -17,8 +17,9 @@ restart neither loses nor double-counts a file.
   The final table takes, per symbol, the row of the latest batch that
   touched it.
 
-The log is partitioned by a hash bucket of the symbol, so a batch reads only
-the buckets of the symbols it touched.
+The stored history is copied once into a store partitioned by a hash bucket
+of the symbol, and the log uses the same buckets, so a batch reads only the
+partitions of the buckets its symbols fall in.
 """
 
 from __future__ import annotations
@@ -92,8 +93,29 @@ def read_quotes(spark: SparkSession, out: str) -> DataFrame:
     return best.select("symbol", *[F.col(f"q.{c}").alias(c) for c in QUOTE_FIELDS])
 
 
-def _bucket(symbol) -> F.Column:
-    return F.pmod(F.xxhash64(symbol), F.lit(LOG_BUCKETS)).cast("int")
+def _bucket(symbol, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def bootstrap_store(spark: SparkSession, stored: DataFrame, store_path: str, buckets: int) -> None:
+    """Copy the stored history once into a layout partitioned by symbol bucket.
+
+    Later batches then read only the buckets of the symbols they touched. The
+    write is skipped when a complete copy (its ``_SUCCESS`` marker) exists, so
+    a restart does not redo it; an interrupted copy is simply rewritten.
+    """
+    if _exists(spark, f"{store_path}/_SUCCESS"):
+        return
+    stored.withColumn("bucket", _bucket("symbol", buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+        store_path
+    )
 
 
 def refresh_stream(
@@ -102,6 +124,7 @@ def refresh_stream(
     stored: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
     root: str,
+    buckets: int = LOG_BUCKETS,
 ) -> DataFrame:
     """Keep ``compute(merged bars of touched symbols)`` current as feed files arrive.
 
@@ -109,22 +132,24 @@ def refresh_stream(
     (schema of ``daily_bars``) of some symbols to one row per symbol. Returns
     the current result table after processing all available files.
     """
-    log_path, out_path = f"{root}/feed_log", f"{root}/results"
+    store_path, log_path, out_path = f"{root}/store", f"{root}/feed_log", f"{root}/results"
+    bootstrap_store(spark, stored, store_path, buckets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        valid = valid_feed_bars(batch).withColumn("bucket", _bucket("symbol"))
+        valid = valid_feed_bars(batch).withColumn("bucket", _bucket("symbol", buckets))
         valid.write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(log_path, batch_id))
         logged = session.read.parquet(_batch_path(log_path, batch_id))
-        touched = logged.select("symbol", "bucket").distinct()
-        # At most LOG_BUCKETS small integers reach the driver.
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
+        touched = logged.select("symbol").distinct()
+        # At most ``buckets`` small integers reach the driver; they prune both folders by partition.
+        touched_buckets = [r[0] for r in logged.select("bucket").distinct().collect()]
+        if not touched_buckets:
             return
-        log = session.read.parquet(log_path).where(F.col("bucket").isin(buckets))
-        log = log.join(touched.select("symbol"), "symbol", "left_semi").drop("bucket", "batch_id")
-        base = stored.join(touched.select("symbol"), "symbol", "left_semi")
-        result = compute(merge.merge_bars(base, log)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        in_buckets = F.col("bucket").isin(touched_buckets)
+        log = session.read.parquet(log_path).where(in_buckets).join(touched, "symbol", "left_semi")
+        base = session.read.parquet(store_path).where(in_buckets).join(touched, "symbol", "left_semi")
+        merged = merge.merge_bars(base.drop("bucket"), log.drop("bucket", "batch_id"))
+        result = compute(merged).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         result.write.mode("overwrite").parquet(_batch_path(out_path, batch_id))
 
     _run(feed.writeStream.foreachBatch(process), f"{root}/checkpoint")
