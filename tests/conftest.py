@@ -47,3 +47,22 @@ def duck(sf_dir):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The small copy of the tables with NULLs, repeated rows and repeated keys, if present."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{odd_dir}/{name}.parquet')")
+    yield con
+    con.close()
