@@ -140,16 +140,17 @@ def write_json_lines(reports: DataFrame, path: str) -> None:
 
 
 def export_indicators(frame: DataFrame, path: str) -> None:
-    """Write an indicator table partitioned by year, clustered by symbol inside each file.
-
-    Range partitioning on (year, symbol) spreads every year over many tasks
-    while each task writes a contiguous run of symbols, so files stay few and
-    their row groups skip well on symbol. The write replaces whatever
-    ``path`` held, so a rerun for the same ``as_of`` never appends duplicates.
+    """Write an indicator table partitioned by year, sorted by symbol inside each file.
+
+    The indicator rows arrive hash-partitioned by symbol from the EMA fold, so
+    no further shuffle (or range sampling, which would recompute the whole
+    pipeline) is needed: each task writes one file per year, sorted by
+    symbol, so readers prune years by folder and symbols by row-group
+    statistics. The write replaces whatever ``path`` held, so a rerun for the
+    same ``as_of`` never appends duplicates.
     """
     (
-        frame.repartitionByRange("year", "symbol")
-        .sortWithinPartitions("symbol", "week_end")
+        frame.sortWithinPartitions("year", "symbol", "week_end")
         .write.mode("overwrite")
         .partitionBy("year")
         .parquet(path)
