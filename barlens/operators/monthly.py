@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barlens.functions import rnd, safe_div
 from barlens.params import AnalysisParams
 from barlens.operators.stats import exact_median
+from barlens.storage import materialize
 
 MONTH_COLUMNS = tuple(f"m{m:02d}" for m in range(1, 13))
 
@@ -188,13 +189,14 @@ def data_completeness(returns: DataFrame, params: AnalysisParams) -> DataFrame:
 
 def market_monthly_breadth(returns: DataFrame) -> DataFrame:
     """Per (year, month): symbols with a return, how many rose, the mean and exact median."""
-    valid = returns.where(F.col("return_pct").isNotNull())
+    # Read by the counts and by every pass of the exact median: computed once.
+    valid = materialize(returns.where(F.col("return_pct").isNotNull()).select("year", "month", "return_pct"))
     counts = valid.groupBy("year", "month").agg(
         F.count("return_pct").alias("symbols"),
         F.count_if(F.col("return_pct") >= 0).alias("ups"),
         F.avg("return_pct").alias("mean_return"),
     )
-    medians = exact_median(valid, ["year", "month"], "return_pct", "median_return")
+    medians = exact_median(valid, ["year", "month"], "return_pct", "median_return", materialized=True)
     return counts.join(medians, ["year", "month"]).select(
         "year",
         "month",

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlens.storage import materialize
+
 SKETCH_ACCURACY = 10_000
 
 
@@ -24,11 +26,17 @@ def exact_median(
     value: str,
     alias: str = "median",
     accuracy: int = SKETCH_ACCURACY,
+    materialized: bool = False,
 ) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values when even).
 
     ``values`` must hold no NULL in ``value``. Returns ``keys`` + ``alias``.
+    The input is read by several passes, so unless the caller says it is
+    already ``materialized`` it is first checkpointed (keys and value only):
+    whatever produced it then runs once.
     """
+    if not materialized:
+        values = materialize(values.select(*keys, value))
     v = F.col(value)
     margin = 2.0 / accuracy
     bounds = values.groupBy(*keys).agg(

@@ -19,6 +19,7 @@ from barlens.operators.stats import approx_quantiles, exact_median
 from barlens.params import STORE_PARAMS, AnalysisParams
 from barlens.sources import bars as bar_source
 from barlens.sources.tables import read_table
+from barlens.storage import materialize
 
 
 def stored_bars(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
@@ -252,13 +253,15 @@ def signal_forward_returns(
     order = Window.partitionBy("symbol").orderBy("week_end")
     fwd = (F.try_divide(F.lead("close", horizon).over(order), F.col("close")) - F.lit(1.0)) * F.lit(100.0)
     rows = weeks.where(F.col("k") >= 2).withColumn("fwd", fwd)
-    rows = rows.where(F.col("fwd").isNotNull()).select("recommendation", "fwd")
+    # Read by the statistics and by every pass of the exact median: computed once.
+    rows = materialize(rows.where(F.col("fwd").isNotNull()).select("recommendation", "fwd"))
     stats = rows.groupBy("recommendation").agg(
         F.count(F.lit(1)).alias("signals"),
         F.avg("fwd").alias("mean_fwd"),
         (F.count_if(F.col("fwd") > 0) / F.count(F.lit(1))).alias("up_share"),
     )
-    return stats.join(exact_median(rows, ["recommendation"], "fwd", "median_fwd"), "recommendation")
+    median = exact_median(rows, ["recommendation"], "fwd", "median_fwd", materialized=True)
+    return stats.join(median, "recommendation")
 
 
 def approx_weekly_change_quantiles(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -29,3 +29,13 @@ def work_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and cut its lineage with a reliable checkpoint.
+
+    For inputs read by several passes: the plan that produced them runs once,
+    and a lost executor re-reads the checkpoint files instead of recomputing.
+    """
+    work_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
