@@ -9,7 +9,7 @@ from barlens.params import FEED_PARAMS, AnalysisParams
 from barlens.sources import feed as feed_source
 from barlens.sources.schemas import DAILY_BARS
 from barlens.sources.tables import read_table
-from barlens.storage import work_path
+from barlens.storage import input_tag, work_path
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def ingest_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     The output is written under the session's shared work folder, keyed by
     the input folder's name, and replaced on every run.
     """
-    tag = data_dir.rstrip("/").rsplit("/", 1)[-1]
+    tag = input_tag(data_dir)
     return land_feed(
         spark,
         _feed(spark, data_dir),

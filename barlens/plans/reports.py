@@ -13,7 +13,7 @@ from barlens.plans.requests import REPORT, resolve_entries
 from barlens.plans.technical import stored_bars, stored_weekly
 from barlens.sources.tables import read_table
 from barlens.sources.watchlists import watchlist_entries
-from barlens.storage import work_path
+from barlens.storage import input_tag, work_path
 
 # Section titles and field labels of a report document.
 REPORT_TITLE = "股票分析报告"  # "stock analysis report"
@@ -172,7 +172,7 @@ def export_indicator_history(
     """Write the full weekly indicator history and return the table read back."""
     table = ind.indicator_table(stored_weekly(spark, data_dir, params), params)
     frame = table.withColumn("year", F.year("week_end")).select(*HISTORY_COLUMNS)
-    tag = data_dir.rstrip("/").rsplit("/", 1)[-1]
+    tag = input_tag(data_dir)
     path = work_path(spark, "exports", tag, f"indicator_history_as_of={params.as_of.isoformat()}")
     export_indicators(frame, path)
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)

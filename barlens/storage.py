@@ -9,6 +9,7 @@ writing to one machine's disk.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
 
 
+def input_tag(data_dir: str) -> str:
+    """A folder name for outputs derived from ``data_dir``: its base name plus a hash of the
+    full path, so two inputs with the same base name never share written state."""
+    path = data_dir.rstrip("/")
+    digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:10]
+    return f"{path.rsplit('/', 1)[-1]}-{digest}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage with a reliable checkpoint.
 

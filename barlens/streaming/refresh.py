@@ -39,7 +39,7 @@ from barlens.sources.bars import scan_daily_bars
 from barlens.sources.feed import valid_feed_bars
 from barlens.sources.schemas import BAR_FEED
 from barlens.sources.tables import read_table
-from barlens.storage import work_path
+from barlens.storage import input_tag, work_path
 
 LOG_BUCKETS = 16
 
@@ -168,13 +168,9 @@ def _feed_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream(spark, data_dir, file_glob="bar_feed.parquet")
 
 
-def _tag(data_dir: str) -> str:
-    return data_dir.rstrip("/").rsplit("/", 1)[-1]
-
-
 def streaming_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live last quote of every code, from the feed file read as a stream."""
-    root = work_path(spark, "streams", _tag(data_dir), "latest_quote")
+    root = work_path(spark, "streams", input_tag(data_dir), "latest_quote")
     return latest_quote_stream(spark, _feed_of(spark, data_dir), f"{root}/results", f"{root}/checkpoint")
 
 
@@ -197,14 +193,14 @@ def overview_refresher(info: DataFrame, params: AnalysisParams) -> Callable[[Dat
 
 def refresh_reports(spark: SparkSession, data_dir: str, params: AnalysisParams = FEED_PARAMS) -> DataFrame:
     """Weekly reports of every symbol the feed touched, kept current on the merged store."""
-    root = work_path(spark, "streams", _tag(data_dir), "refresh_reports")
+    root = work_path(spark, "streams", input_tag(data_dir), "refresh_reports")
     stored = read_table(spark, data_dir, "daily_bars")
     return refresh_stream(spark, _feed_of(spark, data_dir), stored, report_refresher(params), root)
 
 
 def refresh_overview(spark: SparkSession, data_dir: str, params: AnalysisParams = FEED_PARAMS) -> DataFrame:
     """Dashboard rows of every symbol the feed touched, kept current on the merged store."""
-    root = work_path(spark, "streams", _tag(data_dir), "refresh_overview")
+    root = work_path(spark, "streams", input_tag(data_dir), "refresh_overview")
     stored = read_table(spark, data_dir, "daily_bars")
     info = read_table(spark, data_dir, "security_info")
     return refresh_stream(spark, _feed_of(spark, data_dir), stored, overview_refresher(info, params), root)
