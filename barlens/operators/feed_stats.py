@@ -30,14 +30,36 @@ def late_feed_rows(valid: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def _row_fingerprint(feed: DataFrame) -> list:
+    """Two independent 64-bit hashes over every column (128 bits together).
+
+    Doubles are normalised as grouping does (-0.0 as 0.0; every NaN hashes
+    alike), so rows that grouping would call equal get equal fingerprints. The
+    hash skips NULL values, so a bitmask of which columns are NULL is hashed
+    too; otherwise moving a value between columns could collide. A false match
+    needs a 128-bit collision within one fetch.
+    """
+    cols, null_mask = [], F.lit(0).cast("bigint")
+    for i, field in enumerate(feed.schema.fields):
+        c = F.col(field.name)
+        null_mask = null_mask + F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
+        if field.dataType.typeName() == "double":
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        cols.append(c)
+    cols.append(null_mask)
+    return [F.xxhash64(*cols).alias("_h1"), F.xxhash64(F.lit("second"), *cols).alias("_h2")]
+
+
 def duplicate_feed_files(feed: DataFrame) -> DataFrame:
     """Fetches in which some row occurs more than once with every column equal.
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN. Both steps
-    are aggregations, the second keyed by ``fetch_id``; one response file is
-    bounded in size, so no task holds more than a file's rows.
+    Rows are compared by a 128-bit fingerprint of all columns, so the shuffle
+    carries (fetch_id, fingerprint, count) instead of whole feed rows; both
+    steps are aggregations that combine map-side.
     """
-    copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = feed.select("fetch_id", *_row_fingerprint(feed)).groupBy("fetch_id", "_h1", "_h2").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
     per_file = copies.groupBy("fetch_id").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

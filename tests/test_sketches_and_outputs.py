@@ -160,3 +160,21 @@ def test_ingest_rerun_changes_nothing(spark, sf_dir):
     first = sorted(tuple(r) for r in feed.ingest_bar_feed(spark, sf_dir).collect())
     second = sorted(tuple(r) for r in feed.ingest_bar_feed(spark, sf_dir).collect())
     assert first == second
+
+
+def test_duplicate_files_tell_moved_nulls_apart(spark):
+    # Made-up feed rows: file 1 holds two different rows that differ only in which price is missing,
+    # file 2 holds one row twice.
+    import datetime as dt
+
+    from barlens.operators.feed_stats import duplicate_feed_files
+    from barlens.sources.schemas import BAR_FEED
+
+    at = dt.datetime(2026, 12, 20, 8, 0)
+    base = ["600001", "2026-12-18", None, 5.0, 6.0, 4.0, 100, 1.0, 1.0, 1.0, 1.0, 1.0]
+    moved = ["600001", "2026-12-18", 5.0, None, 6.0, 4.0, 100, 1.0, 1.0, 1.0, 1.0, 1.0]
+    nan_row = ["600002", "2026-12-18", float("nan"), -0.0, 6.0, 4.0, 100, 1.0, 1.0, 1.0, 1.0, 1.0]
+    nan_again = ["600002", "2026-12-18", float("nan"), 0.0, 6.0, 4.0, 100, 1.0, 1.0, 1.0, 1.0, 1.0]
+    rows = [(1, at, *base), (1, at, *moved), (2, at, *nan_row), (2, at, *nan_again)]
+    got = {r.fetch_id: (r.rows, r.distinct_rows) for r in duplicate_feed_files(spark.createDataFrame(rows, BAR_FEED)).collect()}
+    assert got == {2: (2, 1)}
