@@ -9,7 +9,7 @@ from barlens.params import FEED_PARAMS, AnalysisParams
 from barlens.sources import feed as feed_source
 from barlens.sources.schemas import DAILY_BARS
 from barlens.sources.tables import read_table
-from barlens.storage import input_tag, work_path
+from barlens.storage import input_tag, work_path, write_and_read
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,9 @@ def normalize_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows failing validation, with the first failed rule."""
-    return feed_source.feed_quarantine(_feed(spark, data_dir))
+    """Write the feed rows failing validation, with the first failed rule, to their own table."""
+    path = work_path(spark, "store", input_tag(data_dir), "feed_quarantine")
+    return write_and_read(feed_source.feed_quarantine(_feed(spark, data_dir)), path)
 
 
 def feed_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from barlens.plans.requests import REPORT, resolve_entries
 from barlens.plans.technical import stored_bars, stored_weekly
 from barlens.sources.tables import read_table
 from barlens.sources.watchlists import watchlist_entries
-from barlens.storage import input_tag, work_path
+from barlens.storage import input_tag, work_path, write_and_read
 
 # Section titles and field labels of a report document.
 REPORT_TITLE = "股票分析报告"  # "stock analysis report"
@@ -66,6 +66,14 @@ def markdown_of(report: DataFrame, as_of) -> Column:
 
 
 def report_markdown(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
+    """Write the Markdown documents (table and text files) and return the document table."""
+    root = work_path(spark, "exports", input_tag(data_dir), "report_markdown")
+    docs = write_and_read(markdown_documents(spark, data_dir, params), f"{root}/table")
+    write_markdown(docs, f"{root}/documents")
+    return docs
+
+
+def markdown_documents(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """Markdown documents: one per watchlist entry report, and one per watchlist.
 
     Columns: ``kind`` ('report' or 'watchlist'), ``list_id``, ``position``
@@ -106,6 +114,14 @@ WEEKLY_DATA_COLUMNS = tuple(c for c in ind.INDICATOR_TABLE_COLUMNS if c != "symb
 
 
 def report_json(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
+    """Write one JSON object per symbol as JSON lines and return the (symbol, json) table."""
+    root = work_path(spark, "exports", input_tag(data_dir), "report_json")
+    objects = write_and_read(report_objects(spark, data_dir, params), f"{root}/table")
+    write_json_lines(objects, f"{root}/lines")
+    return objects
+
+
+def report_objects(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """One JSON object per symbol: the report with its weekly history, or an error object.
 
     One aggregation per symbol over the scored indicator rows yields both the

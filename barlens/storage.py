@@ -48,3 +48,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     work_root(frame.sparkSession)
     return frame.checkpoint(eager=True)
+
+
+def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    """Overwrite ``path`` with ``frame`` as Parquet and return the written table.
+
+    Rerunning a job replaces its table instead of appending to it.
+    """
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.parquet(path)

@@ -9,17 +9,14 @@ restart neither loses nor double-counts a file.
 * :func:`latest_quote_stream` keeps one state row per symbol in Spark's
   state store: the newest bar date and, within it, the newest version. Max is
   idempotent, so replayed files and duplicate deliveries change nothing.
-* :func:`refresh_stream` keeps the merged bar store current. Each batch
-  appends its valid rows to a feed log under its own ``batch_id`` folder
-  (overwritten on replay, so writes are idempotent), then recomputes the
-  output only for the symbols the batch touched, from the stored history
-  plus the whole log. A corrected old bar therefore changes every later week.
-  The final table takes, per symbol, the row of the latest batch that
-  touched it.
-
-The stored history is copied once into a store partitioned by a hash bucket
-of the symbol, and the log uses the same buckets, so a batch reads only the
-partitions of the buckets its symbols fall in.
+* :func:`refresh_stream` keeps a merged bar store current: the stored
+  history, copied once into hash buckets of the symbol, and after each batch
+  a new version of just the buckets the batch touched, holding the newest
+  version of every (symbol, date). It then recomputes the output only for
+  the symbols the batch touched, over their full merged history, so a
+  corrected old bar changes every later week. Each batch writes under its
+  own ``batch_id`` (overwritten on replay), and the final table takes, per
+  symbol, the row of the latest batch that touched it.
 """
 
 from __future__ import annotations
@@ -28,6 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from barlens.operators import indicators as ind
 from barlens.operators import merge, scoring
@@ -37,11 +35,17 @@ from barlens.plans.technical import SCORE_INPUTS
 from barlens.params import FEED_PARAMS, AnalysisParams
 from barlens.sources.bars import scan_daily_bars
 from barlens.sources.feed import valid_feed_bars
-from barlens.sources.schemas import BAR_FEED
+from barlens.sources.schemas import BAR_FEED, DAILY_BARS
 from barlens.sources.tables import read_table
 from barlens.storage import input_tag, work_path
 
-LOG_BUCKETS = 16
+STORE_BUCKETS = 16
+
+# Versioned store rows: daily bar columns plus the feed version that supplied them.
+STORE_SCHEMA = StructType(
+    [f for f in DAILY_BARS.fields]
+    + [StructField("fetched_at", TimestampType(), True), StructField("fetch_id", LongType(), True)]
+)
 
 
 def feed_stream(
@@ -97,25 +101,48 @@ def _bucket(symbol, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _hadoop_fs(spark, path)
     return fs.exists(hadoop_path)
 
 
+BASE_VERSION = -1
+
+
+def store_versions(spark: SparkSession, store_path: str, before: int) -> dict[int, int]:
+    """Latest written version (batch id) of every bucket, counting only versions below ``before``.
+
+    Read from the folder names ``batch_id=<v>/bucket=<b>`` alone: one entry per
+    version and bucket, a bounded listing.
+    """
+    pattern, fs = _hadoop_fs(spark, f"{store_path}/batch_id=*/bucket=*")
+    latest: dict[int, int] = {}
+    for status in fs.globStatus(pattern) or []:
+        bucket_dir = status.getPath()
+        bucket = int(bucket_dir.getName().split("=", 1)[1])
+        version = int(bucket_dir.getParent().getName().split("=", 1)[1])
+        if version < before and version > latest.get(bucket, BASE_VERSION - 1):
+            latest[bucket] = version
+    return latest
+
+
 def bootstrap_store(spark: SparkSession, stored: DataFrame, store_path: str, buckets: int) -> None:
-    """Copy the stored history once into a layout partitioned by symbol bucket.
+    """Write the stored history once as the base version of the bucket-partitioned store.
 
-    Later batches then read only the buckets of the symbols they touched. The
-    write is skipped when a complete copy (its ``_SUCCESS`` marker) exists, so
-    a restart does not redo it; an interrupted copy is simply rewritten.
+    Skipped when a complete base (its ``_SUCCESS`` marker) exists, so a
+    restart does not redo it; an interrupted copy is simply rewritten.
     """
-    if _exists(spark, f"{store_path}/_SUCCESS"):
+    base = f"{store_path}/batch_id={BASE_VERSION}"
+    if _exists(spark, f"{base}/_SUCCESS"):
         return
-    stored.withColumn("bucket", _bucket("symbol", buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
-        store_path
-    )
+    rows = merge.store_rows(stored).withColumn("bucket", _bucket("symbol", buckets))
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(base)
 
 
 def refresh_stream(
@@ -124,32 +151,44 @@ def refresh_stream(
     stored: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
     root: str,
-    buckets: int = LOG_BUCKETS,
+    buckets: int = STORE_BUCKETS,
 ) -> DataFrame:
     """Keep ``compute(merged bars of touched symbols)`` current as feed files arrive.
 
     ``stored`` is the stored daily history; ``compute`` maps merged daily bars
-    (schema of ``daily_bars``) of some symbols to one row per symbol. Returns
-    the current result table after processing all available files.
+    (schema of ``daily_bars``) of some symbols to one row per symbol. The
+    merged store lives under ``root/store`` as versions of hash buckets of
+    the symbol: batch ``n`` reads the latest version below ``n`` of each
+    bucket it touches, merges its valid rows (newest version per
+    (symbol, date)) and writes those buckets as version ``n``. A replayed
+    batch reads the same versions and overwrites its own, so every write is
+    idempotent. Returns the current result table after all available files.
     """
-    store_path, log_path, out_path = f"{root}/store", f"{root}/feed_log", f"{root}/results"
+    store_path, out_path = f"{root}/store", f"{root}/results"
     bootstrap_store(spark, stored, store_path, buckets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         valid = valid_feed_bars(batch).withColumn("bucket", _bucket("symbol", buckets))
-        valid.write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(log_path, batch_id))
-        logged = session.read.parquet(_batch_path(log_path, batch_id))
-        touched = logged.select("symbol").distinct()
-        # At most ``buckets`` small integers reach the driver; they prune both folders by partition.
-        touched_buckets = [r[0] for r in logged.select("bucket").distinct().collect()]
+        # At most ``buckets`` small integers reach the driver.
+        touched_buckets = sorted(r[0] for r in valid.select("bucket").distinct().collect())
         if not touched_buckets:
             return
-        in_buckets = F.col("bucket").isin(touched_buckets)
-        log = session.read.parquet(log_path).where(in_buckets).join(touched, "symbol", "left_semi")
-        base = session.read.parquet(store_path).where(in_buckets).join(touched, "symbol", "left_semi")
-        merged = merge.merge_bars(base.drop("bucket"), log.drop("bucket", "batch_id"))
-        result = compute(merged).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        versions = store_versions(session, store_path, before=batch_id)
+        paths = [
+            f"{store_path}/batch_id={versions[b]}/bucket={b}" for b in touched_buckets if b in versions
+        ]
+        current = session.read.schema(STORE_SCHEMA).parquet(*paths) if paths else None
+        if current is None:
+            current = session.createDataFrame([], STORE_SCHEMA)
+        merged = merge.merge_versions(current, valid.drop("bucket"))
+        version = f"{store_path}/batch_id={batch_id}"
+        merged.withColumn("bucket", _bucket("symbol", buckets)).write.mode("overwrite").partitionBy(
+            "bucket"
+        ).parquet(version)
+        touched = valid.select("symbol").distinct()
+        bars = session.read.schema(STORE_SCHEMA).parquet(version).join(touched, "symbol", "left_semi")
+        result = compute(bars.select(*merge.STORE_COLUMNS)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         result.write.mode("overwrite").parquet(_batch_path(out_path, batch_id))
 
     _run(feed.writeStream.foreachBatch(process), f"{root}/checkpoint")
