@@ -9,7 +9,7 @@ from barlens.params import FEED_PARAMS, AnalysisParams
 from barlens.sources import feed as feed_source
 from barlens.sources.schemas import DAILY_BARS
 from barlens.sources.tables import read_table
-from barlens.storage import input_tag, work_path, write_and_read
+from barlens.storage import input_tag, write_and_read
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +32,8 @@ def normalize_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed rows failing validation, with the first failed rule, to their own table."""
-    path = work_path(spark, "store", input_tag(data_dir), "feed_quarantine")
-    return write_and_read(feed_source.feed_quarantine(_feed(spark, data_dir)), path)
+    quarantined = feed_source.feed_quarantine(_feed(spark, data_dir))
+    return write_and_read(quarantined, "store", input_tag(data_dir), "feed_quarantine")
 
 
 def feed_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,25 +47,19 @@ def bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.bar_corrections(latest, read_table(spark, data_dir, "daily_bars"))
 
 
-def land_feed(
-    spark: SparkSession,
-    feed: DataFrame,
-    stored: DataFrame,
-    store_path: str,
-    quarantine_path: str,
-) -> DataFrame:
+def land_feed(spark: SparkSession, feed: DataFrame, stored: DataFrame, name: str) -> DataFrame:
     """Upsert a feed into a bar store and set its bad rows aside.
 
-    Writes the quarantined rows to ``quarantine_path`` and the merged store to
-    ``store_path`` (both overwritten, so rerunning with the same feed gives the
-    same tables), then returns the written store. The merged store is
-    clustered by symbol within each file so later per-symbol reads skip row
-    groups.
+    Writes the quarantined rows and the merged store to the work folders
+    ``store/<name>/feed_quarantine`` and ``store/<name>/daily_bars`` (both
+    replaced, so rerunning with the same feed gives the same tables), then
+    returns the written store. The merged store is sorted by symbol within
+    each file so later per-symbol reads skip row groups.
     """
-    feed_source.feed_quarantine(feed).write.mode("overwrite").parquet(quarantine_path)
+    write_and_read(feed_source.feed_quarantine(feed), "store", name, "feed_quarantine")
     merged = merge.merge_bars(stored, feed_source.valid_feed_bars(feed))
-    merged.sortWithinPartitions("symbol", "date").write.mode("overwrite").parquet(store_path)
-    return spark.read.schema(DAILY_BARS).parquet(store_path)
+    store = write_and_read(merged.sortWithinPartitions("symbol", "date"), "store", name, "daily_bars")
+    return store.select(*[f.name for f in DAILY_BARS.fields])
 
 
 def ingest_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +68,7 @@ def ingest_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     The output is written under the session's shared work folder, keyed by
     the input folder's name, and replaced on every run.
     """
-    tag = input_tag(data_dir)
-    return land_feed(
-        spark,
-        _feed(spark, data_dir),
-        read_table(spark, data_dir, "daily_bars"),
-        work_path(spark, "store", tag, "daily_bars"),
-        work_path(spark, "store", tag, "feed_quarantine"),
-    )
+    return land_feed(spark, _feed(spark, data_dir), read_table(spark, data_dir, "daily_bars"), input_tag(data_dir))
 
 
 def merged_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,9 +67,9 @@ def markdown_of(report: DataFrame, as_of) -> Column:
 
 def report_markdown(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """Write the Markdown documents (table and text files) and return the document table."""
-    root = work_path(spark, "exports", input_tag(data_dir), "report_markdown")
-    docs = write_and_read(markdown_documents(spark, data_dir, params), f"{root}/table")
-    write_markdown(docs, f"{root}/documents")
+    tag = input_tag(data_dir)
+    docs = write_and_read(markdown_documents(spark, data_dir, params), "exports", tag, "report_markdown", "table")
+    write_markdown(docs, tag)
     return docs
 
 
@@ -105,8 +105,10 @@ def markdown_documents(spark: SparkSession, data_dir: str, params: AnalysisParam
     return reports.unionByName(lists)
 
 
-def write_markdown(documents: DataFrame, path: str) -> None:
-    """Save Markdown documents as text, one folder per kind and watchlist."""
+def write_markdown(documents: DataFrame, name: str) -> None:
+    """Save Markdown documents as text under ``exports/<name>/report_markdown/documents``,
+    one folder per kind and watchlist."""
+    path = work_path(documents.sparkSession, "exports", name, "report_markdown", "documents")
     documents.select("kind", "list_id", "markdown").write.mode("overwrite").partitionBy("kind", "list_id").text(path)
 
 
@@ -115,9 +117,9 @@ WEEKLY_DATA_COLUMNS = tuple(c for c in ind.INDICATOR_TABLE_COLUMNS if c != "symb
 
 def report_json(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """Write one JSON object per symbol as JSON lines and return the (symbol, json) table."""
-    root = work_path(spark, "exports", input_tag(data_dir), "report_json")
-    objects = write_and_read(report_objects(spark, data_dir, params), f"{root}/table")
-    write_json_lines(objects, f"{root}/lines")
+    tag = input_tag(data_dir)
+    objects = write_and_read(report_objects(spark, data_dir, params), "exports", tag, "report_json", "table")
+    write_json_lines(objects, tag)
     return objects
 
 
@@ -150,27 +152,31 @@ def report_objects(spark: SparkSession, data_dir: str, params: AnalysisParams =
     return rows.select("symbol", F.when(ok, body).otherwise(error).alias("json"))
 
 
-def write_json_lines(reports: DataFrame, path: str) -> None:
-    """Save report objects as JSON lines (one object per line)."""
+def write_json_lines(reports: DataFrame, name: str) -> None:
+    """Save report objects as JSON lines (one object per line) under ``exports/<name>/report_json/lines``."""
+    path = work_path(reports.sparkSession, "exports", name, "report_json", "lines")
     reports.select("json").write.mode("overwrite").text(path)
 
 
-def export_indicators(frame: DataFrame, path: str) -> None:
+def export_indicators(frame: DataFrame, name: str) -> str:
     """Write an indicator table partitioned by year, sorted by symbol inside each file.
 
     The indicator rows arrive hash-partitioned by symbol from the EMA fold, so
     no further shuffle (or range sampling, which would recompute the whole
     pipeline) is needed: each task writes one file per year, sorted by
     symbol, so readers prune years by folder and symbols by row-group
-    statistics. The write replaces whatever ``path`` held, so a rerun for the
-    same ``as_of`` never appends duplicates.
+    statistics. The write replaces what the folder ``exports/<name>`` under
+    the work root held, so a rerun for the same ``as_of`` never appends
+    duplicates. Returns that folder.
     """
+    path = work_path(frame.sparkSession, "exports", name)
     (
         frame.sortWithinPartitions("year", "symbol", "week_end")
         .write.mode("overwrite")
         .partitionBy("year")
         .parquet(path)
     )
+    return path
 
 
 HISTORY_COLUMNS = (
@@ -188,7 +194,5 @@ def export_indicator_history(
     """Write the full weekly indicator history and return the table read back."""
     table = ind.indicator_table(stored_weekly(spark, data_dir, params), params)
     frame = table.withColumn("year", F.year("week_end")).select(*HISTORY_COLUMNS)
-    tag = input_tag(data_dir)
-    path = work_path(spark, "exports", tag, f"indicator_history_as_of={params.as_of.isoformat()}")
-    export_indicators(frame, path)
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    name = f"{input_tag(data_dir)}/indicator_history_as_of={params.as_of.isoformat()}"
+    return spark.read.parquet(export_indicators(frame, name)).select(*HISTORY_COLUMNS)

@@ -1,5 +1,8 @@
 """Where jobs keep the tables, checkpoints and stream state they write.
 
+Every write goes to a folder the library names under one work root; no job
+writes to, or replaces, a path handed in by a caller.
+
 The root is the session's ``spark.checkpoint.dir``, which on a cluster names a
 shared folder every executor can reach. A local session without that setting
 gets a fresh folder of its own, so single-machine runs and tests work
@@ -50,10 +53,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
-def write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with ``frame`` as Parquet and return the written table.
+def write_and_read(frame: DataFrame, *parts: str) -> DataFrame:
+    """Write ``frame`` as Parquet to the work folder ``parts`` and return the written table.
 
-    Rerunning a job replaces its table instead of appending to it.
+    Writes go only to folders this library names under the work root, and a
+    rerun replaces its own table instead of appending to it.
     """
+    path = work_path(frame.sparkSession, *parts)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.parquet(path)

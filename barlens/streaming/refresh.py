@@ -72,12 +72,15 @@ def _batch_path(root: str, batch_id: int) -> str:
 QUOTE_FIELDS = ("date", "close", "fetch_id", "fetched_at")
 
 
-def latest_quote_stream(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def latest_quote_stream(spark: SparkSession, feed: DataFrame, name: str) -> DataFrame:
     """Run the live-quote aggregation over ``feed`` and return the current quotes.
 
     One row per symbol: the valid bar with the greatest date, taking its
-    newest version (latest ``fetched_at``, then largest ``fetch_id``).
+    newest version (latest ``fetched_at``, then largest ``fetch_id``). State
+    and outputs live in the work folder ``streams/<name>``.
     """
+    root = work_path(spark, "streams", name)
+    out, checkpoint = f"{root}/results", f"{root}/checkpoint"
     valid = valid_feed_bars(feed)
     rank = F.struct("date", "fetched_at", "fetch_id")
     quotes = valid.groupBy("symbol").agg(F.max_by(F.struct(*QUOTE_FIELDS), rank).alias("q"))
@@ -150,7 +153,7 @@ def refresh_stream(
     feed: DataFrame,
     stored: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
-    root: str,
+    name: str,
     buckets: int = STORE_BUCKETS,
 ) -> DataFrame:
     """Keep ``compute(merged bars of touched symbols)`` current as feed files arrive.
@@ -162,8 +165,10 @@ def refresh_stream(
     bucket it touches, merges its valid rows (newest version per
     (symbol, date)) and writes those buckets as version ``n``. A replayed
     batch reads the same versions and overwrites its own, so every write is
-    idempotent. Returns the current result table after all available files.
+    idempotent. State and outputs live in the work folder ``streams/<name>``.
+    Returns the current result table after all available files.
     """
+    root = work_path(spark, "streams", name)
     store_path, out_path = f"{root}/store", f"{root}/results"
     bootstrap_store(spark, stored, store_path, buckets)
 
@@ -209,8 +214,7 @@ def _feed_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live last quote of every code, from the feed file read as a stream."""
-    root = work_path(spark, "streams", input_tag(data_dir), "latest_quote")
-    return latest_quote_stream(spark, _feed_of(spark, data_dir), f"{root}/results", f"{root}/checkpoint")
+    return latest_quote_stream(spark, _feed_of(spark, data_dir), f"{input_tag(data_dir)}/latest_quote")
 
 
 def report_refresher(params: AnalysisParams) -> Callable[[DataFrame], DataFrame]:
@@ -232,14 +236,14 @@ def overview_refresher(info: DataFrame, params: AnalysisParams) -> Callable[[Dat
 
 def refresh_reports(spark: SparkSession, data_dir: str, params: AnalysisParams = FEED_PARAMS) -> DataFrame:
     """Weekly reports of every symbol the feed touched, kept current on the merged store."""
-    root = work_path(spark, "streams", input_tag(data_dir), "refresh_reports")
     stored = read_table(spark, data_dir, "daily_bars")
-    return refresh_stream(spark, _feed_of(spark, data_dir), stored, report_refresher(params), root)
+    name = f"{input_tag(data_dir)}/refresh_reports"
+    return refresh_stream(spark, _feed_of(spark, data_dir), stored, report_refresher(params), name)
 
 
 def refresh_overview(spark: SparkSession, data_dir: str, params: AnalysisParams = FEED_PARAMS) -> DataFrame:
     """Dashboard rows of every symbol the feed touched, kept current on the merged store."""
-    root = work_path(spark, "streams", input_tag(data_dir), "refresh_overview")
     stored = read_table(spark, data_dir, "daily_bars")
     info = read_table(spark, data_dir, "security_info")
-    return refresh_stream(spark, _feed_of(spark, data_dir), stored, overview_refresher(info, params), root)
+    name = f"{input_tag(data_dir)}/refresh_overview"
+    return refresh_stream(spark, _feed_of(spark, data_dir), stored, overview_refresher(info, params), name)

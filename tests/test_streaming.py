@@ -45,9 +45,9 @@ def deliver(files, inbox, names):
         shutil.copy(src, os.path.join(inbox, name))
 
 
-def batch_reports(spark, sf_dir, root):
+def batch_reports(spark, sf_dir, name):
     stored = read_table(spark, sf_dir, "daily_bars")
-    merged = land_feed(spark, read_table(spark, sf_dir, "bar_feed"), stored, f"{root}/store", f"{root}/quarantine")
+    merged = land_feed(spark, read_table(spark, sf_dir, "bar_feed"), stored, name)
     touched = valid_feed_bars(read_table(spark, sf_dir, "bar_feed")).select("symbol").distinct()
     bars = scan_daily_bars(merged, FEED_PARAMS, symbols=touched)
     return merged, touched, bars
@@ -55,7 +55,7 @@ def batch_reports(spark, sf_dir, root):
 
 def test_refresh_reports_equals_batch_after_restart_and_replay(spark, sf_dir, landing, tmp_path):
     root, files = landing
-    inbox, state = str(tmp_path / "inbox"), str(tmp_path / "state")
+    inbox, state = str(tmp_path / "inbox"), f"test-{tmp_path.name}-reports"
     stored = read_table(spark, sf_dir, "daily_bars")
     compute = refresh.report_refresher(FEED_PARAMS)
     half = len(files) // 2
@@ -67,7 +67,7 @@ def test_refresh_reports_equals_batch_after_restart_and_replay(spark, sf_dir, la
         spark, refresh.feed_stream(spark, inbox, max_files_per_trigger=2), stored, compute, state
     )
 
-    _, _, bars = batch_reports(spark, sf_dir, str(tmp_path / "batch"))
+    _, _, bars = batch_reports(spark, sf_dir, f"test-{tmp_path.name}-batch")
     expected = scoring.analyze(ind.latest_indicator_rows(weekly_bars(bars), FEED_PARAMS, SCORE_INPUTS))
     got = sorted(tuple(r) for r in result.select(*expected.columns).collect())
     want = sorted(tuple(r) for r in expected.collect())
@@ -77,7 +77,7 @@ def test_refresh_reports_equals_batch_after_restart_and_replay(spark, sf_dir, la
 
 def test_refresh_overview_equals_batch(spark, sf_dir, landing, tmp_path):
     root, files = landing
-    inbox, state = str(tmp_path / "inbox"), str(tmp_path / "state")
+    inbox, state = str(tmp_path / "inbox"), f"test-{tmp_path.name}-overview"
     deliver(files, inbox, [f"f{i}.parquet" for i in range(len(files))])
     stored = read_table(spark, sf_dir, "daily_bars")
     info = read_table(spark, sf_dir, "security_info")
@@ -88,7 +88,7 @@ def test_refresh_overview_equals_batch(spark, sf_dir, landing, tmp_path):
         refresh.overview_refresher(info, FEED_PARAMS),
         state,
     )
-    _, _, bars = batch_reports(spark, sf_dir, str(tmp_path / "batch"))
+    _, _, bars = batch_reports(spark, sf_dir, f"test-{tmp_path.name}-batch")
     expected = overview_of(bars, info, FEED_PARAMS)
     got = sorted(tuple(r) for r in result.select(*expected.columns).collect())
     want = sorted(tuple(r) for r in expected.collect())
@@ -100,10 +100,10 @@ def test_latest_quote_stream(spark, sf_dir, landing, tmp_path):
     root, files = landing
     inbox = str(tmp_path / "inbox")
     deliver(files[::-1], inbox, [f"q{i}.parquet" for i in range(len(files))])
-    out, ckpt = str(tmp_path / "quotes"), str(tmp_path / "ckpt")
-    refresh.latest_quote_stream(spark, refresh.feed_stream(spark, inbox, max_files_per_trigger=2), out, ckpt)
+    name = f"test-{tmp_path.name}-quotes"
+    refresh.latest_quote_stream(spark, refresh.feed_stream(spark, inbox, max_files_per_trigger=2), name)
     deliver(files[:2], inbox, ["replay0.parquet", "replay1.parquet"])
-    result = refresh.latest_quote_stream(spark, refresh.feed_stream(spark, inbox, max_files_per_trigger=2), out, ckpt)
+    result = refresh.latest_quote_stream(spark, refresh.feed_stream(spark, inbox, max_files_per_trigger=2), name)
 
     latest = feed_latest_bars(valid_feed_bars(read_table(spark, sf_dir, "bar_feed")))
     newest = latest.groupBy("symbol").agg(F.max("date").alias("date"))
