@@ -148,10 +148,6 @@ def add_window_indicators(weekly: DataFrame, params: AnalysisParams) -> DataFram
     ).drop("_gain", "_loss", "_avg_gain", "_avg_loss", "_bb_sd", "_close_lagged")
 
 
-def _alpha(span: int) -> Column:
-    return F.lit(2.0 / (span + 1))
-
-
 EMA_STATE = ("ema_short", "ema_medium", "ema_long", "_ema_fast", "_ema_slow", "macd_signal_line")
 
 
@@ -165,17 +161,29 @@ def _spans(params: AnalysisParams) -> dict[str, int]:
     }
 
 
-def _seed_state(close: Column) -> Column:
+def _alpha(span: int) -> str:
+    """The smoothing factor ``2 / (span + 1)`` as an exact double literal."""
+    return f"{2.0 / (span + 1)!r}D"
+
+
+# The recursion is written as SQL text: one expression parsed on the JVM side
+# instead of hundreds of client-side column objects.
+def _seed_state(row: str) -> str:
     """State after the first week: every average equals the first close, the signal is 0."""
-    return F.struct(*[close.alias(name) for name in EMA_STATE[:-1]], F.lit(0.0).alias("macd_signal_line"))
+    fields = ", ".join(f"'{name}', {row}.close" for name in EMA_STATE[:-1])
+    return f"named_struct({fields}, 'macd_signal_line', 0.0D)"
 
 
-def _step_state(prev: Column, close: Column, params: AnalysisParams) -> Column:
+def _step_state(prev: str, row: str, params: AnalysisParams) -> str:
     """One recursion step ``y + a * (x - y)`` for every average; the signal follows the new MACD."""
-    emas = {name: prev[name] + _alpha(span) * (close - prev[name]) for name, span in _spans(params).items()}
-    macd = emas["_ema_fast"] - emas["_ema_slow"]
-    signal = prev["macd_signal_line"] + _alpha(params.macd_signal) * (macd - prev["macd_signal_line"])
-    return F.struct(*[emas[name].alias(name) for name in EMA_STATE[:-1]], signal.alias("macd_signal_line"))
+    new = {
+        name: f"({prev}.{name} + {_alpha(span)} * ({row}.close - {prev}.{name}))"
+        for name, span in _spans(params).items()
+    }
+    macd = f"({new['_ema_fast']} - {new['_ema_slow']})"
+    signal = f"({prev}.macd_signal_line + {_alpha(params.macd_signal)} * ({macd} - {prev}.macd_signal_line))"
+    fields = ", ".join(f"'{name}', {expr}" for name, expr in new.items())
+    return f"named_struct({fields}, 'macd_signal_line', {signal})"
 
 
 def _state_columns(state: str) -> list[Column]:
@@ -214,10 +222,9 @@ def add_ema_family(frame: DataFrame, params: AnalysisParams) -> DataFrame:
     """
     grouped, carried = _sorted_rows(frame)
     rows = F.col("_rows")
-    states = F.aggregate(
-        F.slice(rows, 2, F.size(rows) - 1),
-        F.array(_seed_state(F.element_at(rows, 1)["close"])),
-        lambda acc, row: F.concat(acc, F.array(_step_state(F.element_at(acc, -1), row["close"], params))),
+    states = F.expr(
+        f"aggregate(slice(_rows, 2, size(_rows) - 1), array({_seed_state('_rows[0]')}), "
+        f"(acc, r) -> concat(acc, array({_step_state('element_at(acc, -1)', 'r', params)})))"
     )
     zipped = grouped.select("symbol", F.inline(F.arrays_zip(rows.alias("r"), states.alias("s"))))
     return zipped.select("symbol", *[F.col(f"r.{c}").alias(c) for c in carried], *_state_columns("s"))
@@ -231,10 +238,9 @@ def last_week_with_emas(frame: DataFrame, params: AnalysisParams) -> DataFrame:
     """
     grouped, carried = _sorted_rows(frame)
     rows = F.col("_rows")
-    state = F.aggregate(
-        F.slice(rows, 2, F.size(rows) - 1),
-        _seed_state(F.element_at(rows, 1)["close"]),
-        lambda acc, row: _step_state(acc, row["close"], params),
+    state = F.expr(
+        f"aggregate(slice(_rows, 2, size(_rows) - 1), {_seed_state('_rows[0]')}, "
+        f"(acc, r) -> {_step_state('acc', 'r', params)})"
     )
     last = grouped.select(
         "symbol", F.size(rows).alias("weeks"), F.element_at(rows, -1).alias("_last"), state.alias("_s")

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
@@ -174,7 +175,16 @@ def refresh_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        # The batch's valid rows are read three times below; keep them for the batch only. A lost
+        # executor recomputes its share from the batch's files.
         valid = valid_feed_bars(batch).withColumn("bucket", _bucket("symbol", buckets))
+        valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _merge_batch(session, valid, batch_id)
+        finally:
+            valid.unpersist()
+
+    def _merge_batch(session: SparkSession, valid: DataFrame, batch_id: int) -> None:
         # At most ``buckets`` small integers reach the driver.
         touched_buckets = sorted(r[0] for r in valid.select("bucket").distinct().collect())
         if not touched_buckets:
