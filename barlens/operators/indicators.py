@@ -24,18 +24,12 @@ table costs one shuffle of weekly rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlens.functions import pct_change, safe_div
 from barlens.params import AnalysisParams
 
 
-
-def week_order() -> Window:
-    """Each symbol's weekly rows in date order."""
-    return Window.partitionBy("symbol").orderBy("week_end")
-
 INDICATOR_COLUMNS = (
     "ema_short",
     "ema_medium",
@@ -81,13 +75,18 @@ INDICATOR_TABLE_COLUMNS = (
 )
 
 
-def _trailing(n: int) -> Window:
-    return week_order().rowsBetween(-(n - 1), 0)
+_OVER = "OVER (PARTITION BY symbol ORDER BY week_end{frame})"
+
 
+def _over(rows: int | None = None) -> str:
+    """The weekly window of a symbol, optionally framed to the last ``rows`` rows."""
+    frame = "" if rows is None else f" ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW"
+    return _OVER.format(frame=frame)
 
-def _full_mean(column: Column | str, n: int) -> Column:
+
+def _full_mean(expr: str, n: int) -> str:
     """Mean over the last ``n`` rows, NULL until the frame holds ``n`` rows."""
-    return F.when(F.col("k") >= n, F.avg(column).over(_trailing(n)))
+    return f"CASE WHEN k >= {n} THEN avg({expr}) {_over(n)} END"
 
 
 def add_window_indicators(weekly: DataFrame, params: AnalysisParams) -> DataFrame:
@@ -96,56 +95,46 @@ def add_window_indicators(weekly: DataFrame, params: AnalysisParams) -> DataFram
     Added columns: ``k`` (row number), ``prev_close``, ``price_change``,
     ``rsi``, ``bb_upper``, ``bb_middle``, ``bb_lower``, ``true_range``, ``atr``,
     ``volatility``, ``volume_ma``, ``volume_ratio`` and ``roc``. Unused ones
-    are pruned by the optimizer.
+    are pruned by the optimizer. The expressions are SQL text, so building
+    the plan costs a few calls however many indicators there are.
     """
-    base = weekly.withColumns(
-        {
-            "k": F.row_number().over(week_order()),
-            "prev_close": F.lag("close").over(week_order()),
-            "_close_lagged": F.lag("close", params.roc_lag).over(week_order()),
-        }
+    lagged = weekly.selectExpr(
+        "*",
+        f"row_number() {_over()} AS k",
+        f"lag(close) {_over()} AS prev_close",
+        f"lag(close, {params.roc_lag}) {_over()} AS _close_lagged",
     )
-    move = F.coalesce(F.col("close") - F.col("prev_close"), F.lit(0.0))
-    base = base.withColumns(
-        {
-            "_gain": F.when(move > 0, move).otherwise(F.lit(0.0)),
-            "_loss": F.when(move < 0, -move).otherwise(F.lit(0.0)),
-            # greatest() skips NULL, so the first row is its own high - low.
-            "true_range": F.greatest(
-                F.col("high") - F.col("low"),
-                F.abs(F.col("high") - F.col("prev_close")),
-                F.abs(F.col("low") - F.col("prev_close")),
-            ),
-        }
+    move = "coalesce(close - prev_close, 0.0D)"
+    moves = lagged.selectExpr(
+        "*",
+        f"CASE WHEN {move} > 0 THEN {move} ELSE 0.0D END AS _gain",
+        f"CASE WHEN {move} < 0 THEN -{move} ELSE 0.0D END AS _loss",
+        # greatest() skips NULL, so the first row is its own high - low.
+        "greatest(high - low, abs(high - prev_close), abs(low - prev_close)) AS true_range",
+        "try_divide(close - prev_close, prev_close) * 100.0D AS price_change",
+        "(try_divide(close, _close_lagged) - 1.0D) * 100.0D AS roc",
     )
     bb = params.bollinger_period
-    sd = F.when(F.col("k") >= bb, F.stddev_samp("close").over(_trailing(bb)))
-    out = base.withColumns(
-        {
-            "_avg_gain": _full_mean("_gain", params.rsi_period),
-            "_avg_loss": _full_mean("_loss", params.rsi_period),
-            "bb_middle": _full_mean("close", bb),
-            "_bb_sd": sd,
-            "atr": _full_mean("true_range", params.atr_period),
-            "volume_ma": _full_mean("volume", params.volume_period),
-            "price_change": pct_change("close", "prev_close"),
-            "roc": (safe_div("close", "_close_lagged") - F.lit(1.0)) * F.lit(100.0),
-        }
+    means = moves.selectExpr(
+        "*",
+        f"{_full_mean('_gain', params.rsi_period)} AS _avg_gain",
+        f"{_full_mean('_loss', params.rsi_period)} AS _avg_loss",
+        f"{_full_mean('close', bb)} AS bb_middle",
+        f"CASE WHEN k >= {bb} THEN stddev_samp(close) {_over(bb)} END AS _bb_sd",
+        f"{_full_mean('true_range', params.atr_period)} AS atr",
+        f"{_full_mean('volume', params.volume_period)} AS volume_ma",
+    )
+    width = f"{float(params.bollinger_width)!r}D"
+    out = means.selectExpr(
+        "*",
+        "CASE WHEN _avg_loss = 0 THEN (CASE WHEN _avg_gain > 0 THEN 100.0D END) "
+        "ELSE 100.0D - 100.0D / (1.0D + _avg_gain / _avg_loss) END AS rsi",
+        f"bb_middle + {width} * _bb_sd AS bb_upper",
+        f"bb_middle - {width} * _bb_sd AS bb_lower",
+        "try_divide(atr, close) * 100.0D AS volatility",
+        "try_divide(CAST(volume AS DOUBLE), volume_ma) AS volume_ratio",
     )
-    gain, loss = F.col("_avg_gain"), F.col("_avg_loss")
-    rsi = F.when(
-        loss == 0, F.when(gain > 0, F.lit(100.0))
-    ).otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / loss))
-    width = F.lit(float(params.bollinger_width))
-    return out.withColumns(
-        {
-            "rsi": rsi,
-            "bb_upper": F.col("bb_middle") + width * F.col("_bb_sd"),
-            "bb_lower": F.col("bb_middle") - width * F.col("_bb_sd"),
-            "volatility": safe_div("atr", "close") * F.lit(100.0),
-            "volume_ratio": safe_div("volume", "volume_ma"),
-        }
-    ).drop("_gain", "_loss", "_avg_gain", "_avg_loss", "_bb_sd", "_close_lagged")
+    return out.drop("_gain", "_loss", "_avg_gain", "_avg_loss", "_bb_sd", "_close_lagged")
 
 
 EMA_STATE = ("ema_short", "ema_medium", "ema_long", "_ema_fast", "_ema_slow", "macd_signal_line")

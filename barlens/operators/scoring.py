@@ -30,20 +30,20 @@ REPORT_COLUMNS = (
 )
 
 
+# The four parts of the score; a comparison with NULL is not true, so it falls to ELSE 0.
+SCORE_PART_SQL = {
+    "trend_points": "CASE WHEN ema_short > ema_medium THEN 15 ELSE 0 END"
+    " + CASE WHEN ema_medium > ema_long THEN 15 ELSE 0 END",
+    "rsi_points": "CASE WHEN rsi >= 30 AND rsi <= 70 THEN 20 WHEN rsi < 30 THEN 15 ELSE 0 END",
+    "macd_points": "CASE WHEN macd > macd_signal_line THEN 20 ELSE 0 END",
+    "volume_points": "CASE WHEN volume_ratio > 1.5 THEN 30 WHEN volume_ratio > 1 THEN 15 ELSE 0 END",
+}
+
+
 def score_parts(frame: DataFrame) -> DataFrame:
     """Add ``trend_points``, ``rsi_points``, ``macd_points``, ``volume_points`` and ``score``."""
-    ema_s, ema_m, ema_l = F.col("ema_short"), F.col("ema_medium"), F.col("ema_long")
-    rsi, ratio = F.col("rsi"), F.col("volume_ratio")
-    parts = {
-        "trend_points": F.when(ema_s > ema_m, 15).otherwise(0) + F.when(ema_m > ema_l, 15).otherwise(0),
-        "rsi_points": F.when((rsi >= 30) & (rsi <= 70), 20).when(rsi < 30, 15).otherwise(0),
-        "macd_points": F.when(F.col("macd") > F.col("macd_signal_line"), 20).otherwise(0),
-        "volume_points": F.when(ratio > 1.5, 30).when(ratio > 1, 15).otherwise(0),
-    }
-    parts = {name: expr.cast("int") for name, expr in parts.items()}
-    frame = frame.withColumns(parts)
-    total = F.col("trend_points") + F.col("rsi_points") + F.col("macd_points") + F.col("volume_points")
-    return frame.withColumn("score", total.cast("int"))
+    parts = frame.selectExpr("*", *[f"CAST({expr} AS INT) AS {name}" for name, expr in SCORE_PART_SQL.items()])
+    return parts.selectExpr("*", "CAST(trend_points + rsi_points + macd_points + volume_points AS INT) AS score")
 
 
 def _band(score: Column, pick: int) -> Column:
@@ -67,15 +67,16 @@ def recommendation_label(score: Column | str) -> Column:
     return _band(F.col(score) if isinstance(score, str) else score, 1)
 
 
+SIGNAL_SQL = {
+    "ma_trend": "CASE WHEN ema_short > ema_medium THEN 'UP' ELSE 'DOWN' END",
+    "macd_signal": "CASE WHEN macd > macd_signal_line THEN 'BUY' ELSE 'SELL' END",
+    "volume_status": "CASE WHEN volume_ratio > 1.5 THEN 'HIGH' ELSE 'NORMAL' END",
+}
+
+
 def signal_levels(frame: DataFrame) -> DataFrame:
     """Add ``ma_trend``, ``macd_signal`` and ``volume_status``: levels, not crossovers."""
-    return frame.withColumns(
-        {
-            "ma_trend": F.when(F.col("ema_short") > F.col("ema_medium"), "UP").otherwise("DOWN"),
-            "macd_signal": F.when(F.col("macd") > F.col("macd_signal_line"), "BUY").otherwise("SELL"),
-            "volume_status": F.when(F.col("volume_ratio") > 1.5, "HIGH").otherwise("NORMAL"),
-        }
-    )
+    return frame.selectExpr("*", *[f"{expr} AS {name}" for name, expr in SIGNAL_SQL.items()])
 
 
 def scored(frame: DataFrame) -> DataFrame:
