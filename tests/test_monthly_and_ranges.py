@@ -52,9 +52,9 @@ def test_tiny_loss_rounds_to_an_unsigned_zero(spark):
 
 
 def test_rounding_is_half_to_even(spark):
-    # 1.125% up is exactly representable: it rounds to 1.12, not 1.13.
-    got = returns_of(spark, [(d(2024, 6, 3), 8.0), (d(2024, 6, 4), 8.0), (d(2024, 6, 5), 8.09)])
-    assert got[(2024, 6)] == 1.12
+    # 8 -> 8.25 is exactly 3.125%: half to even gives 3.12 (half up would give 3.13).
+    got = returns_of(spark, [(d(2024, 6, 3), 8.0), (d(2024, 6, 4), 8.1), (d(2024, 6, 5), 8.25)])
+    assert got[(2024, 6)] == 3.12
 
 
 def grid_of(spark, values_by_year, month=1, symbol="600001"):
@@ -163,3 +163,27 @@ def test_names_fall_back_and_take_the_first_short_name(spark):
     )
     got = {r.symbol: r.name for r in security_names(symbols, info).collect()}
     assert got == {"600001": " Old ", "999999": "未知股票(999999)"}
+
+
+def test_utc_day_ignores_the_session_time_zone(spark):
+    from barlens.functions import utc_date
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+        # 2026-12-31 23:30 UTC is already 2027-01-01 in Shanghai.
+        df = spark.sql("SELECT TIMESTAMP '2027-01-01 07:30:00' AS ts")
+        assert df.select(utc_date("ts")).first()[0] == d(2026, 12, 31)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+@pytest.mark.parametrize(
+    "text,day",
+    [("2026-12-15", d(2026, 12, 15)), ("2026-13-01", None), ("2026/12/15", None), ("20261215", None),
+     ("2026-12-15T00:00:00", None), ("", None), ("N/A", None), ("--", None), ("2026-02-30", None), (" 2026-12-15", None)],
+)
+def test_strict_dates(spark, text, day):
+    from barlens.functions import strict_date
+
+    assert spark.createDataFrame([(text,)], "s string").select(strict_date("s")).first()[0] == day
