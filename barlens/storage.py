@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's written tables and stream state."""
     sc = spark.sparkContext
+    # The configured folder is stable across sessions (stream state must survive a restart); the
+    # context's own folder adds a fresh subfolder per session and is only the fallback.
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
