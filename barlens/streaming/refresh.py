@@ -219,6 +219,11 @@ def read_latest_results(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def _feed_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed table of ``data_dir`` as a stream: its folder of files, or the single file."""
+    path = f"{data_dir.rstrip('/')}/bar_feed.parquet"
+    hadoop_path, fs = _hadoop_fs(spark, path)
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return feed_stream(spark, path)
     return feed_stream(spark, data_dir, file_glob="bar_feed.parquet")
 
 
