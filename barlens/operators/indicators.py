@@ -16,6 +16,9 @@ Two building blocks:
   function. The weekly series of one symbol holds at most one row per
   calendar week of history, so this per-symbol array has a fixed size bound
   that does not grow with the number of symbols or with the size of the input.
+  Emitting every week appends to the fold's accumulator (quadratic in the
+  weeks of one symbol: about 200 thousand element copies for twelve years);
+  :func:`last_week_with_emas` keeps only the running state and is linear.
 
 When a frame already partitioned by symbol is folded (as in
 :func:`indicator_table`), Spark reuses that partitioning: the whole indicator
@@ -237,6 +240,14 @@ def last_week_with_emas(frame: DataFrame, params: AnalysisParams) -> DataFrame:
     return last.select("symbol", "weeks", *[F.col(f"_last.{c}").alias(c) for c in carried], *_state_columns("_s"))
 
 
+def _windowed(weekly: DataFrame, params: AnalysisParams, keep: tuple[str, ...] | None) -> DataFrame:
+    windowed = add_window_indicators(weekly, params)
+    if keep is None:
+        return windowed
+    wanted = ["symbol", "week_end", "close"] + [c for c in keep if c not in ("symbol", "week_end", "close")]
+    return windowed.select(*wanted)
+
+
 def indicator_frame(
     weekly: DataFrame, params: AnalysisParams, keep: tuple[str, ...] | None = None
 ) -> DataFrame:
@@ -247,11 +258,7 @@ def indicator_frame(
     (plus symbol, week_end and close) are carried through the EMA fold, so the
     optimizer can drop the unused window aggregates.
     """
-    windowed = add_window_indicators(weekly, params)
-    if keep is not None:
-        wanted = ["symbol", "week_end", "close"] + [c for c in keep if c not in ("symbol", "week_end", "close")]
-        windowed = windowed.select(*wanted)
-    return add_ema_family(windowed, params)
+    return add_ema_family(_windowed(weekly, params, keep), params)
 
 
 def latest_indicator_rows(
@@ -259,11 +266,7 @@ def latest_indicator_rows(
 ) -> DataFrame:
     """Each symbol's last weekly row with every indicator (see :func:`indicator_frame`),
     plus ``weeks``, the number of weekly bars; one aggregation, no per-week output."""
-    windowed = add_window_indicators(weekly, params)
-    if keep is not None:
-        wanted = ["symbol", "week_end", "close"] + [c for c in keep if c not in ("symbol", "week_end", "close")]
-        windowed = windowed.select(*wanted)
-    return last_week_with_emas(windowed, params)
+    return last_week_with_emas(_windowed(weekly, params, keep), params)
 
 
 def indicator_table(weekly: DataFrame, params: AnalysisParams) -> DataFrame:
