@@ -16,9 +16,9 @@ Two building blocks:
   function. The weekly series of one symbol holds at most one row per
   calendar week of history, so this per-symbol array has a fixed size bound
   that does not grow with the number of symbols or with the size of the input.
-  Emitting every week appends to the fold's accumulator (quadratic in the
-  weeks of one symbol: about 200 thousand element copies for twelve years);
-  :func:`last_week_with_emas` keeps only the running state and is linear.
+  Emitting every week uses a two-level blocked fold (see
+  :func:`add_ema_family`); :func:`last_week_with_emas` keeps only the running
+  state for jobs that need just the last week.
 
 When a frame already partitioned by symbol is folded (as in
 :func:`indicator_table`), Spark reuses that partitioning: the whole indicator
@@ -199,7 +199,12 @@ def _sorted_rows(frame: DataFrame) -> tuple[DataFrame, list[str]]:
     return grouped, carried
 
 
-def add_ema_family(frame: DataFrame, params: AnalysisParams) -> DataFrame:
+# Weeks per block of the two-level fold in :func:`add_ema_family`.
+FOLD_BLOCK = 32
+_STATE_ARRAY = "array<struct<" + ",".join(f"{name}:double" for name in EMA_STATE) + ">>"
+
+
+def add_ema_family(frame: DataFrame, params: AnalysisParams, block: int = FOLD_BLOCK) -> DataFrame:
     """Add the recursive averages of ``close`` to every weekly row.
 
     ``ema_short``, ``ema_medium`` and ``ema_long`` use the trend spans;
@@ -208,18 +213,39 @@ def add_ema_family(frame: DataFrame, params: AnalysisParams) -> DataFrame:
     the first value and stepped as ``y + a * (x - y)`` with ``a = 2 / (span + 1)``,
     which keeps a constant series exactly constant.
 
-    The fold carries only the six running states; they are zipped back onto
-    the symbol's rows afterwards, so every other column of ``frame`` passes
-    through without a join.
+    A fold that appends one state per week copies its growing array at every
+    step (quadratic in the weeks of a symbol). Instead the weeks are cut into
+    blocks: a first fold walks all weeks but keeps only the state at each block
+    end, and each block is then folded again from the state before it. Every
+    week takes exactly the same step from the same state as in one long fold,
+    so the results are identical, and the copying falls to about
+    ``weeks * block / 2``. The fold carries only the six running states; they
+    are zipped back onto the symbol's rows, so every other column of ``frame``
+    passes through without a join.
     """
     grouped, carried = _sorted_rows(frame)
-    rows = F.col("_rows")
-    states = F.expr(
-        f"aggregate(slice(_rows, 2, size(_rows) - 1), array({_seed_state('_rows[0]')}), "
-        f"(acc, r) -> concat(acc, array({_step_state('element_at(acc, -1)', 'r', params)})))"
+    seed = _seed_state("_rows[0]")
+    blocks = (
+        f"transform(sequence(0, CAST(ceil(size(_rows) / {block}) AS INT) - 1), "
+        f"b -> slice(_rows, b * {block} + 1, {block}))"
+    )
+    # The state at the end of every block (the first block starts from the seed; folding the
+    # first week onto the seed leaves it unchanged).
+    block_ends = (
+        f"aggregate(_blocks, CAST(array() AS {_STATE_ARRAY}), (ends, blk) -> concat(ends, array("
+        f"aggregate(blk, coalesce(try_element_at(ends, -1), {seed}), (s, r) -> {_step_state('s', 'r', params)}))))"
+    )
+    # Each block folded again from the state before it, one state per week.
+    per_week = (
+        f"flatten(transform(_blocks, (blk, i) -> slice(aggregate(blk, "
+        f"array(IF(i = 0, {seed}, element_at(_ends, i))), "
+        f"(acc, r) -> concat(acc, array({_step_state('element_at(acc, -1)', 'r', params)}))), 2, size(blk))))"
     )
-    zipped = grouped.select("symbol", F.inline(F.arrays_zip(rows.alias("r"), states.alias("s"))))
-    return zipped.select("symbol", *[F.col(f"r.{c}").alias(c) for c in carried], *_state_columns("s"))
+    staged = grouped.selectExpr("symbol", "_rows", f"{blocks} AS _blocks")
+    staged = staged.selectExpr("symbol", "_rows", "_blocks", f"{block_ends} AS _ends")
+    folded = staged.selectExpr("symbol", "_rows", f"{per_week} AS _states")
+    zipped = folded.selectExpr("symbol", "inline(arrays_zip(_rows, _states))")
+    return zipped.select("symbol", *[F.col(f"_rows.{c}").alias(c) for c in carried], *_state_columns("_states"))
 
 
 def last_week_with_emas(frame: DataFrame, params: AnalysisParams) -> DataFrame:

@@ -217,3 +217,15 @@ def test_finished_weeks_do_not_change_when_bars_are_added(spark):
     short = frame_of(spark, weekly_series(spark, closes))
     longer = frame_of(spark, weekly_series(spark, closes + [13.0, 9.0]))
     assert short == longer[: len(short)]
+
+
+@pytest.mark.parametrize("block", [1, 3, 7])
+def test_blocked_fold_equals_one_long_fold(spark, block):
+    closes = [10.0 + ((i * 37) % 11) * 0.37 - (i % 4) * 0.11 for i in range(53)]
+    weekly = weekly_bars(scan_daily_bars(weekly_series(spark, closes), PARAMS)).select("symbol", "week_end", "close")
+    cols = ["week_end", "ema_short", "ema_medium", "ema_long", "macd", "macd_signal_line", "macd_hist"]
+    one = ind.add_ema_family(weekly, PARAMS, block=1000).select(*cols).orderBy("week_end").collect()
+    blocked = ind.add_ema_family(weekly, PARAMS, block=block).select(*cols).orderBy("week_end").collect()
+    assert blocked == one
+    last = ind.last_week_with_emas(weekly, PARAMS).select(*cols).collect()
+    assert last == one[-1:]
