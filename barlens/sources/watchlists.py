@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from barlens.functions import plain_code
 
-# Unicode white space (Java's \s under UNICODE_CHARACTER_CLASS) plus the ASCII
-# separators 0x1c-0x1f that Python's str.strip also removes.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# Leading or trailing white space as Unicode defines it (the White_Space property, which is
+# what \s matches under UNICODE_CHARACTER_CLASS): tab, CR, no-break and ideographic spaces, ...
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def parse_watchlist(watchlists: DataFrame) -> DataFrame:

@@ -187,3 +187,10 @@ def test_strict_dates(spark, text, day):
     from barlens.functions import strict_date
 
     assert spark.createDataFrame([(text,)], "s string").select(strict_date("s")).first()[0] == day
+
+
+def test_watchlist_trims_unicode_white_space_only(spark):
+    # Made-up watchlist lines: no-break and em spaces are white space; a zero-width space is not.
+    texts = [("u", " 600001 \n​600002\n　\t\r\n")]
+    out = parse_watchlist(spark.createDataFrame(texts, WATCHLIST_TEXT)).orderBy("position").collect()
+    assert [r.entry for r in out] == ["600001", "​600002"]
