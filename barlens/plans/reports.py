@@ -106,10 +106,16 @@ def markdown_documents(spark: SparkSession, data_dir: str, params: AnalysisParam
 
 
 def write_markdown(documents: DataFrame, name: str) -> None:
-    """Save Markdown documents as text under ``exports/<name>/report_markdown/documents``,
-    one folder per kind and watchlist."""
+    """Save the Markdown documents under ``exports/<name>/report_markdown/documents``.
+
+    One JSON object per document and line (its text escaped inside the
+    string), in one folder per kind. A folder or file per watchlist would
+    create one tiny file per list, which does not hold at millions of lists.
+    """
     path = work_path(documents.sparkSession, "exports", name, "report_markdown", "documents")
-    documents.select("kind", "list_id", "markdown").write.mode("overwrite").partitionBy("kind", "list_id").text(path)
+    documents.select("kind", "list_id", "position", "symbol", "markdown").write.mode("overwrite").partitionBy(
+        "kind"
+    ).json(path)
 
 
 WEEKLY_DATA_COLUMNS = tuple(c for c in ind.INDICATOR_TABLE_COLUMNS if c != "symbol")
