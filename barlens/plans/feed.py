@@ -71,14 +71,10 @@ def ingest_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_feed(spark, _feed(spark, data_dir), read_table(spark, data_dir, "daily_bars"), input_tag(data_dir))
 
 
-def merged_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The upserted store as a lazy plan (no write), for read-only analysis of the merge."""
-    return merge.merge_bars(read_table(spark, data_dir, "daily_bars"), _valid(spark, data_dir))
-
-
 def feed_weekly_bars(spark: SparkSession, data_dir: str, params: AnalysisParams = FEED_PARAMS) -> DataFrame:
     """Weekly bars of the merged store for every week the feed touched."""
-    return merge.feed_weekly_bars(merged_store(spark, data_dir), _valid(spark, data_dir), params.start, params.as_of)
+    versions = merge.merge_versions(merge.store_rows(read_table(spark, data_dir, "daily_bars")), _valid(spark, data_dir))
+    return merge.feed_weekly_bars(versions, params.start, params.as_of)
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
