@@ -13,7 +13,7 @@ from barlens.plans.requests import REPORT, resolve_entries
 from barlens.plans.technical import stored_bars, stored_weekly
 from barlens.sources.tables import read_table
 from barlens.sources.watchlists import watchlist_entries
-from barlens.storage import input_tag, work_path, write_and_read
+from barlens.storage import input_tag, materialize, work_path, write_and_read
 
 # Section titles and field labels of a report document.
 REPORT_TITLE = "股票分析报告"  # "stock analysis report"
@@ -86,7 +86,8 @@ def markdown_documents(spark: SparkSession, data_dir: str, params: AnalysisParam
     rows = resolve_entries(entries, read_table(spark, data_dir, "daily_bars"), params)
     status_line = F.concat(F.lit("# "), F.col("entry"), F.lit(" - "), F.col("status"), F.lit("\n\n---\n"))
     doc = F.when(F.col("status") == "ok", markdown_of(rows, params.as_of)).otherwise(status_line)
-    per_entry = rows.select("list_id", "position", "symbol", doc.alias("markdown"))
+    # Both the entry documents and the watchlist documents are built from these rows: computed once.
+    per_entry = materialize(rows.select("list_id", "position", "symbol", doc.alias("markdown")))
     # Each list's documents are ordered by position inside the list's own group.
     per_list = per_entry.groupBy("list_id").agg(
         F.array_sort(F.collect_list(F.struct("position", "markdown"))).alias("_docs")
