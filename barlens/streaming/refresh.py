@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from barlens.operators import indicators as ind
 from barlens.operators import merge, scoring
@@ -93,8 +93,16 @@ def latest_quote_stream(spark: SparkSession, feed: DataFrame, name: str) -> Data
     return read_quotes(spark, out)
 
 
+QUOTE_SCHEMA = StructType(
+    [StructField("symbol", StringType()), StructField("date", DateType()), StructField("close", DoubleType()),
+     StructField("fetch_id", LongType()), StructField("fetched_at", TimestampType())]
+)
+
+
 def read_quotes(spark: SparkSession, out: str) -> DataFrame:
     """Current quotes from the batch outputs (each symbol's newest version wins)."""
+    if not _exists(spark, out):
+        return spark.createDataFrame([], QUOTE_SCHEMA)
     rows = spark.read.parquet(out)
     rank = F.struct("date", "fetched_at", "fetch_id")
     best = rows.groupBy("symbol").agg(F.max_by(F.struct(*QUOTE_FIELDS), rank).alias("q"))
@@ -207,6 +215,10 @@ def refresh_stream(
         result.write.mode("overwrite").parquet(_batch_path(out_path, batch_id))
 
     _run(feed.writeStream.foreachBatch(process), f"{root}/checkpoint")
+    if not _exists(spark, out_path):
+        # No batch has had a valid row yet: an empty result with the computed columns.
+        empty = spark.createDataFrame([], STORE_SCHEMA).select(*merge.STORE_COLUMNS)
+        return spark.createDataFrame([], compute(empty).schema)
     return read_latest_results(spark, out_path)
 
 

@@ -109,3 +109,23 @@ def test_latest_quote_stream(spark, sf_dir, landing, tmp_path):
     newest = latest.groupBy("symbol").agg(F.max("date").alias("date"))
     expected = latest.join(newest, ["symbol", "date"]).select("symbol", "date", "close", "fetch_id", "fetched_at")
     assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_streams_without_valid_rows_give_empty_tables(spark, sf_dir, tmp_path):
+    # A made-up response file whose rows all fail validation (no digits in the code, bad dates).
+    import datetime as dt
+
+    from barlens.sources.schemas import BAR_FEED
+
+    inbox = str(tmp_path / "inbox")
+    at = dt.datetime(2027, 1, 2, 9, 0)
+    bad = [(9, at, "abc", "2026-12-30", 1.0, 1.0, 1.0, 1.0, 1, 1.0, 1.0, 1.0, 1.0, 1.0),
+           (9, at, "600001", "N/A", 1.0, 1.0, 1.0, 1.0, 1, 1.0, 1.0, 1.0, 1.0, 1.0)]
+    spark.createDataFrame(bad, BAR_FEED).coalesce(1).write.parquet(inbox)
+    stored = read_table(spark, sf_dir, "daily_bars")
+    reports = refresh.refresh_stream(
+        spark, refresh.feed_stream(spark, inbox), stored, refresh.report_refresher(FEED_PARAMS), f"test-{tmp_path.name}-r"
+    )
+    assert reports.count() == 0 and "score" in reports.columns
+    quotes = refresh.latest_quote_stream(spark, refresh.feed_stream(spark, inbox), f"test-{tmp_path.name}-q")
+    assert quotes.count() == 0 and quotes.columns == ["symbol", "date", "close", "fetch_id", "fetched_at"]
