@@ -133,3 +133,9 @@ t AS (SELECT DISTINCT symbol, CAST(date + (7 - isodow(date)) * INTERVAL 1 DAY AS
 SELECT w.* FROM w JOIN t USING (symbol, week_end)
 WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
 """
+
+STREAMING_LATEST_QUOTE_SQL = f"""
+SELECT symbol, date, close, fetch_id, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn FROM ({FEED_LATEST_BARS_SQL})
+) WHERE rn = 1
+"""

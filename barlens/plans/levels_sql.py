@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the price-level, quality and name jobs."""
 
-from barlens.plans.technical_sql import SCANNED_BARS_SQL
+from barlens.plans.seasonal_sql import BEST_WORST_MONTH_SQL, DATA_COMPLETENESS_SQL
+from barlens.plans.technical_sql import ANALYZE_SQL, SCANNED_BARS_SQL, WINDOW_INDICATORS_SQL
 
 SCAN_DAILY_BARS_SQL = SCANNED_BARS_SQL
 
@@ -85,3 +86,28 @@ n AS (SELECT symbol, arg_min(value, row_no) AS name FROM security_info WHERE ite
 SELECT s.symbol, coalesce(n.name, '未知股票(' || s.symbol || ')') AS name
 FROM s LEFT JOIN n USING (symbol)
 """
+
+
+SYMBOL_OVERVIEW_SQL = f"""
+WITH l AS ({RANGE_POSITION_SQL}),
+q AS ({LATEST_QUOTE_SQL}),
+h AS ({HISTORICAL_HIGH_SQL}),
+n AS (SELECT symbol, arg_min(value, row_no) AS name FROM security_info WHERE item = '股票简称' GROUP BY symbol),
+c AS ({DATA_COMPLETENESS_SQL}),
+a AS ({ANALYZE_SQL}),
+w AS ({WINDOW_INDICATORS_SQL}),
+b AS ({BEST_WORST_MONTH_SQL})
+SELECT l.symbol, coalesce(n.name, '未知股票(' || l.symbol || ')') AS name, q.latest_date, q.latest_close,
+       l.high_6m, l.low_6m, l.amplitude, l.below_high, l.above_low, l.position,
+       h.historical_high, h.gap_to_high, c.valid_months, CAST(c.expected_months AS INTEGER) AS expected_months,
+       a.score, a.recommendation, w.volume_ratio,
+       b.best_month, b.best_up_prob, b.worst_month, b.worst_up_prob
+FROM l
+JOIN q USING (symbol)
+JOIN h USING (symbol)
+LEFT JOIN n USING (symbol)
+LEFT JOIN c USING (symbol)
+LEFT JOIN a USING (symbol)
+LEFT JOIN w ON w.symbol = a.symbol AND w.week_end = a.week_end
+LEFT JOIN b USING (symbol)
+"""

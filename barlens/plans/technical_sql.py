@@ -239,3 +239,10 @@ SELECT recommendation, count(*) AS signals, avg(fwd) AS mean_fwd, count_if(fwd >
        median(fwd) AS median_fwd
 FROM f WHERE k >= 2 AND fwd IS NOT NULL GROUP BY recommendation
 """
+
+EXPORT_INDICATOR_HISTORY_SQL = f"""
+SELECT symbol, week_end, CAST(year(week_end) AS INTEGER) AS year, close, ema_short, ema_medium, ema_long, rsi,
+       macd, macd_signal_line, macd_hist, bb_upper, bb_middle, bb_lower, volume_ma, volume_ratio, atr,
+       volatility, roc
+FROM ({INDICATOR_TABLE_SQL})
+"""
