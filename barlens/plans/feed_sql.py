@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the vendor feed jobs."""
 
+from barlens.plans.technical_sql import analyze_sql, scanned_bars_sql, weekly_bars_sql
+
 # Feed rows with plain code, strict date and the first failed rule (NULL when valid).
 CHECKED_FEED_SQL = r"""
 SELECT *,
@@ -139,3 +141,9 @@ SELECT symbol, date, close, fetch_id, fetched_at FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn FROM ({FEED_LATEST_BARS_SQL})
 ) WHERE rn = 1
 """
+
+# The weekly report over the store after the upsert (through the feed's horizon), for codes with valid feed rows.
+REFRESH_REPORTS_SQL = f"""
+SELECT * FROM ({analyze_sql(weekly_bars_sql(scanned_bars_sql(f"({INGEST_BAR_FEED_SQL}) AS merged", "2027-01-08")))})
+WHERE symbol IN (SELECT symbol FROM ({VALID_FEED_SQL}))
+"""

@@ -6,8 +6,9 @@ a recursive CTE for the exponential averages. The tables are views named
 after the input tables. The tests compare every job with its statement.
 """
 
-# Daily bars in the default range with NaN as NULL.
-SCANNED_BARS_SQL = """
+def scanned_bars_sql(source: str = "daily_bars", as_of: str = "2026-12-31") -> str:
+    """Daily bars of ``source`` from 2015-01-01 to ``as_of`` with NaN as NULL."""
+    return f"""
 SELECT symbol, date,
        CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
        CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
@@ -16,12 +17,17 @@ SELECT symbol, date,
        volume,
        CAST(year(date) AS INTEGER) AS year,
        CAST(month(date) AS INTEGER) AS month
-FROM daily_bars
-WHERE date BETWEEN DATE '2015-01-01' AND DATE '2026-12-31'
+FROM {source}
+WHERE date BETWEEN DATE '2015-01-01' AND DATE '{as_of}'
 """
 
-WEEKLY_BARS_SQL = f"""
-WITH b AS ({SCANNED_BARS_SQL}),
+
+# Daily bars in the default range with NaN as NULL.
+SCANNED_BARS_SQL = scanned_bars_sql()
+
+def weekly_bars_sql(scanned: str) -> str:
+    return f"""
+WITH b AS ({scanned}),
 w AS (
   SELECT symbol, CAST(date + (7 - isodow(date)) * INTERVAL 1 DAY AS DATE) AS week_end,
          arg_min(open, date) FILTER (WHERE open IS NOT NULL) AS open,
@@ -35,9 +41,17 @@ SELECT * FROM w
 WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
 """
 
+
+WEEKLY_BARS_SQL = weekly_bars_sql(SCANNED_BARS_SQL)
+
 # Weekly rows numbered per symbol with the lagged closes the indicators need.
-_NUMBERED = f"""
-WITH wk AS ({WEEKLY_BARS_SQL}),
+_FRAME = "OVER (PARTITION BY symbol ORDER BY week_end ROWS BETWEEN {p} PRECEDING AND CURRENT ROW)"
+
+
+def window_indicators_sql(weekly: str) -> str:
+    """Row-frame indicators of the weekly bars statement ``weekly``."""
+    numbered = f"""
+WITH wk AS ({weekly}),
 n AS (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY week_end) AS k,
          lag(close) OVER (PARTITION BY symbol ORDER BY week_end) AS prev_close,
@@ -51,12 +65,7 @@ m AS (
   FROM n
 )
 """
-
-_FRAME = "OVER (PARTITION BY symbol ORDER BY week_end ROWS BETWEEN {p} PRECEDING AND CURRENT ROW)"
-
-WINDOW_INDICATORS_SQL = (
-    _NUMBERED
-    + f""",
+    return numbered + f""",
 r AS (
   SELECT *,
     CASE WHEN k >= 12 THEN avg(CASE WHEN d > 0 THEN d ELSE 0 END) {_FRAME.format(p=11)} END AS gain,
@@ -79,7 +88,9 @@ SELECT symbol, week_end, open, high, low, close, volume, k, prev_close, true_ran
   CASE WHEN prev_close = 0 THEN NULL ELSE (close - prev_close) / prev_close * 100 END AS price_change
 FROM r
 """
-)
+
+
+WINDOW_INDICATORS_SQL = window_indicators_sql(WEEKLY_BARS_SQL)
 
 RSI_SQL = f"SELECT symbol, week_end, rsi FROM ({WINDOW_INDICATORS_SQL})"
 BOLLINGER_BANDS_SQL = f"SELECT symbol, week_end, bb_upper, bb_middle, bb_lower FROM ({WINDOW_INDICATORS_SQL})"
@@ -90,9 +101,10 @@ VOLUME_RATIO_SQL = f"SELECT symbol, week_end, volume_ma, volume_ratio FROM ({WIN
 RATE_OF_CHANGE_SQL = f"SELECT symbol, week_end, roc FROM ({WINDOW_INDICATORS_SQL})"
 WEEKLY_CHANGE_SQL = f"SELECT symbol, week_end, price_change FROM ({WINDOW_INDICATORS_SQL})"
 
-# The exponential averages by recursion over each symbol's numbered weeks.
-EMA_FAMILY_SQL = f"""
-WITH RECURSIVE wk AS ({WEEKLY_BARS_SQL}),
+def ema_family_sql(weekly: str) -> str:
+    """The exponential averages of ``weekly`` by recursion over each symbol's numbered weeks."""
+    return f"""
+WITH RECURSIVE wk AS ({weekly}),
 n AS (SELECT symbol, week_end, close, row_number() OVER (PARTITION BY symbol ORDER BY week_end) AS k FROM wk),
 e(symbol, k, week_end, close, e4, e12, e24, e6, e13, sig) AS (
   SELECT symbol, k, week_end, close, close, close, close, close, close, CAST(0 AS DOUBLE) FROM n WHERE k = 1
@@ -112,6 +124,9 @@ SELECT symbol, week_end, close, e4 AS ema_short, e12 AS ema_medium, e24 AS ema_l
 FROM e
 """
 
+
+EMA_FAMILY_SQL = ema_family_sql(WEEKLY_BARS_SQL)
+
 EMA_SQL = f"SELECT symbol, week_end, close, ema_short, ema_medium, ema_long FROM ({EMA_FAMILY_SQL})"
 MACD_SQL = f"SELECT symbol, week_end, macd, macd_signal_line, macd_hist FROM ({EMA_FAMILY_SQL})"
 
@@ -246,3 +261,37 @@ SELECT symbol, week_end, CAST(year(week_end) AS INTEGER) AS year, close, ema_sho
        volatility, roc
 FROM ({INDICATOR_TABLE_SQL})
 """
+
+
+def analyze_sql(weekly: str) -> str:
+    """Latest weekly report per symbol (two weekly bars at least) of the weekly bars statement ``weekly``."""
+    scored = f"""
+SELECT w.symbol, w.week_end, w.k, w.close, w.price_change, w.rsi, w.volume_ratio,
+  (CASE WHEN e.ema_short > e.ema_medium THEN 15 ELSE 0 END
+   + CASE WHEN e.ema_medium > e.ema_long THEN 15 ELSE 0 END) AS trend_points,
+  (CASE WHEN w.rsi >= 30 AND w.rsi <= 70 THEN 20 WHEN w.rsi < 30 THEN 15 ELSE 0 END) AS rsi_points,
+  (CASE WHEN e.macd > e.macd_signal_line THEN 20 ELSE 0 END) AS macd_points,
+  (CASE WHEN w.volume_ratio > 1.5 THEN 30 WHEN w.volume_ratio > 1 THEN 15 ELSE 0 END) AS volume_points,
+  CASE WHEN e.ema_short > e.ema_medium THEN 'UP' ELSE 'DOWN' END AS ma_trend,
+  CASE WHEN e.macd > e.macd_signal_line THEN 'BUY' ELSE 'SELL' END AS macd_signal,
+  CASE WHEN w.volume_ratio > 1.5 THEN 'HIGH' ELSE 'NORMAL' END AS volume_status
+FROM ({window_indicators_sql(weekly)}) w JOIN ({ema_family_sql(weekly)}) e USING (symbol, week_end)
+"""
+    with_score = f"""
+SELECT *, CAST(trend_points + rsi_points + macd_points + volume_points AS INTEGER) AS score,
+  CASE WHEN trend_points + rsi_points + macd_points + volume_points >= 80 THEN 'STRONG_BUY'
+       WHEN trend_points + rsi_points + macd_points + volume_points >= 60 THEN 'BUY'
+       WHEN trend_points + rsi_points + macd_points + volume_points >= 40 THEN 'HOLD'
+       WHEN trend_points + rsi_points + macd_points + volume_points >= 20 THEN 'SELL'
+       ELSE 'STRONG_SELL' END AS recommendation
+FROM ({scored})
+"""
+    last_week = f"""
+SELECT * FROM ({with_score}) s
+WHERE week_end = (SELECT max(week_end) FROM ({weekly}) x WHERE x.symbol = s.symbol)
+"""
+    return f"""
+SELECT symbol, week_end, score, close AS price, price_change, ma_trend, rsi, macd_signal,
+       volume_status, recommendation
+FROM ({last_week}) WHERE k >= 2
+"""
