@@ -4,8 +4,11 @@ Each constant states what one job returns, written independently of the
 Spark code from the definitions: plain aggregates and window functions, and
 a recursive CTE for the exponential averages. The tables are views named
 after the input tables. The tests compare every job with its statement.
+The ``*_sql`` builders take the statement of their input, so the same chain
+also states the results over another bar store or date range.
 """
 
+
 def scanned_bars_sql(source: str = "daily_bars", as_of: str = "2026-12-31") -> str:
     """Daily bars of ``source`` from 2015-01-01 to ``as_of`` with NaN as NULL."""
     return f"""
@@ -25,7 +28,9 @@ WHERE date BETWEEN DATE '2015-01-01' AND DATE '{as_of}'
 # Daily bars in the default range with NaN as NULL.
 SCANNED_BARS_SQL = scanned_bars_sql()
 
+
 def weekly_bars_sql(scanned: str) -> str:
+    """Monday-to-Sunday weekly bars of the daily bars statement ``scanned``."""
     return f"""
 WITH b AS ({scanned}),
 w AS (
@@ -44,12 +49,12 @@ WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT
 
 WEEKLY_BARS_SQL = weekly_bars_sql(SCANNED_BARS_SQL)
 
-# Weekly rows numbered per symbol with the lagged closes the indicators need.
 _FRAME = "OVER (PARTITION BY symbol ORDER BY week_end ROWS BETWEEN {p} PRECEDING AND CURRENT ROW)"
 
 
 def window_indicators_sql(weekly: str) -> str:
     """Row-frame indicators of the weekly bars statement ``weekly``."""
+    # Weekly rows numbered per symbol with the lagged closes the indicators need.
     numbered = f"""
 WITH wk AS ({weekly}),
 n AS (
