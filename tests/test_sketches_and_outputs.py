@@ -178,3 +178,33 @@ def test_duplicate_files_tell_moved_nulls_apart(spark):
     rows = [(1, at, *base), (1, at, *moved), (2, at, *nan_row), (2, at, *nan_again)]
     got = {r.fetch_id: (r.rows, r.distinct_rows) for r in duplicate_feed_files(spark.createDataFrame(rows, BAR_FEED)).collect()}
     assert got == {2: (2, 1)}
+
+
+def test_hot_code_with_a_third_of_the_rows(spark):
+    # Made-up feed: code 830799 is fetched 200 times for each of 10 dates (a third of all rows);
+    # 400 other codes are fetched 10 times each for the same dates.
+    import datetime as dt
+
+    from barlens.operators.feed_stats import feed_heavy_hitters
+    from barlens.sources.feed import feed_latest_bars, valid_feed_bars
+    from barlens.sources.schemas import BAR_FEED
+
+    base = dt.datetime(2026, 12, 1, 8, 0)
+    rows = []
+    for fetch in range(200):
+        for day in range(10):
+            close = 10.0 + fetch / 100
+            rows.append((fetch, base + dt.timedelta(minutes=fetch), "830799", f"2026-12-{day + 10:02d}",
+                         close, close, close, close, 100, 1.0, 1.0, 1.0, 1.0, 1.0))
+    for code in range(400):
+        for fetch in range(10):
+            rows.append((1000 + code * 10 + fetch, base, f"{300000 + code}", f"2026-12-{code % 10 + 10:02d}",
+                         5.0, 5.0, 5.0, 5.0, 10, 1.0, 1.0, 1.0, 1.0, 1.0))
+    feed = spark.createDataFrame(rows, BAR_FEED).repartition(16)
+    assert sum(1 for r in rows if r[2] == "830799") * 3 == len(rows)
+    valid = valid_feed_bars(feed)
+    hot = feed_latest_bars(valid).where("symbol = '830799'").collect()
+    assert len(hot) == 10
+    assert {(r.fetch_id, r.close, r.versions) for r in hot} == {(199, 11.99, 200)}
+    got = {r.symbol: r.est_rows for r in feed_heavy_hitters(valid).collect()}
+    assert got["830799"] == 2000 and len(got) == 1
