@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the vendor feed jobs."""
 
+from barlens.plans.levels_sql import symbol_overview_sql
 from barlens.plans.technical_sql import analyze_sql, scanned_bars_sql, weekly_bars_sql
 
 # Feed rows with plain code, strict date and the first failed rule (NULL when valid).
@@ -147,3 +148,11 @@ REFRESH_REPORTS_SQL = f"""
 SELECT * FROM ({analyze_sql(weekly_bars_sql(scanned_bars_sql(f"({INGEST_BAR_FEED_SQL}) AS merged", "2027-01-08")))})
 WHERE symbol IN (SELECT symbol FROM ({VALID_FEED_SQL}))
 """
+
+# The dashboard rows over the store after the upsert: as of 2027-01-08, so the six-month window starts
+# after 2026-07-08, the month grid runs through January 2027 and 156 months are expected.
+REFRESH_OVERVIEW_SQL = f"""
+SELECT * FROM ({symbol_overview_sql(
+    scanned_bars_sql(f"({INGEST_BAR_FEED_SQL}) AS merged", "2027-01-08"), "2026-07-08", "2027-02-01", 156)})
+WHERE symbol IN (SELECT symbol FROM ({VALID_FEED_SQL}))
+"""

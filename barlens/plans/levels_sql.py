@@ -1,7 +1,12 @@
 """Reference SQL (DuckDB dialect) for the price-level, quality and name jobs."""
 
-from barlens.plans.seasonal_sql import BEST_WORST_MONTH_SQL, DATA_COMPLETENESS_SQL
-from barlens.plans.technical_sql import ANALYZE_SQL, SCANNED_BARS_SQL, WINDOW_INDICATORS_SQL
+from barlens.plans.seasonal_sql import (
+    best_worst_month_sql,
+    data_completeness_sql,
+    month_grid_sql,
+    monthly_seasonality_sql,
+)
+from barlens.plans.technical_sql import SCANNED_BARS_SQL, analyze_sql, weekly_bars_sql, window_indicators_sql
 
 SCAN_DAILY_BARS_SQL = SCANNED_BARS_SQL
 
@@ -16,25 +21,37 @@ FROM daily_bars
 WHERE date > DATE '2026-06-30' AND date <= DATE '2026-12-31'
 """
 
-PRICE_LEVELS_SQL = f"""
-WITH b AS ({SCANNED_BARS_SQL})
+def price_levels_sql(scanned: str, bound: str = "2026-06-30") -> str:
+    """Quote, all-time high and the close range after ``bound`` per symbol of ``scanned``."""
+    return f"""
+WITH b AS ({scanned})
 SELECT symbol, max(date) AS latest_date, arg_max_null(close, date) AS latest_close,
        max(close) AS historical_high,
-       max(close) FILTER (WHERE date > DATE '2026-06-30') AS high_6m,
-       min(close) FILTER (WHERE date > DATE '2026-06-30') AS low_6m
+       max(close) FILTER (WHERE date > DATE '{bound}') AS high_6m,
+       min(close) FILTER (WHERE date > DATE '{bound}') AS low_6m
 FROM b GROUP BY symbol
 """
 
+
+PRICE_LEVELS_SQL = price_levels_sql(SCANNED_BARS_SQL)
+
 LATEST_QUOTE_SQL = f"SELECT symbol, latest_date, latest_close FROM ({PRICE_LEVELS_SQL})"
 RECENT_HIGH_LOW_SQL = f"SELECT symbol, high_6m, low_6m FROM ({PRICE_LEVELS_SQL})"
-HISTORICAL_HIGH_SQL = f"""
+def historical_high_sql(levels: str) -> str:
+    """All-time high and the gap below it from the price levels statement ``levels``."""
+    return f"""
 SELECT symbol, historical_high,
   CASE WHEN historical_high = 0 THEN NULL ELSE (latest_close / historical_high - 1) * 100 END AS gap_to_high
-FROM ({PRICE_LEVELS_SQL})
+FROM ({levels})
 """
 
-RANGE_POSITION_SQL = f"""
-WITH l AS ({PRICE_LEVELS_SQL}),
+
+HISTORICAL_HIGH_SQL = historical_high_sql(PRICE_LEVELS_SQL)
+
+def range_position_sql(levels: str) -> str:
+    """Range figures from the price levels statement ``levels``."""
+    return f"""
+WITH l AS ({levels}),
 u AS (SELECT *, high_6m IS NOT NULL AND low_6m IS NOT NULL AND high_6m <> 0 AND low_6m <> 0 AS ok FROM l)
 SELECT symbol, high_6m, low_6m, latest_close,
   CASE WHEN ok THEN (high_6m - low_6m) / low_6m * 100 END AS amplitude,
@@ -44,6 +61,9 @@ SELECT symbol, high_6m, low_6m, latest_close,
 FROM u
 """
 
+
+RANGE_POSITION_SQL = range_position_sql(PRICE_LEVELS_SQL)
+
 STALE_SYMBOLS_SQL = """
 SELECT symbol, max(date) AS latest_date, CAST(DATE '2026-12-31' - max(date) AS INTEGER) AS days_stale,
        count(*) AS bars
@@ -88,15 +108,17 @@ FROM s LEFT JOIN n USING (symbol)
 """
 
 
-SYMBOL_OVERVIEW_SQL = f"""
-WITH l AS ({RANGE_POSITION_SQL}),
-q AS ({LATEST_QUOTE_SQL}),
-h AS ({HISTORICAL_HIGH_SQL}),
+def symbol_overview_sql(scanned: str, bound: str = "2026-06-30", grid_end: str = "2027-01-01", expected: int = 144) -> str:
+    """Dashboard row per symbol of ``scanned`` (trailing range after ``bound``, grid up to ``grid_end``)."""
+    return f"""
+WITH l AS ({range_position_sql(price_levels_sql(scanned, bound))}),
+q AS ({f"SELECT symbol, latest_date, latest_close FROM ({price_levels_sql(scanned, bound)})"}),
+h AS ({historical_high_sql(price_levels_sql(scanned, bound))}),
 n AS (SELECT symbol, arg_min(value, row_no) AS name FROM security_info WHERE item = '股票简称' GROUP BY symbol),
-c AS ({DATA_COMPLETENESS_SQL}),
-a AS ({ANALYZE_SQL}),
-w AS ({WINDOW_INDICATORS_SQL}),
-b AS ({BEST_WORST_MONTH_SQL})
+c AS ({data_completeness_sql(month_grid_sql(scanned, grid_end), expected)}),
+a AS ({analyze_sql(weekly_bars_sql(scanned))}),
+w AS ({window_indicators_sql(weekly_bars_sql(scanned))}),
+b AS ({best_worst_month_sql(monthly_seasonality_sql(month_grid_sql(scanned, grid_end)))})
 SELECT l.symbol, coalesce(n.name, '未知股票(' || l.symbol || ')') AS name, q.latest_date, q.latest_close,
        l.high_6m, l.low_6m, l.amplitude, l.below_high, l.above_low, l.position,
        h.historical_high, h.gap_to_high, c.valid_months, CAST(c.expected_months AS INTEGER) AS expected_months,
@@ -111,3 +133,6 @@ LEFT JOIN a USING (symbol)
 LEFT JOIN w ON w.symbol = a.symbol AND w.week_end = a.week_end
 LEFT JOIN b USING (symbol)
 """
+
+
+SYMBOL_OVERVIEW_SQL = symbol_overview_sql(SCANNED_BARS_SQL)

@@ -2,8 +2,10 @@
 
 from barlens.plans.technical_sql import SCANNED_BARS_SQL
 
-MONTHLY_RETURNS_SQL = f"""
-WITH b AS ({SCANNED_BARS_SQL}),
+def monthly_returns_sql(scanned: str) -> str:
+    """Monthly returns of the daily bars statement ``scanned``."""
+    return f"""
+WITH b AS ({scanned}),
 g AS (
   SELECT symbol, year, month, count(*) AS n_bars,
          arg_min_null(close, date) AS first_close, arg_max_null(close, date) AS last_close
@@ -15,16 +17,24 @@ SELECT symbol, year, month, n_bars,
 FROM g
 """
 
-MONTH_GRID_SQL = f"""
-WITH b AS ({SCANNED_BARS_SQL}),
+
+MONTHLY_RETURNS_SQL = monthly_returns_sql(SCANNED_BARS_SQL)
+
+def month_grid_sql(scanned: str, grid_end: str = "2027-01-01") -> str:
+    """Month grid of ``scanned`` from January 2015 up to the month before ``grid_end``."""
+    return f"""
+WITH b AS ({scanned}),
 s AS (SELECT DISTINCT symbol FROM b),
-m AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2015-01-01', DATE '2027-01-01', INTERVAL 1 MONTH) t(d)),
-r AS ({MONTHLY_RETURNS_SQL})
+m AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2015-01-01', DATE '{grid_end}', INTERVAL 1 MONTH) t(d)),
+r AS ({monthly_returns_sql(scanned)})
 SELECT s.symbol, CAST(year(m.d) AS INTEGER) AS year, CAST(month(m.d) AS INTEGER) AS month, r.return_pct
 FROM s CROSS JOIN m
 LEFT JOIN r ON r.symbol = s.symbol AND r.year = year(m.d) AND r.month = month(m.d)
 """
 
+
+MONTH_GRID_SQL = month_grid_sql(SCANNED_BARS_SQL)
+
 _SEASON_STATS = """
   round_even(count_if(return_pct >= 0) / count(*) * 1000, 0) / 10 AS up_prob,
   round_even((count(*) - count_if(return_pct >= 0)) / count(*) * 1000, 0) / 10 AS down_prob,
@@ -34,21 +44,31 @@ _SEASON_STATS = """
   CAST(count_if(return_pct >= 0) AS VARCHAR) || '/' || CAST(count(*) AS VARCHAR) AS up_count_label
 """
 
-MONTHLY_SEASONALITY_SQL = f"""
+def monthly_seasonality_sql(grid: str) -> str:
+    """Month-of-year statistics per symbol over the month grid statement ``grid``."""
+    return f"""
 SELECT symbol, month, {_SEASON_STATS}
-FROM ({MONTH_GRID_SQL}) WHERE return_pct IS NOT NULL GROUP BY symbol, month
+FROM ({grid}) WHERE return_pct IS NOT NULL GROUP BY symbol, month
 """
 
+
+MONTHLY_SEASONALITY_SQL = monthly_seasonality_sql(MONTH_GRID_SQL)
+
 MARKET_SEASONALITY_SQL = f"""
 SELECT month, {_SEASON_STATS}, count(DISTINCT symbol) AS symbols
 FROM ({MONTH_GRID_SQL}) WHERE return_pct IS NOT NULL GROUP BY month
 """
 
-DATA_COMPLETENESS_SQL = f"""
-SELECT symbol, count(return_pct) AS valid_months, 144 AS expected_months
-FROM ({MONTH_GRID_SQL}) GROUP BY symbol
+def data_completeness_sql(grid: str, expected: int = 144) -> str:
+    """Valid monthly returns of the grid ``grid`` against ``expected`` months."""
+    return f"""
+SELECT symbol, count(return_pct) AS valid_months, {expected} AS expected_months
+FROM ({grid}) GROUP BY symbol
 """
 
+
+DATA_COMPLETENESS_SQL = data_completeness_sql(MONTH_GRID_SQL)
+
 SEASONALITY_SUMMARY_SQL = f"""
 WITH g AS ({MONTH_GRID_SQL}), s AS ({MONTHLY_SEASONALITY_SQL})
 SELECT v.symbol, m.mean_up_prob, m.mean_avg_return, v.valid_months
@@ -57,8 +77,10 @@ LEFT JOIN (SELECT symbol, avg(up_prob) AS mean_up_prob, avg(avg_return) AS mean_
 USING (symbol)
 """
 
-BEST_WORST_MONTH_SQL = f"""
-WITH s AS ({MONTHLY_SEASONALITY_SQL}),
+def best_worst_month_sql(seasonality: str) -> str:
+    """Best and worst months of the seasonality statement ``seasonality``."""
+    return f"""
+WITH s AS ({seasonality}),
 b AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY up_prob DESC, month) AS rb,
               row_number() OVER (PARTITION BY symbol ORDER BY up_prob, month) AS rw FROM s)
 SELECT x.symbol,
@@ -69,6 +91,9 @@ SELECT x.symbol,
 FROM b x JOIN b y ON x.symbol = y.symbol AND x.rb = 1 AND y.rw = 1
 """
 
+
+BEST_WORST_MONTH_SQL = best_worst_month_sql(MONTHLY_SEASONALITY_SQL)
+
 SEASONALITY_HEATMAP_SQL = f"""
 WITH s AS ({MONTHLY_SEASONALITY_SQL}),
 r AS (SELECT *, min(up_prob) OVER (PARTITION BY symbol) AS lo, max(up_prob) OVER (PARTITION BY symbol) AS hi FROM s)
