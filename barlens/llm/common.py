@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlens.storage import write_and_read
@@ -30,3 +30,21 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def buckets(spark: SparkSession) -> int:
     """How many groups to deal shuffled work into: a few for each shuffle partition."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def attached(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Each document as one struct ``row``, with its row of ``found`` by ``doc_id``, or nulls.
+
+    As a struct, the documents' columns can't clash with those of ``found``.
+    """
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(found, F.col("row.doc_id").cast("long") == found["doc_id"], "left").drop("doc_id")
+
+
+def with_text(row: DataFrame, text: Column) -> DataFrame:
+    """The documents of ``attached``, with ``text`` in place of their own and ``n_chars``, if they have it, renewed."""
+    fields = row.schema["row"].dataType.names
+    out = row.select(F.col("row").withField("text", text).alias("row"))
+    if "n_chars" in fields:
+        out = out.select(F.col("row").withField("n_chars", F.length("row.text").cast(row.schema["row"].dataType["n_chars"].dataType)).alias("row"))
+    return out.select("row.*")

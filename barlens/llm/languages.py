@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import functools
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -148,53 +147,51 @@ def _predict(samples: tuple[tuple[str, str], ...]):
         columns = np.ascontiguousarray(laid.reshape(-1, STRIDE).T).astype(np.int32)
         return np.stack([np.add.reduceat(_phrases(a, columns), first) for a in automata], 1)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang_pred string, score double, phrase_chars double")
+    def predict(column: pa.Array) -> pa.Array:
         classes, automata = _models(samples) if samples else (None, [])
-        for batch in batches:
-            n = batch.num_rows
-            counts = np.zeros((n, len(names)))
-            chars = np.zeros(n, np.int64)
-            waiting: list[int] = []
-            texts: list[np.ndarray] = []
-            for i, text in enumerate(batch.column("text")):
-                points = classes[_points(text.as_py() or "")] if samples else np.empty(0, np.uint8)
-                if len(points) and points.max() > _GAP:
-                    waiting.append(i)
-                    texts.append(points)
-                    chars[i] = len(points)
-                if texts and (i == n - 1 or chars[waiting].sum() >= BLOCK):
-                    counts[waiting] = parse(texts, automata)
-                    waiting, texts = [], []
-            if texts:
+        n = len(column)
+        counts, chars = np.zeros((n, len(names))), np.zeros(n, np.int64)
+        waiting: list[int] = []
+        texts: list[np.ndarray] = []
+        held = 0
+        for i, text in enumerate(column):
+            points = classes[_points(text.as_py() or "")] if samples else np.empty(0, np.uint8)
+            if len(points) and points.max() > _GAP:
+                waiting.append(i)
+                texts.append(points)
+                chars[i] = len(points)
+                held += len(points)
+            if texts and (i == n - 1 or held >= BLOCK):
                 counts[waiting] = parse(texts, automata)
-            lang, score, length = [UNKNOWN] * n, np.zeros(n), np.zeros(n)
-            if samples:
-                cost = counts * bits
-                best = cost.argmin(1)
-                known = chars > 0
-                share = 1 / np.exp2(np.maximum(cost.min(1, keepdims=True) - cost, -1000)).sum(1)
-                score[known] = share[known]
-                length[known] = (chars / np.maximum(counts[np.arange(n), best], 1))[known]
-                lang = [names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lang), pa.array(score), pa.array(length)], names=["doc_id", "lang_pred", "score", "phrase_chars"])
+                waiting, texts, held = [], [], 0
+        lang, score, length = [UNKNOWN] * n, np.zeros(n), np.zeros(n)
+        if samples:
+            cost = counts * bits
+            best = cost.argmin(1)
+            known = chars > 0
+            share = 1 / np.exp2(np.maximum(cost.min(1, keepdims=True) - cost, -1000)).sum(1)
+            score[known] = share[known]
+            length[known] = (chars / np.maximum(counts[np.arange(n), best], 1))[known]
+            lang = [names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(length)], ["lang_pred", "score", "phrase_chars"])
 
     return predict
 
 
-def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
-    """Per document: ``doc_id, lang_pred, score`` and ``phrase_chars``.
+def language_of(text: Column | str, samples: dict[str, str]) -> Column:
+    """A struct of ``lang_pred``, ``score`` and ``phrase_chars`` for a text column.
 
     ``lang_pred`` is a language of ``samples`` (see ``learn``), the first by name of equally cheap ones,
     or ``und`` if the text is null or has no letters. ``score`` is the winner's share of all languages'
     probabilities, two to the power of minus the bits; 0 for ``und``. ``phrase_chars`` is the mean length
-    of the winner's phrases. Repeated rows and rows without an id each get their row.
+    of the winner's phrases: a text in none of the languages has very short ones.
     """
-    model = tuple(sorted(samples.items()))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_predict(model), "doc_id long, lang_pred string, score double, phrase_chars double")
+    return _predict(tuple(sorted(samples.items())))(text)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, learned from those not held out."""
     docs = table(spark, folder, "documents")
-    return identify(docs, learn(docs)).select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "lang_pred", "score", "phrase_chars")
+    out = docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), language_of("text", learn(docs)).alias("found"))
+    return out.select("doc_id", "held_out", "found.*")

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlens.llm.common import buckets, id_and_text, staged, table
+from barlens.llm.common import attached, buckets, id_and_text, staged, table
 
 MIN_BYTES = 100
 ANCHOR = 40
@@ -268,38 +268,32 @@ def _sort_suffixes(group: pa.Table) -> pa.Table:
     return pa.concat_tables(out)
 
 
-def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, removed, spans = [], [], []
-        for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True):
-            parts, at, n = [], 0, 0
-            for start, count in sorted((r["start"], r["count"]) for r in runs or ()):
-                end = min(start + count + MIN_BYTES - 1, len(text))
-                if start >= len(text) or end <= at:
-                    continue
-                if start > at or not n:
-                    parts.append(text[at:start])
-                    n += 1
-                at = end
-            parts.append(text[at:])
-            rest = b"".join(parts)
-            kept.append(rest), removed.append(len(text) - len(rest)), spans.append(n)
-        yield pa.RecordBatch.from_pydict(
-            {"doc_id": batch.column("doc_id"), "kept": pa.array(kept, pa.binary()), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64())}
-        )
+def _keep_rest(texts: pa.Array, found: pa.Array) -> pa.Array:
+    kept, removed, spans = [], [], []
+    for text, runs in zip(texts.to_pylist(), found.to_pylist(), strict=True):
+        parts, at, n = [], 0, 0
+        for start, count in sorted((r["start"], r["count"]) for r in runs or ()):
+            end = min(start + count + MIN_BYTES - 1, len(text))
+            if start >= len(text) or end <= at:
+                continue
+            if start > at or not n:
+                parts.append(text[at:start])
+                n += 1
+            at = end
+        parts.append(text[at:])
+        rest = b"".join(parts)
+        kept.append(rest), removed.append(len(text) - len(rest)), spans.append(n)
+    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """Per document: ``doc_id``, ``kept`` (binary: the bytes left), ``n_removed`` and ``n_spans``.
+def repeated_runs(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Per document with repeats: ``doc_id`` and ``runs``, the starts of repeated strings as ``(start, count)``.
 
-    Null texts count as empty. Texts under ``MIN_BYTES`` bytes are always kept whole, as are documents
-    without an id. Rows that repeat an id count as one document, so an exact copy of a row removes nothing.
     ``crowd`` is how many phrases of one trigger may meet in one task; it never changes the result.
-    Cuts fall between bytes, so ``kept`` can start or end within a character.
     """
     spark = docs.sparkSession
-    texts = id_and_text(docs).select("doc_id", F.col("text").cast("binary").alias("text"))
-    known = texts.where("doc_id IS NOT NULL AND octet_length(text) >= %d" % MIN_BYTES)
+    known = id_and_text(docs).where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
+    known = known.where(F.octet_length("text") >= MIN_BYTES)
     n = buckets(spark)
     run = "doc_id long, start long, count long, kind byte, trigger long"
     parse = known.mapInArrow(_parse(n), "bucket int, known boolean, entries binary")
@@ -309,12 +303,23 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     parts = known.join(shared, "doc_id").mapInArrow(_cut_out, "key long, doc_id long, start long, text binary")
     sorted_ = parts.groupBy(F.pmod("key", F.lit(n)).alias("bucket")).applyInArrow(_sort_suffixes, run)
     repeats = runs.where(F.col("kind") == REMOVED).unionAll(staged(sorted_, "suffixes"))
+    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
 
-    by_doc = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    return texts.join(by_doc, "doc_id", "left").mapInArrow(_keep_rest, "doc_id long, kept binary, n_removed long, n_spans long")
+
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Per document: ``row``, a struct of all its columns, ``kept`` (binary: the bytes left), ``n_removed`` and ``n_spans``.
+
+    Null texts count as empty. Texts under ``MIN_BYTES`` bytes are always kept whole, as are documents
+    without an id. Rows that repeat an id count as one document, so an exact copy of a row removes nothing.
+    Cuts fall between bytes, so ``kept`` can start or end within a character.
+    """
+    text = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
+    keep_rest = F.arrow_udf(_keep_rest, "kept binary, n_removed long, n_spans long")
+    found = attached(docs, repeated_runs(docs, crowd)).select("row", keep_rest(text, "runs").alias("rest"))
+    return found.select("row", "rest.*")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its size, the bytes and runs removed, and a digest of the bytes left."""
-    out = remove_repeats(table(spark, folder, "documents"))
-    return out.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    out = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return out.select("row.doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
