@@ -12,7 +12,6 @@ are rebuilt from that text in every worker. Predictions read every text in full,
 
 from __future__ import annotations
 
-import functools
 from collections import Counter
 
 import numpy as np
@@ -23,12 +22,12 @@ from pyspark.sql import functions as F
 from barlens.llm.common import table
 
 #: Labelled text a language is learned from, and how many documents it is drawn from.
-SAMPLE_CHARS, SAMPLE_DOCS = 40_000, 80
+SAMPLE_CHARS, SAMPLE_DOCS = 30_000, 80
 #: Letters that are told apart, over all languages.
-ALPHABET = 60
+ALPHABET = 45
 STRIDE = 256
 #: Characters that step at once; bounds a task's memory.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 UNKNOWN = "und"
 
 _PAD, _GAP, _OTHER, _LETTERS = 0, 1, 2, 3
@@ -113,10 +112,16 @@ def _automaton(text: np.ndarray) -> np.ndarray:
     return out.ravel()
 
 
-@functools.lru_cache(maxsize=1)
+#: The model this worker built last.
+_BUILT: dict[tuple, tuple[np.ndarray, list[np.ndarray]]] = {}
+
+
 def _models(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray]]:
-    classes = _classes(samples)
-    return classes, [_automaton(classes[_points(text)]) for _, text in samples]
+    if samples not in _BUILT:
+        _BUILT.clear()  # before the next one is built, as a worker may not have room for both
+        classes = _classes(samples)
+        _BUILT[samples] = classes, [_automaton(classes[_points(text)]) for _, text in samples]
+    return _BUILT[samples]
 
 
 def _points(text: str) -> np.ndarray:
@@ -144,7 +149,7 @@ def _predict(samples: tuple[tuple[str, str], ...]):
         laid = np.zeros(rows.sum() * STRIDE, np.uint8)
         for t, at in zip(texts, (first * STRIDE).tolist(), strict=True):
             laid[at : at + len(t)] = t
-        columns = np.ascontiguousarray(laid.reshape(-1, STRIDE).T).astype(np.int32)
+        columns = np.ascontiguousarray(laid.reshape(-1, STRIDE).T)
         return np.stack([np.add.reduceat(_phrases(a, columns), first) for a in automata], 1)
 
     @F.arrow_udf("lang_pred string, score double, phrase_chars double")

@@ -17,9 +17,11 @@ from __future__ import annotations
 import bisect
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +30,10 @@ from barlens.llm.common import id_and_text, staged, table
 
 CAPACITY = 4096
 END_ID = 1
-#: Words whose ids a worker remembers.
-REMEMBERED = 300_000
+#: Words whose ids a task remembers, and how many it encodes at once.
+REMEMBERED, TOGETHER = 120_000, 500
 
+_STOPS = re.compile(rb"(?<=[a-z])([.,])(?=[ \n]|$)")
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
@@ -42,27 +45,61 @@ def _tokenizer(definition: bytes):
     return Tokenizer.from_str(definition.decode())
 
 
+def _encode(tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its ids. Words of plain lower-case letters go straight to the model; the others are
+    encoded together, parted by a character with an id of its own."""
+    ids_of, model = lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, tokenizer.model
+    (part,) = ids_of("\0")
+    others = []
+    for w in words:
+        if w.isalpha() and w.islower():
+            yield w, np.array([t.id for t in model.tokenize(w.decode())], "<u4").tobytes()
+        elif b"\0" in w:
+            yield w, np.array(ids_of(w.decode()), "<u4").tobytes()
+        else:
+            others.append(w)
+    for k in range(0, len(others), TOGETHER):
+        some = others[k : k + TOGETHER]
+        ids = np.array(ids_of(" \0 ".join(w.decode() for w in some)), "<u4")
+        ends = [*(4 * np.flatnonzero(ids == part)).tolist(), 4 * len(ids)]
+        data, at = ids.tobytes(), 0
+        for w, end in zip(some, ends, strict=True):
+            yield w, data[at:end]
+            at = end + 4
+
+
+def _words(text: bytes) -> list[bytes]:
+    """The text cut at spaces and line ends, which the tokenizer drops and no token crosses.
+
+    It ignores case and always parts letters from marks, so a text mostly takes fewer distinct words if it
+    is lower-cased and full stops and commas behind a letter stand alone. Not so with combining characters,
+    whose composition can depend on case, or what may be a special token.
+    """
+    if b"\xcc" not in text and b"\xcd" not in text and b"<|" not in text:
+        text = _STOPS.sub(rb" \1", text.lower())
+    return text.replace(b"\n", b" ").split(b" ")
+
+
 def _cut(definition: bytes, capacity: int, end_id: int, with_ids: bool):
-    """Texts to pieces. The tokenizer drops spaces and line ends and no token crosses them, so each
-    word between them is encoded once and remembered."""
+    """Texts to pieces; every distinct word is encoded once as long as a task remembers it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known, end = _tokenizer(definition), {}, end_id.to_bytes(4, "little")
         for batch in batches:
             rows: list[list] = [[], [], [], [], [], []]
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                words = text.as_py().replace("\n", " ").split(" ")
-                if new := [w for w in set(words) if w not in known]:
-                    if len(known) > REMEMBERED:
-                        known.clear()
-                        new = list(set(words))
-                    for w, x in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                        known[w] = b"".join(i.to_bytes(4, "little") for i in x.ids)
-                ids = b"".join(map(known.__getitem__, words)) + end
-                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    piece = ids[at : at + 4 * capacity]
-                    for to, x in zip(rows, (doc, k, at // 4, len(piece) // 4, zlib.crc32(piece), piece if with_ids else None), strict=True):
-                        to.append(x)
+            texts = batch.column("text")
+            for at in range(0, len(texts), TOGETHER):
+                some = [_words(t.as_buffer().to_pybytes()) for t in texts[at : at + TOGETHER]]
+                used = set().union(*some)
+                if len(known) > REMEMBERED:
+                    known.clear()
+                known.update(_encode(tokenizer, [w for w in used if w not in known]))
+                for doc, words in zip(batch.column("doc_id")[at : at + TOGETHER].to_pylist(), some, strict=True):
+                    ids = b"".join(map(known.__getitem__, words)) + end
+                    for k, first in enumerate(range(0, len(ids), 4 * capacity)):
+                        piece = ids[first : first + 4 * capacity]
+                        for to, x in zip(rows, (doc, k, first // 4, len(piece) // 4, zlib.crc32(piece), piece if with_ids else None), strict=True):
+                            to.append(x)
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(rows, kinds, strict=True)], names=[c.split()[0] for c in _PIECES.split(", ")])
 
@@ -114,7 +151,9 @@ def pack(docs: DataFrame, definition: bytes, capacity: int = CAPACITY, end_id: i
     asked for. A null or empty text still has its end id. Rows are packed one by one, so repeated rows
     and rows without an id each get their place.
     """
-    pieces = id_and_text(docs).mapInArrow(_cut(definition, capacity, end_id, with_ids), _PIECES)
+    texts = id_and_text(docs).withColumn("text", F.col("text").cast("binary"))
+    # Staged, as a range sort reads its input twice.
+    pieces = staged(texts.mapInArrow(_cut(definition, capacity, end_id, with_ids), _PIECES), "tokens")
     order = ["length", F.xxhash64("doc_id", "piece", "ids_crc32")]
     ranged = staged(pieces.repartitionByRange(*order).sortWithinPartitions("length"), "pieces")
     ranged = ranged.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))

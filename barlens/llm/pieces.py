@@ -4,9 +4,10 @@ The model writes a space as a marker, and none of its pieces has a marker after
 another character. Pieces then can't cross from a word into the next marker, so a
 text falls into chunks, markers and the word behind them, that are encoded on their own.
 
-Documents are dealt into blocks. Each block lists its distinct chunks, each distinct
-chunk of the corpus is encoded once, and the ids come back to the blocks that have the
-chunk. There the ids of a document's chunks are joined in the order of their positions.
+A task takes some documents at a time, lists their distinct chunks, encodes each once,
+and joins the ids back in the order of the chunks' positions. The table stays in the task:
+one for the whole corpus would have to shuffle every rare word of every document, which
+costs more than to encode it again.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barlens.llm.common import buckets, id_and_text, table
+from barlens.llm.common import id_and_text, table
 
 MARK = "▁"
+#: Characters of text whose chunks share a table.
+TABLE_CHARS = 1 << 22
+
 _CHUNKS = re.compile(" *[^ ]+| +")
 
 
@@ -51,47 +54,38 @@ def chunks(text: str) -> list[str]:
     return [c[1:] for c in _CHUNKS.findall(" " + text)]
 
 
-def _list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found: dict[int, set] = {}
-        for block, text in zip(batch.column("block").to_pylist(), batch.column("text"), strict=True):
-            found.setdefault(block, set()).update(chunks(text.as_py()))
-        for block, words in found.items():
-            yield pa.RecordBatch.from_arrays([pa.array([block] * len(words), pa.int64()), pa.array(words, pa.string())], names=["block", "chunk"])
+def _encode(model, texts: list[str]) -> Iterator[tuple[list[int], str]]:
+    """Each text's ids, as numbers and written out with commas."""
+    split = [chunks(t) for t in texts]
+    distinct = list(set(chain.from_iterable(split)))
+    # Only a lone marker at the end of a text is encoded to nothing, as an empty text has no marker.
+    found = {c: x or [model.piece_to_id(MARK)] for c, x in zip(distinct, model.encode(distinct, num_threads=1), strict=True)}
+    written = {c: ",".join(map(str, x)) for c, x in found.items()}
+    for words in split:
+        yield list(chain.from_iterable(map(found.__getitem__, words))), ",".join(map(written.__getitem__, words))
+
 
+def _run(definition: bytes, digests: bool):
+    kinds = (pa.int64(), pa.string(), pa.string()) if digests else (pa.int64(), pa.list_(pa.int32()), pa.string())
 
-def _encode(definition: bytes):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(definition)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, sha = _model(definition), lambda x: hashlib.sha256(x.encode()).hexdigest()
         for batch in batches:
-            words = batch.column("chunk")
-            ids = model.encode(words.to_pylist(), num_threads=1)
-            ids = [x if x else [model.piece_to_id(MARK)] for x in ids]  # a lone marker at the end of a text
-            yield pa.RecordBatch.from_arrays([words, pa.array(ids, pa.list_(pa.int32()))], names=["chunk", "ids"])
-
-    return encode
-
-
-def _join(definition: bytes, digests: bool):
-    def join(docs: pa.Table, encoded: pa.Table) -> pa.Table:
-        model = _model(definition)
-        ids_of = dict(zip(encoded["chunk"].to_pylist(), encoded["ids"].to_pylist(), strict=True))
-        written = {c: ",".join(map(str, x)) for c, x in ids_of.items()} if digests else {}
-        rows: list[list] = [[], [], []]
-        for text in docs["text"]:
-            words = chunks(text.as_py())
-            ids = list(chain.from_iterable(map(ids_of.__getitem__, words)))
-            decoded = model.decode(ids) if ids else ""
-            if digests:
-                out = hashlib.sha256(",".join(map(written.__getitem__, words)).encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
-            else:
-                out = ids, decoded
-            for to, x in zip(rows, (len(ids), *out), strict=True):
-                to.append(x)
-        kinds = (pa.int64(), pa.string(), pa.string()) if digests else (pa.int64(), pa.list_(pa.int32()), pa.string())
-        return pa.table([docs["doc_id"], *(pa.array(x, t) for x, t in zip(rows, kinds, strict=True))], names=_names(digests))
-
-    return join
+            at = 0
+            while at < batch.num_rows:
+                texts, held = [], 0
+                while at + len(texts) < batch.num_rows and held < TABLE_CHARS:
+                    texts.append(batch.column("text")[at + len(texts)].as_py())
+                    held += len(texts[-1])
+                rows = []
+                for ids, written in _encode(model, texts):
+                    decoded = model.decode(ids) if ids else ""
+                    rows.append((len(ids), sha(written), sha(decoded)) if digests else (len(ids), ids, decoded))
+                columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(texts)), *columns], names=_names(digests))
+                at += len(texts)
+
+    return run
 
 
 def _names(digests: bool) -> list[str]:
@@ -107,14 +101,8 @@ def encode_and_decode(docs: DataFrame, definition: bytes, digests: bool = False)
     """
     if crossing := crossing_pieces(definition):
         raise ValueError(f"pieces cross markers: {crossing[:5]}")
-    n = buckets(docs.sparkSession)
-    dealt = id_and_text(docs).withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n))).repartition("block")
-    listed = dealt.mapInArrow(_list_chunks, "block long, chunk string").distinct()
-    encoded = listed.select("chunk").distinct().mapInArrow(_encode(definition), "chunk string, ids array<int>")
-    back = listed.join(encoded, "chunk")
     kinds = ("long", "long", "string", "string") if digests else ("long", "long", "array<int>", "string")
-    schema = ", ".join(f"{c} {t}" for c, t in zip(_names(digests), kinds, strict=True))
-    return dealt.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(_join(definition, digests), schema)
+    return id_and_text(docs).mapInArrow(_run(definition, digests), ", ".join(f"{c} {t}" for c, t in zip(_names(digests), kinds, strict=True)))
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

@@ -136,6 +136,16 @@ def _texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, (offsets[1:] - offsets[0]).astype(np.int64)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of some ``8 * BLOCK`` bytes of text, at least a row each."""
+    ends, at = _texts(batch.column("text"))[1], 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + 8 * BLOCK, "right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def _firsts(keys: list[np.ndarray], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order by keys, then position; in that order: first of its keys, and the same row once more."""
     order = np.lexsort((start, doc, *keys[::-1]))
@@ -154,7 +164,7 @@ def _parse(n_buckets: int):
     the first goes there; the others are known repeats, which go along under any key."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             data, ends = _texts(batch.column("text"))
             start, count, trigger, print_ = phrases(data, ends)
             if not len(start):
@@ -268,7 +278,7 @@ def _sort_suffixes(group: pa.Table) -> pa.Table:
     return pa.concat_tables(out)
 
 
-def _keep_rest(texts: pa.Array, found: pa.Array) -> pa.Array:
+def _rest(texts: pa.Array, found: pa.Array, as_text: bool) -> pa.Array:
     kept, removed, spans = [], [], []
     for text, runs in zip(texts.to_pylist(), found.to_pylist(), strict=True):
         parts, at, n = [], 0, 0
@@ -282,8 +292,8 @@ def _keep_rest(texts: pa.Array, found: pa.Array) -> pa.Array:
             at = end
         parts.append(text[at:])
         rest = b"".join(parts)
-        kept.append(rest), removed.append(len(text) - len(rest)), spans.append(n)
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
+        kept.append(rest.decode("utf-8", "ignore") if as_text else rest), removed.append(len(text) - len(rest)), spans.append(n)
+    return pa.StructArray.from_arrays([pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
 
 
 def repeated_runs(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -306,15 +316,20 @@ def repeated_runs(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
 
 
-def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD, as_text: bool = False) -> DataFrame:
     """Per document: ``row``, a struct of all its columns, ``kept`` (binary: the bytes left), ``n_removed`` and ``n_spans``.
 
     Null texts count as empty. Texts under ``MIN_BYTES`` bytes are always kept whole, as are documents
     without an id. Rows that repeat an id count as one document, so an exact copy of a row removes nothing.
-    Cuts fall between bytes, so ``kept`` can start or end within a character.
+    Cuts fall between bytes, so ``kept`` can start or end within a character. With ``as_text`` it is a string, and
+    characters that a cut splits are gone.
     """
     text = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
-    keep_rest = F.arrow_udf(_keep_rest, "kept binary, n_removed long, n_spans long")
+
+    def rest(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return _rest(texts, found, as_text)
+
+    keep_rest = F.arrow_udf(rest, f"kept {'string' if as_text else 'binary'}, n_removed long, n_spans long")
     found = attached(docs, repeated_runs(docs, crowd)).select("row", keep_rest(text, "runs").alias("rest"))
     return found.select("row", "rest.*")
 

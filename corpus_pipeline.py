@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,13 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; characters that a cut splits go with them."""
-    found = repeats.remove_repeats(docs)
-    whole = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.arrow_udf(_whole_characters, "string")("kept"))
-    return with_text(found, whole)
-
-
-def _whole_characters(kept: pa.Array) -> pa.Array:
-    return pa.array([x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
+    found = repeats.remove_repeats(docs, as_text=True)
+    return with_text(found, F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
