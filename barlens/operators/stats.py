@@ -1,96 +1,49 @@
 """Distribution statistics that stay distributed for groups of any size.
 
-``exact_median`` never gathers a whole group in one task: it brackets the
-median with an approximate quantile sketch (a bounded-size aggregate that
-combines map-side), counts the values below the bracket exactly, and only
-gathers the distinct values inside the bracket, with their multiplicities.
-The bracket holds about ``4 / accuracy`` of the group, so even a group
-holding a third of all rows sends a small, bounded list to one task. If the
-sketch's rank guarantee were ever missed, the bracket check fails and that
-group falls back to the full value range, so the answer is always exact.
+``exact_median`` never gathers a group in one task, however few groups there are. Equal values are
+counted first, which combines map-side. The counts are range-sorted by group and value, so a group
+spreads over as many files as it needs. Sums per file then tell which file holds the middle ranks, and only
+that file's part of the group is ranked value by value.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from barlens.storage import materialize
+from barlens.storage import write_and_read
 
 SKETCH_ACCURACY = 10_000
 
 
-def exact_median(
-    values: DataFrame,
-    keys: list[str],
-    value: str,
-    alias: str = "median",
-    accuracy: int = SKETCH_ACCURACY,
-    materialized: bool = False,
-) -> DataFrame:
+def exact_median(values: DataFrame, keys: list[str], value: str, alias: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values when even).
 
     ``values`` must hold no NULL in ``value``. Returns ``keys`` + ``alias``.
-    The input is read by several passes, so unless the caller says it is
-    already ``materialized`` it is first checkpointed (keys and value only):
-    whatever produced it then runs once.
     """
-    if not materialized:
-        values = materialize(values.select(*keys, value))
-    v = F.col(value)
-    margin = 2.0 / accuracy
-    bounds = values.groupBy(*keys).agg(
-        F.count(v).alias("_n"),
-        F.percentile_approx(v, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
-    )
-    n = F.col("_n")
-    # 1-based ranks of the two middle values.
-    bounds = bounds.select(
+    counted = values.groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = write_and_read(counted.repartitionByRange(*keys, "_v"), "medians", uuid.uuid4().hex)
+    ranged = ranged.select("*", F.col("_metadata.file_name").alias("_file"))
+    parts = ranged.groupBy(*keys, "_file").agg(F.sum("_c").alias("_n"), F.min("_v").alias("_least"))
+    group = Window.partitionBy(*keys)
+    parts = parts.select(
         *keys,
+        "_file",
         "_n",
-        F.col("_b")[0].alias("_lo"),
-        F.col("_b")[1].alias("_hi"),
-        F.floor((n + 1) / 2).alias("_r1"),
-        F.ceil((n + 1) / 2).alias("_r2"),
-    )
-    tagged = values.select(*keys, v.alias("_v")).join(bounds, keys)
-    below = F.col("_v") < F.col("_lo")
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    check = tagged.groupBy(*keys).agg(
-        F.count_if(below).alias("_below"),
-        F.count_if(inside).alias("_inside"),
-        F.first("_r1").alias("_r1"),
-        F.first("_r2").alias("_r2"),
-    )
-    ok = (F.col("_below") < F.col("_r1")) & (F.col("_below") + F.col("_inside") >= F.col("_r2"))
-    check = check.withColumn("_ok", ok)
-
-    # Distinct values (with counts) inside the bracket, or over the whole group if the check failed.
-    kept = tagged.join(check.select(*keys, "_ok", "_below"), keys).where(~F.col("_ok") | inside)
-    offset = F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
-    counted = kept.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"), F.first(offset).alias("_off"))
-    gathered = counted.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("_v", "_c"))).alias("_vals"), F.first("_off").alias("_off")
+        (F.sum("_n").over(group.orderBy("_least")) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(group).alias("_all"),
     )
-    ranked = gathered.join(check.select(*keys, "_r1", "_r2"), keys)
-
-    def value_at(rank):
-        # Walk the sorted (value, count) pairs until the cumulative count reaches the rank.
-        start = F.struct(F.col("_off").cast("bigint").alias("seen"), F.lit(None).cast("double").alias("hit"))
-        return F.aggregate(
-            "_vals",
-            start,
-            lambda acc, e: F.struct(
-                (acc["seen"] + e["_c"]).alias("seen"),
-                F.when(acc["hit"].isNull() & (acc["seen"] + e["_c"] >= rank), e["_v"].cast("double"))
-                .otherwise(acc["hit"])
-                .alias("hit"),
-            ),
-            lambda acc: acc["hit"],
-        )
-
-    median = (value_at(F.col("_r1")) + value_at(F.col("_r2"))) / F.lit(2.0)
-    return ranked.select(*keys, median.alias(alias))
+    # 1-based ranks of the two middle values.
+    parts = parts.withColumns({"_r1": F.floor((F.col("_all") + 1) / 2), "_r2": F.ceil((F.col("_all") + 1) / 2)})
+    middle = parts.where("_r2 > _before AND _r1 <= _before + _n")
+    ranks = Window.partitionBy(*keys, "_file").orderBy("_v")
+    upto = ranged.join(middle, [*keys, "_file"]).withColumn("_upto", F.col("_before") + F.sum("_c").over(ranks))
+    hits = (F.col("_upto") >= F.col("_r1")) & (F.col("_upto") - F.col("_c") < F.col("_r2"))
+    low = F.min("_v").cast("double")
+    return upto.where(hits).groupBy(*keys).agg(((low + F.max("_v")) / F.lit(2.0)).alias(alias))
 
 
 def approx_quantiles(

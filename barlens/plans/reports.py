@@ -15,54 +15,30 @@ from barlens.sources.tables import read_table
 from barlens.sources.watchlists import watchlist_entries
 from barlens.storage import input_tag, materialize, work_path, write_and_read
 
-# Section titles and field labels of a report document.
-REPORT_TITLE = "股票分析报告"  # "stock analysis report"
-BATCH_TITLE = "批量分析报告"  # "batch analysis report"
-LABELS = {
-    "basics": "基本信息",  # basic information
-    "date": "分析日期",  # analysis date
-    "price": "当前价格",  # current price
-    "change": "价格变动",  # price change
-    "technicals": "技术指标",  # technical indicators
-    "trend": "均线趋势",  # moving-average trend
-    "rsi": "RSI指标",  # RSI
-    "macd": "MACD信号",  # MACD signal
-    "volume": "成交量状态",  # volume status
-    "verdict": "评分与建议",  # score and advice
-    "score": "综合评分",  # overall score
-    "advice": "投资建议",  # recommendation
-}
-
-
 def _num(c: str, digits: int = 2) -> Column:
-    """A number with ``digits`` places (half-to-even on the value), or N/A when missing."""
-    return F.coalesce(F.format_number(rnd(c, digits), digits).cast("string"), F.lit("N/A"))
+    """A number with ``digits`` places (half-to-even on the value) and no separators, or n/a when missing."""
+    return F.when(F.col(c).isNull(), "n/a").otherwise(F.format_string(f"%.{digits}f", rnd(c, digits)))
 
 
 def markdown_of(report: DataFrame, as_of) -> Column:
-    """Markdown text of one report row (columns of ``analyze`` plus ``symbol``)."""
-    lines = [
-        F.concat(F.lit(f"# {REPORT_TITLE} - "), F.col("symbol")),
-        F.lit(""),
-        F.lit(f"## {LABELS['basics']}"),
-        F.lit(f"- {LABELS['date']}：{as_of.isoformat()}"),
-        F.concat(F.lit(f"- {LABELS['price']}："), _num("price")),
-        F.concat(F.lit(f"- {LABELS['change']}："), _num("price_change"), F.lit("%")),
+    """Markdown text of one report row (columns of ``analyze`` plus ``symbol``): verdict first, then what it rests on."""
+    readings = {
+        "Trend of the averages": F.col("ma_trend"),
+        "MACD": F.col("macd_signal"),
+        "RSI": _num("rsi"),
+        "Volume": F.col("volume_status"),
+    }
+    return F.concat_ws(
+        "\n",
+        F.concat(F.lit("## "), "symbol", F.lit(": "), "recommendation", F.lit(", score "), F.col("score").cast("string"), F.lit(" of 100")),
         F.lit(""),
-        F.lit(f"## {LABELS['technicals']}"),
-        F.concat(F.lit(f"- {LABELS['trend']}："), F.col("ma_trend")),
-        F.concat(F.lit(f"- {LABELS['rsi']}："), _num("rsi")),
-        F.concat(F.lit(f"- {LABELS['macd']}："), F.col("macd_signal")),
-        F.concat(F.lit(f"- {LABELS['volume']}："), F.col("volume_status")),
+        F.concat(F.lit("Weekly close "), _num("price"), F.lit(", a change of "), _num("price_change"), F.lit(f" % on the week. Data up to {as_of.isoformat()}.")),
         F.lit(""),
-        F.lit(f"## {LABELS['verdict']}"),
-        F.concat(F.lit(f"- {LABELS['score']}："), F.col("score").cast("string"), F.lit("分")),
-        F.concat(F.lit(f"- {LABELS['advice']}："), scoring.recommendation_label("score")),
+        F.lit("| Indicator | Reading |"),
+        F.lit("| --- | --- |"),
+        *[F.concat(F.lit(f"| {name} | "), F.coalesce(value.cast("string"), F.lit("n/a")), F.lit(" |")) for name, value in readings.items()],
         F.lit(""),
-        F.lit("---"),
-        F.lit(""),
-    ]
-    return F.concat_ws("\n", *lines)
+    )
 
 
 def report_markdown(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
@@ -79,15 +55,15 @@ def markdown_documents(spark: SparkSession, data_dir: str, params: AnalysisParam
     Columns: ``kind`` ('report' or 'watchlist'), ``list_id``, ``position``
     (NULL for the watchlist document), ``symbol`` and ``markdown``. A watchlist
     document joins its reports in list order under one title; entries that
-    cannot be analysed appear as a one-line status. Use
+    cannot be analysed only appear there, as a one-line status. Use
     :func:`write_markdown` to save them as text files.
     """
     entries = watchlist_entries(read_table(spark, data_dir, "watchlist_text"))
     rows = resolve_entries(entries, read_table(spark, data_dir, "daily_bars"), params)
-    status_line = F.concat(F.lit("# "), F.col("entry"), F.lit(" - "), F.col("status"), F.lit("\n\n---\n"))
+    status_line = F.concat(F.lit("## "), F.col("entry"), F.lit(": no report ("), F.col("status"), F.lit(")\n"))
     doc = F.when(F.col("status") == "ok", markdown_of(rows, params.as_of)).otherwise(status_line)
     # Both the entry documents and the watchlist documents are built from these rows: computed once.
-    per_entry = materialize(rows.select("list_id", "position", "symbol", doc.alias("markdown")))
+    per_entry = materialize(rows.select("list_id", "position", "symbol", "status", doc.alias("markdown")))
     # Each list's documents are ordered by position inside the list's own group.
     per_list = per_entry.groupBy("list_id").agg(
         F.array_sort(F.collect_list(F.struct("position", "markdown"))).alias("_docs")
@@ -98,9 +74,9 @@ def markdown_documents(spark: SparkSession, data_dir: str, params: AnalysisParam
         "list_id",
         F.lit(None).cast("int").alias("position"),
         F.lit(None).cast("string").alias("symbol"),
-        F.concat(F.lit(f"# {BATCH_TITLE} - "), F.col("list_id"), F.lit("\n\n"), joined).alias("markdown"),
+        F.concat(F.lit("# Watchlist "), F.col("list_id"), F.lit("\n\n"), joined).alias("markdown"),
     )
-    reports = per_entry.where(F.col("symbol").isNotNull()).select(
+    reports = per_entry.where(F.col("status") == "ok").select(
         F.lit("report").alias("kind"), "list_id", "position", "symbol", "markdown"
     )
     return reports.unionByName(lists)

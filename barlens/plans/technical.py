@@ -260,7 +260,7 @@ def signal_forward_returns(
         F.avg("fwd").alias("mean_fwd"),
         (F.count_if(F.col("fwd") > 0) / F.count(F.lit(1))).alias("up_share"),
     )
-    median = exact_median(rows, ["recommendation"], "fwd", "median_fwd", materialized=True)
+    median = exact_median(rows, ["recommendation"], "fwd", "median_fwd")
     return stats.join(median, "recommendation")
 
 

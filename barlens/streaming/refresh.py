@@ -211,7 +211,9 @@ def refresh_stream(
         ).parquet(version)
         touched = valid.select("symbol").distinct()
         bars = session.read.schema(STORE_SCHEMA).parquet(version).join(touched, "symbol", "left_semi")
-        result = compute(bars.select(*merge.STORE_COLUMNS)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # A touched symbol without a result gets a row as well, which supersedes its earlier one.
+        found = compute(bars.select(*merge.STORE_COLUMNS)).withColumn("present", F.lit(True))
+        result = touched.join(found, "symbol", "left").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         result.write.mode("overwrite").parquet(_batch_path(out_path, batch_id))
 
     _run(feed.writeStream.foreachBatch(process), f"{root}/checkpoint")
@@ -223,11 +225,20 @@ def refresh_stream(
 
 
 def read_latest_results(spark: SparkSession, out_path: str) -> DataFrame:
-    """Per symbol, the row written by the latest batch that touched it."""
+    """Per symbol, the row written by the latest batch that touched it, unless that batch found no result."""
     rows = spark.read.parquet(out_path)
     fields = [c for c in rows.columns if c not in ("symbol", "batch_id")]
     latest = rows.groupBy("symbol").agg(F.max_by(F.struct(*fields), "batch_id").alias("r"))
-    return latest.select("symbol", "r.*")
+    return latest.where("r.present").select("symbol", "r.*").drop("present")
+
+
+def _refresh_name(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Name of a refresh stream's state. It depends on the stored history's files, so that a stream whose history
+    has changed starts afresh from the new one."""
+    hadoop_path, fs = _hadoop_fs(spark, f"{data_dir.rstrip('/')}/daily_bars.parquet")
+    summary = fs.getContentSummary(hadoop_path)
+    changed = max([f.getModificationTime() for f in fs.listStatus(hadoop_path)], default=0)
+    return f"{input_tag(data_dir)}/{job}-{summary.getFileCount()}-{summary.getLength()}-{changed}"
 
 
 def _feed_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +275,7 @@ def overview_refresher(info: DataFrame, params: AnalysisParams) -> Callable[[Dat
 def refresh_reports(spark: SparkSession, data_dir: str, params: AnalysisParams = FEED_PARAMS) -> DataFrame:
     """Weekly reports of every symbol the feed touched, kept current on the merged store."""
     stored = read_table(spark, data_dir, "daily_bars")
-    name = f"{input_tag(data_dir)}/refresh_reports"
+    name = _refresh_name(spark, data_dir, "refresh_reports")
     return refresh_stream(spark, _feed_of(spark, data_dir), stored, report_refresher(params), name)
 
 
@@ -272,5 +283,5 @@ def refresh_overview(spark: SparkSession, data_dir: str, params: AnalysisParams
     """Dashboard rows of every symbol the feed touched, kept current on the merged store."""
     stored = read_table(spark, data_dir, "daily_bars")
     info = read_table(spark, data_dir, "security_info")
-    name = f"{input_tag(data_dir)}/refresh_overview"
+    name = _refresh_name(spark, data_dir, "refresh_overview")
     return refresh_stream(spark, _feed_of(spark, data_dir), stored, overview_refresher(info, params), name)

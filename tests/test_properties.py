@@ -22,8 +22,7 @@ GROUPS = st.dictionaries(
 def test_exact_median_matches_the_definition(spark, groups):
     rows = [(g, float(v) / 4) for g, values in groups.items() for v in values]
     df = spark.createDataFrame(rows, "g string, v double")
-    # A coarse sketch makes the bracket wide relative to the groups, with many ties inside it.
-    got = {r.g: r.m for r in exact_median(df, ["g"], "v", "m", accuracy=50).collect()}
+    got = {r.g: r.m for r in exact_median(df, ["g"], "v", "m").collect()}
     want = {g: statistics.median([float(v) / 4 for v in values]) for g, values in groups.items()}
     assert got == want
 

@@ -81,7 +81,7 @@ def test_exact_median_with_ties_and_a_hot_group(spark):
     rows = [("hot", float(v % 7)) for v in range(5001)] + [("a", 1.0), ("a", 2.0), ("b", 5.0)]
     rows += [("even", v) for v in (4.0, 1.0, 3.0, 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.m for r in exact_median(df, ["g"], "v", "m", accuracy=100).collect()}
+    got = {r.g: r.m for r in exact_median(df, ["g"], "v", "m").collect()}
     assert got == {"hot": 3.0, "a": 1.5, "b": 5.0, "even": 2.5}
 
 
@@ -208,3 +208,24 @@ def test_hot_code_with_a_third_of_the_rows(spark):
     assert {(r.fetch_id, r.close, r.versions) for r in hot} == {(199, 11.99, 200)}
     got = {r.symbol: r.est_rows for r in feed_heavy_hitters(valid).collect()}
     assert got["830799"] == 2000 and len(got) == 1
+
+
+def test_markdown_report_values(spark):
+    import datetime as dt
+
+    row = spark.createDataFrame(
+        [("600001", 1234.5, -1.25, "UP", None, "NEUTRAL", "HIGH", 60, "BUY")],
+        "symbol string, price double, price_change double, ma_trend string, rsi double, macd_signal string, "
+        "volume_status string, score int, recommendation string",
+    )
+    text = row.select(reports.markdown_of(row, dt.date(2026, 12, 31))).first()[0]
+    assert text.startswith("## 600001: BUY, score 60 of 100\n")
+    assert "Weekly close 1234.50, a change of -1.25 % on the week. Data up to 2026-12-31." in text
+    assert "| RSI | n/a |" in text
+
+
+def test_markdown_has_reports_only_for_entries_that_have_one(spark, sf_dir):
+    from barlens.plans import requests
+
+    ok = requests.batch_analyze(spark, sf_dir).where("status = 'ok'").count()
+    assert reports.report_markdown(spark, sf_dir).where("kind = 'report'").count() == ok
