@@ -43,9 +43,11 @@ class InvalidArchive(ValueError):
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from a fixed number of payloads; empty if there are too few to learn from."""
-    drawn = pages.where("html IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id").limit(DICTIONARY_PAGES)
-    samples = [r[0].encode() for r in drawn.select(F.substring("html", 1, DICTIONARY_BYTES // 4)).collect()]
+    """A dictionary from about ``DICTIONARY_PAGES`` payloads, drawn by a hash of the id; empty if there are too few to learn from."""
+    known = pages.where("html IS NOT NULL")
+    share = DICTIONARY_PAGES / max(known.count(), 1)
+    drawn = known.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)) / (1 << 40) < share)
+    samples = [r[0].encode() for r in drawn.select(F.substring("html", 1, DICTIONARY_BYTES // 4)).limit(2 * DICTIONARY_PAGES).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes() if len(samples) > 10 else b""
     except zstandard.ZstdError:  # payloads too short or too alike
