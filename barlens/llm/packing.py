@@ -31,7 +31,7 @@ from barlens.llm.common import id_and_text, staged, table
 CAPACITY = 4096
 END_ID = 1
 #: Words whose ids a task remembers, and how many it encodes at once.
-REMEMBERED, TOGETHER = 120_000, 500
+REMEMBERED, TOGETHER = 250_000, 500
 
 _STOPS = re.compile(rb"(?<=[a-z])([.,])(?=[ \n]|$)")
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
