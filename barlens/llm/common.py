@@ -35,10 +35,11 @@ def buckets(spark: SparkSession) -> int:
 def attached(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Each document as one struct ``row``, with its row of ``found`` by ``doc_id``, or nulls.
 
-    As a struct, the documents' columns can't clash with those of ``found``.
+    As a struct, the documents' columns can't clash with those of ``found``. The join is a sort-merge join at
+    every size: ``found`` grows with the corpus, so it is never broadcast on an estimate.
     """
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(found, F.col("row.doc_id").cast("long") == found["doc_id"], "left").drop("doc_id")
+    return rows.join(found.hint("merge"), F.col("row.doc_id").cast("long") == found["doc_id"], "left").drop("doc_id")
 
 
 def with_text(row: DataFrame, text: Column) -> DataFrame:
