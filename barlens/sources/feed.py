@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlens.functions import nan_to_null, plain_code, strict_date
+from barlens.functions.versions import newest_version
 
 FEED_DOUBLES = ("open", "close", "high", "low", "amount", "amplitude", "pct_change", "price_change", "turnover_rate")
 PRICES = ("open", "close", "high", "low")
@@ -121,11 +122,7 @@ def feed_latest_bars(valid: DataFrame) -> DataFrame:
     The winner has the latest ``fetched_at``, then the largest ``fetch_id``;
     ``versions`` counts the distinct fetches that returned the bar.
     """
-    version = F.struct("fetched_at", "fetch_id")
-    winner = F.max_by(F.struct(*BAR_VALUES, "fetch_id", "fetched_at"), version)
-    latest = valid.groupBy("symbol", "date").agg(
-        winner.alias("_w"), F.count_distinct("fetch_id").alias("versions")
-    )
-    return latest.select(
-        "symbol", "date", *[F.col(f"_w.{c}").alias(c) for c in (*BAR_VALUES, "fetch_id", "fetched_at")], "versions"
+    newest = newest_version((*BAR_VALUES, "fetch_id", "fetched_at"))
+    return valid.groupBy("symbol", "date").agg(
+        *[value.alias(c) for c, value in newest.items()], F.count_distinct("fetch_id").alias("versions")
     )

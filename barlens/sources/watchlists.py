@@ -9,7 +9,7 @@ from barlens.functions import plain_code
 
 # Leading or trailing white space as Unicode defines it (the White_Space property, which is
 # what \s matches under UNICODE_CHARACTER_CLASS): tab, CR, no-break and ideographic spaces, ...
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def parse_watchlist(watchlists: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def parse_watchlist(watchlists: DataFrame) -> DataFrame:
     ``position`` counts kept lines from 1. Duplicates stay. The work happens
     on the list's own array, so no window or shuffle is needed.
     """
-    lines = F.transform(F.split(F.col("text"), "\n"), lambda s: F.regexp_replace(s, _EDGE_SPACE, ""))
+    lines = F.transform(F.split(F.col("text"), "\n"), lambda s: F.regexp_replace(s, EDGE_SPACE, ""))
     kept = F.filter(lines, lambda s: s != "")
     return watchlists.where(F.col("text").isNotNull()).select(
         "list_id", F.posexplode(kept).alias("_pos", "entry")
