@@ -178,8 +178,12 @@ def _step_state(prev: str, row: str, params: AnalysisParams) -> str:
     return f"named_struct({fields}, 'macd_signal_line', {signal})"
 
 
-def _state_columns(state: str) -> list[Column]:
-    """Published columns of a state struct column: the three EMAs and the MACD triple."""
+def _state_columns(state: str, resumable: bool = False) -> list[Column]:
+    """Published columns of a state struct column: the three EMAs and the MACD triple.
+
+    ``resumable`` adds the two averages behind the MACD, without which no later fold can continue.
+    """
+    behind = [F.col(f"{state}._ema_fast").alias("ema_fast"), F.col(f"{state}._ema_slow").alias("ema_slow")]
     macd = F.col(f"{state}._ema_fast") - F.col(f"{state}._ema_slow")
     signal = F.col(f"{state}.macd_signal_line")
     return [
@@ -189,9 +193,15 @@ def _state_columns(state: str) -> list[Column]:
         macd.alias("macd"),
         signal.alias("macd_signal_line"),
         (macd - signal).alias("macd_hist"),
+        *(behind if resumable else []),
     ]
 
 
+def saved_state() -> Column:
+    """The running state after a week, from the columns of a resumable table (see :func:`add_ema_family`)."""
+    return F.struct(*[F.col(name.lstrip("_")).alias(name) for name in EMA_STATE])
+
+
 def _sorted_rows(frame: DataFrame) -> tuple[DataFrame, list[str]]:
     """One row per symbol with its weekly rows as an array sorted by ``week_end``."""
     carried = ["week_end"] + [c for c in frame.columns if c not in ("symbol", "week_end")]
@@ -204,7 +214,7 @@ FOLD_BLOCK = 32
 _STATE_ARRAY = "array<struct<" + ",".join(f"{name}:double" for name in EMA_STATE) + ">>"
 
 
-def add_ema_family(frame: DataFrame, params: AnalysisParams, block: int = FOLD_BLOCK) -> DataFrame:
+def add_ema_family(frame: DataFrame, params: AnalysisParams, block: int = FOLD_BLOCK, resumable: bool = False) -> DataFrame:
     """Add the recursive averages of ``close`` to every weekly row.
 
     ``ema_short``, ``ema_medium`` and ``ema_long`` use the trend spans;
@@ -222,9 +232,16 @@ def add_ema_family(frame: DataFrame, params: AnalysisParams, block: int = FOLD_B
     ``weeks * block / 2``. The fold carries only the six running states; they
     are zipped back onto the symbol's rows, so every other column of ``frame``
     passes through without a join.
+
+    With ``resumable``, the columns ``ema_fast`` and ``ema_slow`` are added, and a column ``before`` of
+    ``frame``, if there is one, holds the state to continue from (:func:`saved_state` of the week before the
+    symbol's first row here; NULL to start afresh).
     """
     grouped, carried = _sorted_rows(frame)
     seed = _seed_state("_rows[0]")
+    if resumable and "before" in carried:
+        seed = f"coalesce(_rows[0].before, {seed})"
+        carried.remove("before")
     blocks = (
         f"transform(sequence(0, CAST(ceil(size(_rows) / {block}) AS INT) - 1), "
         f"b -> slice(_rows, b * {block} + 1, {block}))"
@@ -245,7 +262,7 @@ def add_ema_family(frame: DataFrame, params: AnalysisParams, block: int = FOLD_B
     staged = staged.selectExpr("symbol", "_rows", "_blocks", f"{block_ends} AS _ends")
     folded = staged.selectExpr("symbol", "_rows", f"{per_week} AS _states")
     zipped = folded.selectExpr("symbol", "inline(arrays_zip(_rows, _states))")
-    return zipped.select("symbol", *[F.col(f"_rows.{c}").alias(c) for c in carried], *_state_columns("_states"))
+    return zipped.select("symbol", *[F.col(f"_rows.{c}").alias(c) for c in carried], *_state_columns("_states", resumable))
 
 
 def last_week_with_emas(frame: DataFrame, params: AnalysisParams) -> DataFrame:

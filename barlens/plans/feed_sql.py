@@ -156,3 +156,17 @@ SELECT * FROM ({symbol_overview_sql(
     scanned_bars_sql(f"({INGEST_BAR_FEED_SQL}) AS merged", "2027-01-08"), "2026-07-08", "2027-02-01", 156)})
 WHERE symbol IN (SELECT symbol FROM ({VALID_FEED_SQL}))
 """
+
+FEED_STORE_COMPACTION_SQL = """
+WITH followed AS (
+    SELECT *, lead(version_id) OVER later AS superseded_by, lead(committed_at) OVER later AS superseded_at
+    FROM store_versions
+    WINDOW later AS (PARTITION BY store, bucket ORDER BY committed_at, version_id)
+)
+SELECT version_id, store, bucket, superseded_by, bytes
+FROM followed AS v
+WHERE superseded_by IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM refresh_runs AS r
+    WHERE r.ended_at IS NULL AND r.store = v.store AND r.started_at >= v.committed_at AND r.started_at < v.superseded_at
+)
+"""

@@ -171,11 +171,24 @@ HISTORY_COLUMNS = (
 )
 
 
+#: What the written history holds besides: the rest of the weekly bars, to find later changes, and the state
+#: that the averages continue from.
+RESUME_COLUMNS = ("open", "high", "low", "volume", "ema_fast", "ema_slow")
+
+
+def history_name(data_dir: str, params: AnalysisParams) -> str:
+    """The folder of the exported history, under ``exports`` in the work folder."""
+    return f"{input_tag(data_dir)}/indicator_history_as_of={params.as_of.isoformat()}"
+
+
 def export_indicator_history(
     spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS
 ) -> DataFrame:
-    """Write the full weekly indicator history and return the table read back."""
-    table = ind.indicator_table(stored_weekly(spark, data_dir, params), params)
-    frame = table.withColumn("year", F.year("week_end")).select(*HISTORY_COLUMNS)
-    name = f"{input_tag(data_dir)}/indicator_history_as_of={params.as_of.isoformat()}"
-    return spark.read.parquet(export_indicators(frame, name)).select(*HISTORY_COLUMNS)
+    """Write the full weekly indicator history and return the table read back.
+
+    The written table also has the ``RESUME_COLUMNS``, so that it can be brought up to date later.
+    """
+    windowed = ind.add_window_indicators(stored_weekly(spark, data_dir, params), params)
+    table = ind.add_ema_family(windowed, params, resumable=True).withColumn("year", F.year("week_end"))
+    path = export_indicators(table.select(*HISTORY_COLUMNS, *RESUME_COLUMNS), history_name(data_dir, params))
+    return spark.read.parquet(path).select(*HISTORY_COLUMNS)

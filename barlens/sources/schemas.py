@@ -66,12 +66,30 @@ API_REQUESTS = _schema(
     ("body", StringType()),
 )
 
+STORE_VERSIONS = _schema(
+    ("version_id", LongType()),
+    ("store", StringType()),
+    ("bucket", IntegerType()),
+    ("committed_at", TimestampType()),
+    ("bars", LongType()),
+    ("bytes", LongType()),
+)
+
+REFRESH_RUNS = _schema(
+    ("run_id", LongType()),
+    ("store", StringType()),
+    ("started_at", TimestampType()),
+    ("ended_at", TimestampType()),
+)
+
 TABLES = {
     "daily_bars": DAILY_BARS,
     "bar_feed": BAR_FEED,
     "security_info": SECURITY_INFO,
     "watchlist_text": WATCHLIST_TEXT,
     "api_requests": API_REQUESTS,
+    "store_versions": STORE_VERSIONS,
+    "refresh_runs": REFRESH_RUNS,
 }
 
 # Shape of the report columns shared by the analysis outputs.
@@ -90,8 +108,10 @@ __all__ = [
     "API_REQUESTS",
     "BAR_FEED",
     "DAILY_BARS",
+    "REFRESH_RUNS",
     "REPORT_FIELDS",
     "SECURITY_INFO",
+    "STORE_VERSIONS",
     "TABLES",
     "WATCHLIST_TEXT",
 ]

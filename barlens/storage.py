@@ -37,6 +37,23 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
 
 
+def file_system(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and the file system it lies on."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file, or the newest one in the folder, was last written, in milliseconds."""
+    hadoop_path, fs = file_system(spark, path)
+    return max([f.getModificationTime() for f in fs.listStatus(hadoop_path)], default=0)
+
+
 def input_tag(data_dir: str) -> str:
     """A folder name for outputs derived from ``data_dir``: its base name plus a hash of the
     full path, so two inputs with the same base name never share written state."""

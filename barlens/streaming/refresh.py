@@ -38,7 +38,7 @@ from barlens.sources.bars import scan_daily_bars
 from barlens.sources.feed import valid_feed_bars
 from barlens.sources.schemas import BAR_FEED, DAILY_BARS
 from barlens.sources.tables import read_table
-from barlens.storage import input_tag, work_path
+from barlens.storage import exists, file_system, input_tag, modified_at, work_path
 
 STORE_BUCKETS = 16
 
@@ -101,7 +101,7 @@ QUOTE_SCHEMA = StructType(
 
 def read_quotes(spark: SparkSession, out: str) -> DataFrame:
     """Current quotes from the batch outputs (each symbol's newest version wins)."""
-    if not _exists(spark, out):
+    if not exists(spark, out):
         return spark.createDataFrame([], QUOTE_SCHEMA)
     rows = spark.read.parquet(out)
     rank = F.struct("date", "fetched_at", "fetch_id")
@@ -113,17 +113,6 @@ def _bucket(symbol, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path, fs = _hadoop_fs(spark, path)
-    return fs.exists(hadoop_path)
-
-
 BASE_VERSION = -1
 
 
@@ -133,7 +122,7 @@ def store_versions(spark: SparkSession, store_path: str, before: int) -> dict[in
     Read from the folder names ``batch_id=<v>/bucket=<b>`` alone: one entry per
     version and bucket, a bounded listing.
     """
-    pattern, fs = _hadoop_fs(spark, f"{store_path}/batch_id=*/bucket=*")
+    pattern, fs = file_system(spark, f"{store_path}/batch_id=*/bucket=*")
     latest: dict[int, int] = {}
     for status in fs.globStatus(pattern) or []:
         bucket_dir = status.getPath()
@@ -144,6 +133,20 @@ def store_versions(spark: SparkSession, store_path: str, before: int) -> dict[in
     return latest
 
 
+def drop_superseded(spark: SparkSession, store_path: str, made: set[tuple[int, int]], before: int) -> None:
+    """Delete the versions that batch ``before`` and later ones can't read any more.
+
+    Call it as batch ``before`` starts: earlier batches are committed by then and never replayed, and it reads
+    only each bucket's latest version below its own. ``made`` lists the (version, bucket) folders that this run
+    wrote; only they are deleted, and taken off the list. The base version always stays.
+    """
+    latest = store_versions(spark, store_path, before)
+    for version, bucket in [x for x in made if x[0] < latest.get(x[1], BASE_VERSION)]:
+        folder, fs = file_system(spark, f"{store_path}/batch_id={version}/bucket={bucket}")
+        fs.delete(folder, True)
+        made.discard((version, bucket))
+
+
 def bootstrap_store(spark: SparkSession, stored: DataFrame, store_path: str, buckets: int) -> None:
     """Write the stored history once as the base version of the bucket-partitioned store.
 
@@ -151,7 +154,7 @@ def bootstrap_store(spark: SparkSession, stored: DataFrame, store_path: str, buc
     restart does not redo it; an interrupted copy is simply rewritten.
     """
     base = f"{store_path}/batch_id={BASE_VERSION}"
-    if _exists(spark, f"{base}/_SUCCESS"):
+    if exists(spark, f"{base}/_SUCCESS"):
         return
     rows = merge.store_rows(stored).withColumn("bucket", _bucket("symbol", buckets))
     rows.write.mode("overwrite").partitionBy("bucket").parquet(base)
@@ -174,15 +177,17 @@ def refresh_stream(
     bucket it touches, merges its valid rows (newest version per
     (symbol, date)) and writes those buckets as version ``n``. A replayed
     batch reads the same versions and overwrites its own, so every write is
-    idempotent. State and outputs live in the work folder ``streams/<name>``.
+    idempotent. Versions of this run that no batch can read any more are deleted. State and outputs live in the work folder ``streams/<name>``.
     Returns the current result table after all available files.
     """
     root = work_path(spark, "streams", name)
     store_path, out_path = f"{root}/store", f"{root}/results"
     bootstrap_store(spark, stored, store_path, buckets)
+    made: set[tuple[int, int]] = set()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        drop_superseded(session, store_path, made, before=batch_id)
         # The batch's valid rows are read three times below; keep them for the batch only. A lost
         # executor recomputes its share from the batch's files.
         valid = valid_feed_bars(batch).withColumn("bucket", _bucket("symbol", buckets))
@@ -209,6 +214,7 @@ def refresh_stream(
         merged.withColumn("bucket", _bucket("symbol", buckets)).write.mode("overwrite").partitionBy(
             "bucket"
         ).parquet(version)
+        made.update((batch_id, b) for b in touched_buckets)
         touched = valid.select("symbol").distinct()
         bars = session.read.schema(STORE_SCHEMA).parquet(version).join(touched, "symbol", "left_semi")
         # A touched symbol without a result gets a row as well, which supersedes its earlier one.
@@ -217,7 +223,7 @@ def refresh_stream(
         result.write.mode("overwrite").parquet(_batch_path(out_path, batch_id))
 
     _run(feed.writeStream.foreachBatch(process), f"{root}/checkpoint")
-    if not _exists(spark, out_path):
+    if not exists(spark, out_path):
         # No batch has had a valid row yet: an empty result with the computed columns.
         empty = spark.createDataFrame([], STORE_SCHEMA).select(*merge.STORE_COLUMNS)
         return spark.createDataFrame([], compute(empty).schema)
@@ -235,16 +241,16 @@ def read_latest_results(spark: SparkSession, out_path: str) -> DataFrame:
 def _refresh_name(spark: SparkSession, data_dir: str, job: str) -> str:
     """Name of a refresh stream's state. It depends on the stored history's files, so that a stream whose history
     has changed starts afresh from the new one."""
-    hadoop_path, fs = _hadoop_fs(spark, f"{data_dir.rstrip('/')}/daily_bars.parquet")
-    summary = fs.getContentSummary(hadoop_path)
-    changed = max([f.getModificationTime() for f in fs.listStatus(hadoop_path)], default=0)
+    path = f"{data_dir.rstrip('/')}/daily_bars.parquet"
+    hadoop_path, fs = file_system(spark, path)
+    summary, changed = fs.getContentSummary(hadoop_path), modified_at(spark, path)
     return f"{input_tag(data_dir)}/{job}-{summary.getFileCount()}-{summary.getLength()}-{changed}"
 
 
 def _feed_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed table of ``data_dir`` as a stream: its folder of files, or the single file."""
     path = f"{data_dir.rstrip('/')}/bar_feed.parquet"
-    hadoop_path, fs = _hadoop_fs(spark, path)
+    hadoop_path, fs = file_system(spark, path)
     if fs.getFileStatus(hadoop_path).isDirectory():
         return feed_stream(spark, path)
     return feed_stream(spark, data_dir, file_glob="bar_feed.parquet")

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("daily_bars", "bar_feed", "security_info", "watchlist_text", "api_requests")
+TABLES = ("daily_bars", "bar_feed", "security_info", "watchlist_text", "api_requests", "store_versions", "refresh_runs")
 
 
 def data_root() -> str:
