@@ -1,9 +1,9 @@
 """Removal of lines that an earlier document already has, by pairwise alignment.
 
-**Pairs.** Documents that share a rare line overlap. A line that many documents have says little by
-itself; together with the line behind it, it is rare again, or both belong to a text with many copies.
-Every later document is paired with the first one that has the line (or the two lines), so there are
-at most as many pairs as lines, however many copies a text has.
+**Pairs.** Documents that share a line overlap. Every later document is paired with the first one that has
+the line, so that the line can go however many documents have it. The first document with a common line may
+share nothing else, so each line also makes a pair together with the line behind it. There are at most two
+pairs for each line, however many copies a text has.
 
 **Alignment.** Each pair is aligned by patience diff: lines that occur once in either document anchor
 the alignment in their longest common order, and equal lines around the anchors extend it. Common
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from barlens.llm.common import attached, staged, table, with_text
 
-#: A line in more documents than this only counts together with its neighbour.
-RARE = 20
 #: Words a common block must have.
 MIN_WORDS = 5
 
@@ -106,7 +104,7 @@ def _masks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(masks, pa.list_(pa.bool_()))], names=["doc_id", "gone"])
 
 
-def repeated_lines(docs: DataFrame, rare: int = RARE, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Per document that loses lines: ``doc_id`` and ``gone``, for each line up to the last of these whether it goes.
 
     Lines are compared without white space around them. Blank lines never make a pair, but can lie within
@@ -130,10 +128,9 @@ def repeated_lines(docs: DataFrame, rare: int = RARE, min_words: int = MIN_WORDS
         of_doc = both.select(F.col(key).alias("key"), "doc_id").distinct()
         return of_doc.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
 
-    rare_lines, doubles = staged(firsts("single").where(F.col("n") <= rare), "rare"), staged(firsts("double"), "doubles")
     pairs = [
-        both.select(F.col(key).alias("key"), "doc_id").join(found, "key").where("first < doc_id").select("doc_id", "first")
-        for key, found in (("single", rare_lines), ("double", doubles))
+        both.select(F.col(key).alias("key"), "doc_id").join(staged(firsts(key), f"{key}s"), "key").where("first < doc_id").select("doc_id", "first")
+        for key in ("single", "double")
     ]
     pairs = staged(pairs[0].unionAll(pairs[1]).distinct(), "pairs")
     earlier = sequences.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier"))
@@ -141,9 +138,9 @@ def repeated_lines(docs: DataFrame, rare: int = RARE, min_words: int = MIN_WORDS
     return aligned.mapInArrow(_align_pairs(min_words), "doc_id long, place int").groupBy("doc_id").agg(F.collect_set("place").alias("places")).mapInArrow(_masks, "doc_id long, gone array<boolean>")
 
 
-def remove_repeated_lines(docs: DataFrame, rare: int = RARE, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents with all their columns, and the repeated lines gone from ``text`` (null stays null)."""
-    found = attached(docs, staged(repeated_lines(docs, rare, min_words), "gone"))
+    found = attached(docs, staged(repeated_lines(docs, min_words), "gone"))
     kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, k: ~F.coalesce(F.get("gone", k), F.lit(False))), "\n")
     return with_text(found, F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept))
 

@@ -91,6 +91,14 @@ def test_repeated_lines_go_from_the_later_document(spark):
     assert all("a b c" not in r[1] and r[2] == len(r[1]) for r in got if r[0] == 4)
 
 
+def test_a_line_goes_however_many_documents_have_it(spark):
+    # Texts made up for this test: a notice before different text each time.
+    notice = "all rights reserved by the publisher"
+    docs = spark.createDataFrame([(i, f"{notice}\nchapter{i} begins") for i in range(40)], "doc_id long, text string")
+    got = dict(tuple(r) for r in lines.remove_repeated_lines(docs).collect())
+    assert got == {i: f"chapter{i} begins" if i else f"{notice}\nchapter0 begins" for i in range(40)}
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     found = languages.document_languages(spark, sf_dir).where("held_out").join(docs, "doc_id").selectExpr("avg(int(lang = lang_pred))").first()[0]
