@@ -7,8 +7,9 @@ each other, until few lists still change. Neighbours of at least the threshold a
 Short lists can't hold all links of a vector in a dense group. If all its neighbours are links, its list
 is saturated and enlarged to the whole component, which is compared block by block.
 
-A fixed number of vectors, compared with all others, audits the graph. While it misses links, the search is
-repeated with longer lists.
+A fixed number of vectors, compared with all others, audits the graph. Half the judgement is by vector, half by
+component, so that a dense group can't hide what is missed elsewhere. While links are missed, the search is repeated
+with longer lists.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ CELL = 256
 STARTS = 6
 #: The refinement ends when no more than this share of the lists' entries is new.
 SETTLED = 0.01
-#: The audit's vectors, and the share of their links that must be found.
+#: How many vectors each of the audit's samples has, and the share of their links that must be found.
 AUDITED, RECALL = 200, 0.99
 
 _EDGES = "vec_id long, next long, cosine double"
@@ -163,9 +164,18 @@ def _links_within(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def audit(vectors: DataFrame, joined: DataFrame, threshold: float) -> float:
-    """The share of true links of ``AUDITED`` vectors whose ends are in one component."""
-    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).collect()
-    ids, units = np.array([r["vec_id"] for r in drawn]), [bytes(r["unit"]) for r in drawn]
+    """The share of a vector's true links whose ends are in one component, averaged over vectors that have links.
+
+    The smaller of two averages: over vectors drawn from all, and over components, each with one vector drawn
+    from it. A vector that the search left without links is a component of its own.
+    """
+    of = vectors.select(F.col("vec_id").alias("node")).join(joined, "node", "left")
+    of = staged(of.select("node", F.xxhash64("node").alias("draw"), "component"), "audited")
+    linked, alone = of.where("component IS NOT NULL"), of.where("component IS NULL")
+    one_each = linked.groupBy("component").agg(F.min(F.struct("draw", "node")).alias("one")).select("one.*")
+    samples = [[r["node"] for r in s.orderBy("draw", "node").limit(AUDITED).collect()] for s in (of, one_each, alone)]
+    drawn = vectors.where(F.col("vec_id").isin(sorted(set().union(*samples)))).collect()
+    ids, units = np.array([r["vec_id"] for r in drawn], np.int64), [bytes(r["unit"]) for r in drawn]
 
     def links(batches):
         for batch in batches:
@@ -176,8 +186,16 @@ def audit(vectors: DataFrame, joined: DataFrame, threshold: float) -> float:
 
     true = vectors.mapInArrow(links, "a long, b long")
     ends = [joined.select(F.col("node").alias(c), F.col("component").alias(f"{c}_in")) for c in ("a", "b")]
-    seen = true.join(ends[0], "a", "left").join(ends[1], "b", "left").agg(F.avg(F.coalesce(F.expr("a_in = b_in"), F.lit(False)).cast("int"))).first()[0]
-    return 1.0 if seen is None else seen
+    seen = true.join(ends[0], "a", "left").join(ends[1], "b", "left").groupBy("a").agg(F.avg(F.coalesce(F.expr("a_in = b_in"), F.lit(False)).cast("int")).alias("seen"))
+    found = {r["a"]: r["seen"] for r in seen.collect()}
+
+    def average(*parts: tuple[list[int], int]) -> float:
+        """Over samples, each with the number it stands for."""
+        known = [(found[i], size / len(sample)) for sample, size in parts for i in sample if i in found]
+        return sum(x * w for x, w in known) / sum(w for _, w in known) if known else 1.0
+
+    everything, components_, singles = samples
+    return min(average((everything, 1)), average((components_, one_each.count()), (singles, alone.count())))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD, neighbours: int = NEIGHBOURS) -> DataFrame:

@@ -86,6 +86,18 @@ def test_vector_links_match_brute_force(embeddings):
     assert vectors.near_duplicate_vectors(embeddings.limit(0)).count() == 0
 
 
+def test_audit_sees_missed_pairs_beside_a_dense_group(spark):
+    rng = np.random.default_rng(4)
+    group, pairs = rng.standard_normal(32) + 0.05 * rng.standard_normal((300, 32)), rng.standard_normal((150, 32)).repeat(2, 0)
+    units = np.concatenate([group, pairs + 0.01 * rng.standard_normal(pairs.shape)])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, u.tobytes()) for i, u in enumerate(units)], "vec_id long, unit binary")
+    joined = [(i, 0) for i in range(300)]
+    every = joined + [(i, i - i % 2) for i in range(300, 600)]
+    assert vectors.audit(rows, spark.createDataFrame(joined, "node long, component long"), 0.95) < 0.5
+    assert vectors.audit(rows, spark.createDataFrame(every, "node long, component long"), 0.95) == 1
+
+
 def test_top_matches_brute_force(embeddings):
     rows = [(i, np.floor(256 * v)) for i, v in usable(embeddings) if len(v)]
     want = set()
