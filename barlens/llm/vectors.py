@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, by NN-descent.
 
 Equal vectors are collapsed first. The others get a graph of near neighbours: it starts from vectors that
-fall on the same side of some random planes, and is refined by comparing the neighbours of every vector with
-each other, until few lists still change. Neighbours of at least the threshold are links.
+fall on the same side of some random planes, and is refined by comparing every vector, its neighbours and those
+whose neighbour it is with each other, until few lists still change. Neighbours of at least the threshold are links.
 
 Short lists can't hold all links of a vector in a dense group. If all its neighbours are links, its list
 is saturated and enlarged to the whole component, which is compared block by block.
@@ -14,6 +14,8 @@ with longer lists.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,9 @@ THRESHOLD = 0.95
 NEIGHBOURS = 10
 #: Vectors that are compared with each other at once.
 CELL = 256
-#: Random partitions the graph starts from.
-STARTS = 6
+#: Random partitions the graph starts from, at least. There are more if a pair at the threshold would else be parted
+#: in all of them with a higher probability than this.
+STARTS, PARTED = 6, 0.05
 #: The refinement ends when no more than this share of the lists' entries is new.
 SETTLED = 0.01
 #: How many vectors each of the audit's samples has, and the share of their links that must be found.
@@ -95,9 +98,9 @@ def _nearest(k: int):
 
 
 def _best(edges: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest of each vector. Spark already cuts the lists before it shuffles them."""
+    """The ``k`` nearest of each vector. A pair's cosine can differ in the last bits from cell to cell."""
     rank = F.expr("row_number() OVER (PARTITION BY vec_id ORDER BY cosine DESC, next)")
-    return edges.distinct().withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
+    return edges.groupBy("vec_id", "next").agg(F.max("cosine").alias("cosine")).withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
 
 def _compare(cells: DataFrame, k: int) -> DataFrame:
@@ -105,11 +108,27 @@ def _compare(cells: DataFrame, k: int) -> DataFrame:
     return cells.groupBy(F.pmod(F.xxhash64("cell"), F.lit(n)).alias("bucket")).applyInArrow(_nearest(k), _EDGES)
 
 
-def neighbour_graph(vectors: DataFrame, n: int, k: int) -> DataFrame:
+def _around(graph: DataFrame, k: int, turn: int) -> DataFrame:
+    """A cell for each vector, with its neighbours and those whose neighbour it is (``cell, vec_id``).
+
+    The latter can be very many. They are dealt into parts, anew each turn, and each part gets a cell.
+    """
+    listed = graph.select(F.col("next").alias("cell"), "vec_id")
+    lists = graph.select(F.col("vec_id").alias("cell"), F.col("next").alias("vec_id"))
+    centres = lists.select("cell").unionAll(listed.select("cell")).distinct().select("cell", F.col("cell").alias("vec_id"))
+    parts = staged(listed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * k)).cast("int").alias("parts")), "parts")
+    listed = listed.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(turn)), "parts").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    lists = lists.unionAll(centres).join(parts, "cell", "left").withColumn("part", every)
+    return listed.unionByName(lists).select(F.xxhash64("cell", "part").alias("cell"), "vec_id").distinct()
+
+
+def neighbour_graph(vectors: DataFrame, n: int, k: int, threshold: float = THRESHOLD) -> DataFrame:
     """Of ``n`` unit vectors (``vec_id, unit``): edges ``vec_id, next, cosine`` to the ``k`` nearest that are found."""
     bits = max(1, int(np.ceil(np.log2(max(n / CELL, 2)))))
+    together = (1 - np.arccos(threshold) / np.pi) ** bits  # the share of pairs at the threshold that no plane parts
     started = []
-    for start in range(STARTS):
+    for start in range(max(STARTS, int(np.ceil(-np.log(PARTED) / together)))):
         of = vectors.withColumn("side", _start_cells(start, bits)("unit"))
         sizes = of.groupBy("side").agg(F.ceil(F.count("*") / (2 * CELL)).alias("parts"))
         of = of.join(staged(sizes, "sides"), "side")  # a dense group shares its sides; any part of it holds near neighbours
@@ -118,10 +137,8 @@ def neighbour_graph(vectors: DataFrame, n: int, k: int) -> DataFrame:
     for more in started[1:]:
         cells = cells.unionAll(more)
     graph = staged(_best(_compare(cells, k), k), "graph")
-    while True:
-        around = graph.select(F.col("vec_id").alias("cell"), F.col("next").alias("vec_id"))
-        around = around.unionAll(graph.select(F.col("vec_id").alias("cell"), "vec_id").distinct())
-        found = _compare(around.join(vectors, "vec_id"), k)
+    for turn in count():
+        found = _compare(_around(graph, k, turn).join(vectors, "vec_id"), k)
         better = staged(_best(graph.unionAll(found), k), "graph")
         new = better.join(graph.select("vec_id", "next"), ["vec_id", "next"], "left_anti").count()
         graph = better
@@ -132,7 +149,7 @@ def neighbour_graph(vectors: DataFrame, n: int, k: int) -> DataFrame:
 def _count_links(threshold: float):
     """Links of each vector within its cell; between two parts, only those that cross."""
 
-    def count(group: pa.Table) -> pa.Table:
+    def counted(group: pa.Table) -> pa.Table:
         cell, part, a, b, ids, copies = (group[c].to_numpy() for c in ("cell", "part", "part_a", "part_b", "vec_id", "copies"))
         vectors, out = _matrix(group["unit"].to_pylist()), []
         order = np.argsort(cell, kind="stable")
@@ -149,7 +166,7 @@ def _count_links(threshold: float):
                 out.extend([(ids[left], linked @ copies[right]), (ids[right], copies[left] @ linked)])
         return pa.table([np.concatenate(x) for x in zip(*out, strict=True)], names=["vec_id", "links"])
 
-    return count
+    return counted
 
 
 def _links_within(members: DataFrame, threshold: float) -> DataFrame:
@@ -213,7 +230,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD,
     distinct = staged(copies.select(F.xxhash64("first", "unit").alias("vec_id"), "first", "copies", "unit"), "vectors")
     vectors, n, k = distinct.select("vec_id", "unit"), distinct.count(), neighbours
     while True:
-        graph = neighbour_graph(vectors, n, k)
+        graph = neighbour_graph(vectors, n, k, threshold)
         joined = staged(components(graph.where(F.col("cosine") >= threshold).select(F.col("vec_id").alias("a"), F.col("next").alias("b"))), "joined")
         if k >= n or audit(vectors, joined, threshold) >= RECALL:
             break

@@ -98,6 +98,17 @@ def test_audit_sees_missed_pairs_beside_a_dense_group(spark):
     assert vectors.audit(rows, spark.createDataFrame(every, "node long, component long"), 0.95) == 1
 
 
+def test_isolated_pairs_are_found_without_the_audit(spark, monkeypatch):
+    # Small cells part as many pairs as a large table's planes do.
+    monkeypatch.setattr(vectors, "CELL", 8)
+    monkeypatch.setattr(vectors, "RECALL", 0)
+    rng = np.random.default_rng(6)
+    a, b = np.linalg.qr(rng.standard_normal((1500, 16, 2)))[0].transpose(2, 0, 1)
+    pairs = np.stack([a, 0.955 * a + np.sqrt(1 - 0.955**2) * b], 1).reshape(-1, 16)
+    found = vectors.near_duplicate_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(pairs)], "vec_id long, embedding array<double>"))
+    assert found.where("n_links > 0").count() >= 0.995 * len(pairs)
+
+
 def test_top_matches_brute_force(embeddings):
     rows = [(i, np.floor(256 * v)) for i, v in usable(embeddings) if len(v)]
     want = set()
