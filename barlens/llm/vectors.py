@@ -4,8 +4,10 @@ Equal vectors are collapsed first. The others get a graph of near neighbours: it
 fall on the same side of some random planes, and is refined by comparing every vector, its neighbours and those
 whose neighbour it is with each other, until few lists still change. Neighbours of at least the threshold are links.
 
-Short lists can't hold all links of a vector in a dense group. If all its neighbours are links, its list
-is saturated and enlarged to the whole component, which is compared block by block.
+Short lists can't hold all links of a vector in a dense group. If all its neighbours are links, its list is
+saturated, and links to other groups may have found no place in it. Such vectors get a second list, only for
+neighbours outside their own component, and are searched again until no components merge. Links are then counted
+within whole components, block by block.
 
 A fixed number of vectors, compared with all others, audits the graph. Half the judgement is by vector, half by
 component, so that a dense group can't hide what is missed elsewhere. While links are missed, the search is repeated
@@ -74,23 +76,25 @@ def _start_cells(start: int, bits: int):
 
 
 def _nearest(k: int):
-    """Within each cell of the group, every vector's ``k`` nearest."""
+    """Within each cell of the group, every vector's ``k`` nearest of other components."""
 
     def nearest(group: pa.Table) -> pa.Table:
-        cell, ids = group["cell"].to_numpy(), group["vec_id"].to_numpy()
+        cell, ids, of = (group[c].to_numpy() for c in ("cell", "vec_id", "component"))
         order = np.argsort(cell, kind="stable")
         vectors = _matrix(group["unit"].to_pylist())[order]
-        cell, ids = cell[order], ids[order]
+        cell, ids, of = cell[order], ids[order], of[order]
         edges = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])).tolist() + [len(cell)]
         found: list[tuple] = []
         for a, b in zip(edges, edges[1:], strict=False):
             if b - a < 2:
                 continue
             cosine = vectors[a:b] @ vectors[a:b].T
-            np.fill_diagonal(cosine, -2)
+            cosine[of[a:b, None] == of[a:b]] = -2
             n = min(k, b - a - 1)
             best = np.argpartition(-cosine, n - 1, axis=1)[:, :n]
-            found.append((np.repeat(ids[a:b], n), ids[a:b][best].ravel(), np.take_along_axis(cosine, best, 1).ravel()))
+            near = np.take_along_axis(cosine, best, 1).ravel()
+            other = near > -2
+            found.append((np.repeat(ids[a:b], n)[other], ids[a:b][best].ravel()[other], near[other]))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         return pa.table(columns, names=["vec_id", "next", "cosine"])
 
@@ -123,8 +127,9 @@ def _around(graph: DataFrame, k: int, turn: int) -> DataFrame:
     return listed.unionByName(lists).select(F.xxhash64("cell", "part").alias("cell"), "vec_id").distinct()
 
 
-def neighbour_graph(vectors: DataFrame, n: int, k: int, threshold: float = THRESHOLD) -> DataFrame:
-    """Of ``n`` unit vectors (``vec_id, unit``): edges ``vec_id, next, cosine`` to the ``k`` nearest that are found."""
+def neighbour_graph(vectors: DataFrame, n: int, k: int, threshold: float = THRESHOLD, within: DataFrame | None = None) -> DataFrame:
+    """Of ``n`` unit vectors (``vec_id, component, unit``): edges ``vec_id, next, cosine`` to the ``k`` nearest of other
+    components that are found. The search also follows ``within``, known edges inside the components."""
     bits = max(1, int(np.ceil(np.log2(max(n / CELL, 2)))))
     together = (1 - np.arccos(threshold) / np.pi) ** bits  # the share of pairs at the threshold that no plane parts
     started = []
@@ -132,13 +137,14 @@ def neighbour_graph(vectors: DataFrame, n: int, k: int, threshold: float = THRES
         of = vectors.withColumn("side", _start_cells(start, bits)("unit"))
         sizes = of.groupBy("side").agg(F.ceil(F.count("*") / (2 * CELL)).alias("parts"))
         of = of.join(staged(sizes, "sides"), "side")  # a dense group shares its sides; any part of it holds near neighbours
-        started.append(of.select("vec_id", "unit", F.xxhash64(F.lit(start), "side", F.pmod(F.xxhash64("vec_id", F.lit(start)), "parts")).alias("cell")))
+        started.append(of.select("vec_id", "component", "unit", F.xxhash64(F.lit(start), "side", F.pmod(F.xxhash64("vec_id", F.lit(start)), "parts")).alias("cell")))
     cells = started[0]
     for more in started[1:]:
         cells = cells.unionAll(more)
     graph = staged(_best(_compare(cells, k), k), "graph")
     for turn in count():
-        found = _compare(_around(graph, k, turn).join(vectors, "vec_id"), k)
+        known = graph if within is None else graph.unionByName(within)
+        found = _compare(_around(known, k, turn).join(vectors, "vec_id"), k)
         better = staged(_best(graph.unionAll(found), k), "graph")
         new = better.join(graph.select("vec_id", "next"), ["vec_id", "next"], "left_anti").count()
         graph = better
@@ -146,6 +152,26 @@ def neighbour_graph(vectors: DataFrame, n: int, k: int, threshold: float = THRES
             return graph
 
 
+def linked_components(vectors: DataFrame, n: int, k: int, threshold: float) -> DataFrame:
+    """Of ``n`` unit vectors (``vec_id, unit``): ``node, component`` of those with links, from lists of ``k`` neighbours."""
+    graph = neighbour_graph(vectors.withColumn("component", F.col("vec_id")), n, k, threshold)
+    links = graph.where(F.col("cosine") >= threshold)
+    saturated = staged(links.groupBy("vec_id").count().where(F.col("count") >= k).select("vec_id"), "saturated")
+    within = staged(links.join(saturated, "vec_id").join(saturated.withColumnRenamed("vec_id", "next"), "next"), "within")
+    links = links.select(F.col("vec_id").alias("a"), F.col("next").alias("b"))
+    while True:
+        joined = staged(components(links), "joined")
+        crowded = saturated.join(joined.withColumnRenamed("node", "vec_id"), "vec_id")
+        members, groups = crowded.agg(F.count("*"), F.count_distinct("component")).first()
+        if groups < 2:
+            return joined
+        outward = neighbour_graph(staged(crowded.join(vectors, "vec_id"), "crowded"), members, k, threshold, within)
+        merging = outward.where(F.col("cosine") >= threshold).select(F.col("vec_id").alias("a"), F.col("next").alias("b"))
+        if merging.isEmpty():
+            return joined
+        links = joined.selectExpr("node AS a", "component AS b").unionAll(merging)
+
+
 def _count_links(threshold: float):
     """Links of each vector within its cell; between two parts, only those that cross."""
 
@@ -230,8 +256,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD,
     distinct = staged(copies.select(F.xxhash64("first", "unit").alias("vec_id"), "first", "copies", "unit"), "vectors")
     vectors, n, k = distinct.select("vec_id", "unit"), distinct.count(), neighbours
     while True:
-        graph = neighbour_graph(vectors, n, k, threshold)
-        joined = staged(components(graph.where(F.col("cosine") >= threshold).select(F.col("vec_id").alias("a"), F.col("next").alias("b"))), "joined")
+        joined = linked_components(vectors, n, k, threshold)
         if k >= n or audit(vectors, joined, threshold) >= RECALL:
             break
         k *= 2

@@ -109,6 +109,17 @@ def test_isolated_pairs_are_found_without_the_audit(spark, monkeypatch):
     assert found.where("n_links > 0").count() >= 0.995 * len(pairs)
 
 
+def test_dense_groups_joined_by_weaker_links(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "RECALL", 0)  # the search alone, without the audit
+    rng = np.random.default_rng(8)
+    turned = np.zeros((2, 16))
+    turned[:, 0], turned[1, 1] = 1, np.tan(np.arccos(0.96))
+    groups = (turned / np.linalg.norm(turned, axis=1, keepdims=True)).repeat(15, 0) + 0.001 * rng.standard_normal((30, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(groups)]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {tuple(r)[1:3] for r in found.collect()} == {(29, 0)}
+
+
 def test_top_matches_brute_force(embeddings):
     rows = [(i, np.floor(256 * v)) for i, v in usable(embeddings) if len(v)]
     want = set()
