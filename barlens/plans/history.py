@@ -1,8 +1,8 @@
 """Increments of the exported indicator history, instead of a new export after every delivery of bars.
 
 An increment is two tables: the symbols with a changed week, each with the first one, and their rows from that
-week on. The export itself is never rewritten: :func:`with_increment` lays an increment over it, and the next
-increment continues from there.
+week on. :func:`with_increment` lays them over the export, which gives its next version; the version before stays
+as it is. Readers take the newest version (:func:`last_export`), and the next increment continues from there.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from barlens.plans.reports import HISTORY_COLUMNS, RESUME_COLUMNS, export_indica
 from barlens.sources.bars import scan_daily_bars
 from barlens.sources.feed import valid_feed_bars
 from barlens.sources.tables import read_table, table_path
-from barlens.storage import exists, materialize, modified_at, work_path, write_and_read
+from barlens.storage import exists, input_tag, materialize, modified_at, subfolders, work_path, write_and_read
 
 BAR = ("open", "high", "low", "close", "volume")
 
@@ -56,13 +56,27 @@ def with_increment(history: DataFrame, changes: DataFrame, rows: DataFrame) -> D
     return kept.select(*history.columns).unionByName(rows)
 
 
-def last_export(spark: SparkSession, data_dir: str, params: AnalysisParams) -> DataFrame:
-    """The exported history of the stored bars. It is exported first if there is none, or if the bars are newer."""
-    path = work_path(spark, "exports", history_name(data_dir, params))
-    done = f"{path}/_SUCCESS"
-    if not exists(spark, done) or modified_at(spark, done) <= modified_at(spark, table_path(data_dir, "daily_bars")):
+def versions_path(spark: SparkSession, data_dir: str) -> str:
+    return work_path(spark, "exports", input_tag(data_dir), "indicator_history_versions")
+
+
+def export_versions(spark: SparkSession, data_dir: str, params: AnalysisParams) -> list[str]:
+    """The folders of the exported history, oldest first: the full export of the stored bars, then the versions that
+    increments made of it. It is exported first if there is none, or if the bars are newer than all versions."""
+    full, root = work_path(spark, "exports", history_name(data_dir, params)), versions_path(spark, data_dir)
+    exported = modified_at(spark, f"{full}/_SUCCESS") if exists(spark, f"{full}/_SUCCESS") else -1
+    made = [f"{root}/{name}" for name in subfolders(spark, root) if exists(spark, f"{root}/{name}/_SUCCESS")]
+    made = [path for path in made if exported >= 0 and modified_at(spark, f"{path}/_SUCCESS") > exported]
+    newest = modified_at(spark, f"{made[-1]}/_SUCCESS") if made else exported
+    if newest <= modified_at(spark, table_path(data_dir, "daily_bars")):
         export_indicator_history(spark, data_dir, params)
-    return spark.read.parquet(path)
+        made = []
+    return [full, *made]
+
+
+def last_export(spark: SparkSession, data_dir: str, params: AnalysisParams) -> DataFrame:
+    """The newest version of the exported history."""
+    return spark.read.parquet(export_versions(spark, data_dir, params)[-1])
 
 
 def indicator_history_increment(
@@ -70,12 +84,24 @@ def indicator_history_increment(
 ) -> DataFrame:
     """Bring the exported history up to date with the vendor feed and return the rows that are new or replaced.
 
-    The increment is written beside the export, in ``changes`` and ``rows``, and replaced by a rerun, which
-    compares with the same export and so finds the same.
+    The increment is written beside the export, in ``changes`` and ``rows``, and the history with it as the export's
+    next version. A rerun without a new delivery compares with the same version as the run before, so it finds
+    the same and writes the same version again.
     """
-    history = last_export(spark, data_dir, before)
+    versions = export_versions(spark, data_dir, before)
+    as_of, newest = f"as_of={now.as_of.isoformat()}", versions[-1]
+    delivered = max(modified_at(spark, table_path(data_dir, name)) for name in ("daily_bars", "bar_feed"))
+    if len(versions) > 1 and newest.endswith(as_of) and modified_at(spark, f"{newest}/_SUCCESS") > delivered:
+        history, version = spark.read.parquet(versions[-2]), newest.rsplit("/", 1)[-1]
+    else:
+        number = max([int(name.split("_")[0]) for name in subfolders(spark, versions_path(spark, data_dir))], default=0) + 1
+        history, version = spark.read.parquet(newest), f"{number:08d}_{as_of}"
     merged = merge_bars(read_table(spark, data_dir, "daily_bars"), valid_feed_bars(read_table(spark, data_dir, "bar_feed")))
     weekly = materialize(weekly_bars(scan_daily_bars(merged, now)))
     name = f"{history_name(data_dir, now)}_increment"
     changes = write_and_read(first_changes(history, weekly), "exports", name, "changes")
-    return spark.read.parquet(export_indicators(changed_rows(history, weekly, changes, now), f"{name}/rows")).select(*HISTORY_COLUMNS)
+    # With the schema given, an increment without rows can be read too.
+    rows = spark.read.schema(history.schema).parquet(export_indicators(changed_rows(history, weekly, changes, now), f"{name}/rows"))
+    updated = with_increment(history, changes, rows).repartition("symbol")
+    export_indicators(updated, f"{input_tag(data_dir)}/indicator_history_versions/{version}")
+    return rows.select(*HISTORY_COLUMNS)

@@ -54,6 +54,12 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return max([f.getModificationTime() for f in fs.listStatus(hadoop_path)], default=0)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``, in order; none if it doesn't exist."""
+    hadoop_path, fs = file_system(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hadoop_path) if f.isDirectory()) if fs.exists(hadoop_path) else []
+
+
 def input_tag(data_dir: str) -> str:
     """A folder name for outputs derived from ``data_dir``: its base name plus a hash of the
     full path, so two inputs with the same base name never share written state."""

@@ -55,6 +55,21 @@ def test_increment_completes_the_export(spark, request, folder):
     assert rows_of(history.indicator_history_increment(spark, data_dir)) == rows
 
 
+def test_next_increment_continues_from_the_last(spark, sf_dir, tmp_path):
+    # Deliveries made up from the given feed: first half of it, then all, then the same once more.
+    data_dir, feed = str(tmp_path), read_table(spark, sf_dir, "bar_feed")
+    read_table(spark, sf_dir, "daily_bars").write.parquet(f"{data_dir}/daily_bars.parquet")
+    for part, rows in ((feed.where("fetch_id % 2 = 0"), True), (feed, True), (feed, False)):
+        part.write.mode("overwrite").parquet(f"{data_dir}/bar_feed.parquet")
+        before = rows_of(history.last_export(spark, data_dir, STORE_PARAMS))
+        increment = rows_of(history.indicator_history_increment(spark, data_dir))
+        merged = merge_bars(read_table(spark, data_dir, "daily_bars"), valid_feed_bars(read_table(spark, data_dir, "bar_feed")))
+        expected = rows_of(full_history(weekly_bars(scan_daily_bars(merged, FEED_PARAMS)), FEED_PARAMS))
+        after = rows_of(history.last_export(spark, data_dir, STORE_PARAMS))
+        assert_same(after, expected)
+        assert bool(increment) == rows and (before != after) == rows
+
+
 def test_changed_new_and_lost_weeks(spark):
     # Made-up weekly bars: A has its third week corrected, B loses its last, C is new, D stays.
     sundays = [dt.date(2026, 1, 4) + dt.timedelta(weeks=k) for k in range(40)]
