@@ -1,8 +1,8 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, folder)`` and works on all documents its predecessor kept. All but the
-last return the documents' own columns. Documents without an id pass the near-duplicate stages unchanged;
-rows that repeat an id stay or go together.
+last return the documents' own columns. The stages for lines and passages don't compare documents without an
+id, nor rows that repeat an id with each other; the one for near-duplicates compares all rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlens.llm import languages, lines, packing, repeats, simhash
-from barlens.llm.common import attached, staged, table, with_text
+from barlens.llm.common import staged, table, with_text
 
 #: Texts whose phrases are shorter than this on average are in no language that was learned.
 MIN_PHRASE_CHARS = 2.0
@@ -34,10 +34,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    found = simhash.near_duplicates(docs)
-    others = staged(found.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates").withColumn("copy", F.lit(True))
-    return attached(docs, others).where("copy IS NULL").select("row.*")
+    """Keep one row of each group of near-duplicates, whatever their ids: one with the smallest id, if any has one."""
+    key = F.xxhash64("doc_id", "text").alias("key")  # tells rows apart, except for copies with the same id
+    found = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text")).selectExpr("doc_id AS key", "component_id").distinct()
+    ids = docs.select(key, F.col("doc_id").cast("long").alias("id")).distinct()
+    first = F.min(F.struct(F.isnull("id").alias("without"), "id", "key")).alias("first")
+    kept = staged(found.join(ids, "key").groupBy("component_id").agg(first).select("first.key"), "kept")
+    rows = docs.select(key, F.struct("*").alias("row")).groupBy("key").agg(F.first("row").alias("row"))
+    return rows.join(kept.hint("merge"), "key").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,3 +17,12 @@ def test_stages_on_small_documents(spark, sf_dir):
     assert (1, clean, "en", 1, "q") in {tuple(r) for r in docs.collect()}
     assert {r["doc_id"] for r in docs.collect()} <= {1, 3, 4, None}
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf_dir).count() == docs.count()
+
+
+def test_one_row_of_each_group_of_copies_stays(spark, sf_dir):
+    # Texts made up for this test: a delivery that was loaded twice, and copies without an id.
+    texts = ["A quiet morning by the river where nobody had to hurry", "Seven engineers measured the old bridge again last winter"]
+    rows = [(2, texts[0]), (1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf_dir).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, texts[0]), (None, texts[1])]
