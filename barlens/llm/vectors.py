@@ -9,9 +9,9 @@ saturated, and links to other groups may have found no place in it. Such vectors
 neighbours outside their own component, and are searched again until no components merge. Links are then counted
 within whole components, block by block.
 
-A fixed number of vectors, compared with all others, audits the graph. Half the judgement is by vector, half by
-component, so that a dense group can't hide what is missed elsewhere. While links are missed, the search is repeated
-with longer lists.
+A fixed number of vectors, compared with all others, audits the graph. It averages by vector and by component, and
+the worse average counts, so that a dense group can't hide what is missed elsewhere. While links are missed, the
+search is repeated with longer lists.
 """
 
 from __future__ import annotations
