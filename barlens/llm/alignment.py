@@ -26,7 +26,7 @@ from barlens.llm.common import id_and_text, staged, table
 from barlens.llm.pieces import MARK, crossing_pieces
 
 #: Characters of text whose chunks are aligned together.
-TABLE_CHARS = 1 << 22
+TABLE_CHARS = 1 << 21
 #: How many chunks are encoded as one text.
 TOGETHER = 200
 #: Up to this many id pairs, their counts go to every task; beyond it, the documents' pairs are shuffled to them.
