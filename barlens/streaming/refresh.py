@@ -9,21 +9,23 @@ restart neither loses nor double-counts a file.
 * :func:`latest_quote_stream` keeps one state row per symbol in Spark's
   state store: the newest bar date and, within it, the newest version. Max is
   idempotent, so replayed files and duplicate deliveries change nothing.
-* :func:`refresh_stream` keeps a merged bar store current: the stored
-  history, copied once into hash buckets of the symbol, and after each batch
-  a new version of just the buckets the batch touched, holding the newest
-  version of every (symbol, date). It then recomputes the output only for
-  the symbols the batch touched, over their full merged history, so a
-  corrected old bar changes every later week. Each batch writes under its
-  own ``batch_id`` (overwritten on replay), and the final table takes, per
-  symbol, the row of the latest batch that touched it.
+* :func:`merge_stream` keeps a merged bar store current: the stored history in
+  parts (:mod:`barlens.parts`), of which a batch rewrites only those that it has
+  bars for, each with the newest version of every (symbol, date). It also lists
+  the symbols that a batch touched.
+* :func:`refresh_stream` reads that list as a stream in turn and recomputes the
+  output only for the touched symbols, over their full merged history, so a
+  corrected old bar changes every later week. Several outputs can share one store.
+  Each batch writes under its own ``batch_id`` (overwritten on replay), and the
+  final table takes, per symbol, the row of the latest batch that touched it.
+
+One run at a time may refresh a store.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -38,9 +40,8 @@ from barlens.sources.bars import scan_daily_bars
 from barlens.sources.feed import valid_feed_bars
 from barlens.sources.schemas import BAR_FEED, DAILY_BARS
 from barlens.sources.tables import read_table
-from barlens.storage import exists, file_system, input_tag, modified_at, work_path
-
-STORE_BUCKETS = 16
+from barlens.parts import BUCKET_BYTES, KEYS, PartTable, bucket_of, with_part
+from barlens.storage import exists, file_system, input_tag, modified_at, work_path, write_and_read
 
 # Versioned store rows: daily bar columns plus the feed version that supplied them.
 STORE_SCHEMA = StructType(
@@ -109,55 +110,36 @@ def read_quotes(spark: SparkSession, out: str) -> DataFrame:
     return best.select("symbol", *[F.col(f"q.{c}").alias(c) for c in QUOTE_FIELDS])
 
 
-def _bucket(symbol, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
-
-
-BASE_VERSION = -1
-
+def merge_stream(spark: SparkSession, feed: DataFrame, stored: DataFrame, name: str, base: str, buckets: int) -> PartTable:
+    """Merge arriving feed files into the store ``streams/<name>`` and return it.
 
-def store_versions(spark: SparkSession, store_path: str, before: int) -> dict[int, int]:
-    """Latest written version (batch id) of every bucket, counting only versions below ``before``.
-
-    Read from the folder names ``batch_id=<v>/bucket=<b>`` alone: one entry per
-    version and bucket, a bounded listing.
-    """
-    pattern, fs = file_system(spark, f"{store_path}/batch_id=*/bucket=*")
-    latest: dict[int, int] = {}
-    for status in fs.globStatus(pattern) or []:
-        bucket_dir = status.getPath()
-        bucket = int(bucket_dir.getName().split("=", 1)[1])
-        version = int(bucket_dir.getParent().getName().split("=", 1)[1])
-        if version < before and version > latest.get(bucket, BASE_VERSION - 1):
-            latest[bucket] = version
-    return latest
-
-
-def drop_superseded(spark: SparkSession, store_path: str, made: set[tuple[int, int]], before: int) -> None:
-    """Delete the versions that batch ``before`` and later ones can't read any more.
-
-    Call it as batch ``before`` starts: earlier batches are committed by then and never replayed, and it reads
-    only each bucket's latest version below its own. ``made`` lists the (version, bucket) folders that this run
-    wrote; only they are deleted, and taken off the list. The base version always stays.
+    The stored history is copied into parts once, as ``streams/<base>``, which several stores can start from. Batch
+    ``n`` writes version ``n`` of the store from the newest version below it. So a replayed batch does the same again.
     """
-    latest = store_versions(spark, store_path, before)
-    for version, bucket in [x for x in made if x[0] < latest.get(x[1], BASE_VERSION)]:
-        folder, fs = file_system(spark, f"{store_path}/batch_id={version}/bucket={bucket}")
-        fs.delete(folder, True)
-        made.discard((version, bucket))
-
+    root = work_path(spark, "streams", name)
+    history = PartTable(spark, work_path(spark, "streams", base), STORE_SCHEMA)
+    if history.last_version() is None:
+        history.write(with_part(merge.store_rows(stored), buckets), version=0)
+    store = PartTable(spark, root, STORE_SCHEMA, history)
+    if not exists(spark, f"{root}/touched"):
+        spark.createDataFrame([], "symbol string").write.parquet(f"{root}/touched")
 
-def bootstrap_store(spark: SparkSession, stored: DataFrame, store_path: str, buckets: int) -> None:
-    """Write the stored history once as the base version of the bucket-partitioned store.
+    def process(batch: DataFrame, batch_id: int) -> None:
+        store.drop_superseded(before=batch_id)
+        newest = merge.merge_versions(spark.createDataFrame([], STORE_SCHEMA), valid_feed_bars(batch))
+        arrived = write_and_read(with_part(newest, buckets), "streams", name, "arrived")
+        # At most one small row for each part reaches the driver.
+        touched = {tuple(r) for r in arrived.select(*KEYS).distinct().collect()}
+        if not touched:
+            return
+        current = store.read({key: folder for key, folder in store.parts(before=batch_id).items() if key in touched})
+        store.write(merge.merge_versions(with_part(current, buckets), arrived, KEYS), batch_id, touched)
+        # A replay lists its symbols once more, which only computes them again.
+        arrived.select("symbol").distinct().coalesce(1).write.mode("append").parquet(f"{root}/touched")
 
-    Skipped when a complete base (its ``_SUCCESS`` marker) exists, so a
-    restart does not redo it; an interrupted copy is simply rewritten.
-    """
-    base = f"{store_path}/batch_id={BASE_VERSION}"
-    if exists(spark, f"{base}/_SUCCESS"):
-        return
-    rows = merge.store_rows(stored).withColumn("bucket", _bucket("symbol", buckets))
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(base)
+    _run(feed.writeStream.foreachBatch(process), f"{root}/checkpoint")
+    store.drop_superseded()
+    return store
 
 
 def refresh_stream(
@@ -166,63 +148,35 @@ def refresh_stream(
     stored: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
     name: str,
-    buckets: int = STORE_BUCKETS,
+    store: str | None = None,
+    base: str | None = None,
+    buckets: int = 1,
 ) -> DataFrame:
     """Keep ``compute(merged bars of touched symbols)`` current as feed files arrive.
 
     ``stored`` is the stored daily history; ``compute`` maps merged daily bars
-    (schema of ``daily_bars``) of some symbols to one row per symbol. The
-    merged store lives under ``root/store`` as versions of hash buckets of
-    the symbol: batch ``n`` reads the latest version below ``n`` of each
-    bucket it touches, merges its valid rows (newest version per
-    (symbol, date)) and writes those buckets as version ``n``. A replayed
-    batch reads the same versions and overwrites its own, so every write is
-    idempotent. Versions of this run that no batch can read any more are deleted. State and outputs live in the work folder ``streams/<name>``.
-    Returns the current result table after all available files.
+    (schema of ``daily_bars``) of some symbols to one row per symbol. State and
+    outputs live in the work folder ``streams/<name>``, the merged bars in
+    ``store`` and the stored ones in ``base``, by default below it. Returns the
+    current result table after all available files.
     """
     root = work_path(spark, "streams", name)
-    store_path, out_path = f"{root}/store", f"{root}/results"
-    bootstrap_store(spark, stored, store_path, buckets)
-    made: set[tuple[int, int]] = set()
+    merged = merge_stream(spark, feed, stored, store or f"{name}/store", base or f"{name}/base", buckets)
+    out_path = f"{root}/results"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        drop_superseded(session, store_path, made, before=batch_id)
-        # The batch's valid rows are read three times below; keep them for the batch only. A lost
-        # executor recomputes its share from the batch's files.
-        valid = valid_feed_bars(batch).withColumn("bucket", _bucket("symbol", buckets))
-        valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _merge_batch(session, valid, batch_id)
-        finally:
-            valid.unpersist()
-
-    def _merge_batch(session: SparkSession, valid: DataFrame, batch_id: int) -> None:
-        # At most ``buckets`` small integers reach the driver.
-        touched_buckets = sorted(r[0] for r in valid.select("bucket").distinct().collect())
-        if not touched_buckets:
+        touched = batch.distinct()
+        in_buckets = {r[0] for r in touched.select(bucket_of("symbol", buckets)).distinct().collect()}
+        if not in_buckets:
             return
-        versions = store_versions(session, store_path, before=batch_id)
-        paths = [
-            f"{store_path}/batch_id={versions[b]}/bucket={b}" for b in touched_buckets if b in versions
-        ]
-        current = session.read.schema(STORE_SCHEMA).parquet(*paths) if paths else None
-        if current is None:
-            current = session.createDataFrame([], STORE_SCHEMA)
-        merged = merge.merge_versions(current, valid.drop("bucket"))
-        version = f"{store_path}/batch_id={batch_id}"
-        merged.withColumn("bucket", _bucket("symbol", buckets)).write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(version)
-        made.update((batch_id, b) for b in touched_buckets)
-        touched = valid.select("symbol").distinct()
-        bars = session.read.schema(STORE_SCHEMA).parquet(version).join(touched, "symbol", "left_semi")
+        bars = merged.read({key: folder for key, folder in merged.parts().items() if key[0] in in_buckets})
         # A touched symbol without a result gets a row as well, which supersedes its earlier one.
-        found = compute(bars.select(*merge.STORE_COLUMNS)).withColumn("present", F.lit(True))
+        found = compute(bars.join(touched, "symbol", "left_semi").select(*merge.STORE_COLUMNS)).withColumn("present", F.lit(True))
         result = touched.join(found, "symbol", "left").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         result.write.mode("overwrite").parquet(_batch_path(out_path, batch_id))
 
-    _run(feed.writeStream.foreachBatch(process), f"{root}/checkpoint")
+    touched = spark.readStream.schema("symbol string").parquet(f"{merged.root}/touched")
+    _run(touched.writeStream.foreachBatch(process), f"{root}/checkpoint")
     if not exists(spark, out_path):
         # No batch has had a valid row yet: an empty result with the computed columns.
         empty = spark.createDataFrame([], STORE_SCHEMA).select(*merge.STORE_COLUMNS)
@@ -238,13 +192,19 @@ def read_latest_results(spark: SparkSession, out_path: str) -> DataFrame:
     return latest.where("r.present").select("symbol", "r.*").drop("present")
 
 
-def _refresh_name(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Name of a refresh stream's state. It depends on the stored history's files, so that a stream whose history
-    has changed starts afresh from the new one."""
-    path = f"{data_dir.rstrip('/')}/daily_bars.parquet"
+def _state_of(spark: SparkSession, path: str) -> str:
+    """Names the present content of a file, or of a folder's files."""
+    hadoop_path, fs = file_system(spark, path)
+    summary = fs.getContentSummary(hadoop_path)
+    return f"{summary.getFileCount()}-{summary.getLength()}-{modified_at(spark, path)}"
+
+
+def _feed_name(spark: SparkSession, data_dir: str) -> str:
+    """Names the feed for a stream's state. A folder takes in further files; a single file is a feed of its own, so
+    that a stream starts afresh when another delivery replaces it."""
+    path = f"{data_dir.rstrip('/')}/bar_feed.parquet"
     hadoop_path, fs = file_system(spark, path)
-    summary, changed = fs.getContentSummary(hadoop_path), modified_at(spark, path)
-    return f"{input_tag(data_dir)}/{job}-{summary.getFileCount()}-{summary.getLength()}-{changed}"
+    return "feed" if fs.getFileStatus(hadoop_path).isDirectory() else f"feed-{_state_of(spark, path)}"
 
 
 def _feed_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +218,7 @@ def _feed_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live last quote of every code, from the feed file read as a stream."""
-    return latest_quote_stream(spark, _feed_of(spark, data_dir), f"{input_tag(data_dir)}/latest_quote")
+    return latest_quote_stream(spark, _feed_of(spark, data_dir), f"{input_tag(data_dir)}/latest_quote/{_feed_name(spark, data_dir)}")
 
 
 def report_refresher(params: AnalysisParams) -> Callable[[DataFrame], DataFrame]:
@@ -278,16 +238,23 @@ def overview_refresher(info: DataFrame, params: AnalysisParams) -> Callable[[Dat
     return compute
 
 
+def _refreshed(spark: SparkSession, data_dir: str, job: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One output of the feed and stored bars of ``data_dir``; all outputs share the merged store, and all feeds the copy
+    of the stored bars. When the stored bars change, all start afresh."""
+    path = f"{data_dir.rstrip('/')}/daily_bars.parquet"
+    hadoop_path, fs = file_system(spark, path)
+    buckets = 1 + fs.getContentSummary(hadoop_path).getLength() // BUCKET_BYTES
+    bars = f"{input_tag(data_dir)}/bars-{_state_of(spark, path)}"
+    root = f"{bars}/{_feed_name(spark, data_dir)}"
+    stored = read_table(spark, data_dir, "daily_bars")
+    return refresh_stream(spark, _feed_of(spark, data_dir), stored, compute, f"{root}/{job}", f"{root}/store", f"{bars}/base", buckets)
+
+
 def refresh_reports(spark: SparkSession, data_dir: str, params: AnalysisParams = FEED_PARAMS) -> DataFrame:
     """Weekly reports of every symbol the feed touched, kept current on the merged store."""
-    stored = read_table(spark, data_dir, "daily_bars")
-    name = _refresh_name(spark, data_dir, "refresh_reports")
-    return refresh_stream(spark, _feed_of(spark, data_dir), stored, report_refresher(params), name)
+    return _refreshed(spark, data_dir, "reports", report_refresher(params))
 
 
 def refresh_overview(spark: SparkSession, data_dir: str, params: AnalysisParams = FEED_PARAMS) -> DataFrame:
     """Dashboard rows of every symbol the feed touched, kept current on the merged store."""
-    stored = read_table(spark, data_dir, "daily_bars")
-    info = read_table(spark, data_dir, "security_info")
-    name = _refresh_name(spark, data_dir, "refresh_overview")
-    return refresh_stream(spark, _feed_of(spark, data_dir), stored, overview_refresher(info, params), name)
+    return _refreshed(spark, data_dir, "overview", overview_refresher(read_table(spark, data_dir, "security_info"), params))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import math
 
 import pytest
@@ -13,6 +12,7 @@ from barlens.operators import indicators as ind
 from barlens.operators.merge import merge_bars
 from barlens.operators.resample import weekly_bars
 from barlens.params import FEED_PARAMS, STORE_PARAMS
+from barlens.parts import PartTable, superseded_parts, with_part
 from barlens.plans import history, reports
 from barlens.plans.compaction import removable_versions
 from barlens.sources.bars import scan_daily_bars
@@ -105,17 +105,47 @@ def test_compaction_keeps_what_running_refreshes_read(spark):
     assert removable_versions(left, runs).count() == 0
 
 
-def test_refresh_stream_deletes_versions_no_batch_can_read(spark, tmp_path):
+def delivery(spark, inbox, *days):
     # Made-up deliveries of one symbol: every file brings one more day.
-    inbox, name = str(tmp_path / "inbox"), f"test-{tmp_path.name}-compaction"
-    for day in range(1, 6):
-        row = (day, dt.datetime(2026, 12, 20, day), "600001", f"2026-12-0{day}", 1.0, 1.0, 1.0, 1.0, 1, 1.0, 1.0, 1.0, 1.0, 1.0)
+    for day in days:
+        row = (day.day, dt.datetime(2027, 1, 8, day.day), "600001", day.isoformat(), 1.0, 1.0, 1.0, 1.0, 1, 1.0, 1.0, 1.0, 1.0, 1.0)
         spark.createDataFrame([row], BAR_FEED).coalesce(1).write.mode("append").parquet(inbox)
-    stored = spark.createDataFrame([], DAILY_BARS)
-    result = refresh.refresh_stream(
-        spark, refresh.feed_stream(spark, inbox, max_files_per_trigger=1), stored, lambda bars: bars.groupBy("symbol").count(), name
-    )
-    assert [tuple(r) for r in result.collect()] == [("600001", 5)]
-    root = work_path(spark, "streams", name).removeprefix("file:")
-    kept = sorted(int(p.split("batch_id=")[1].split("/")[0]) for p in glob.glob(f"{root}/store/batch_id=*/bucket=*"))
-    assert kept == [3, 4]
+
+
+def test_refresh_rewrites_only_touched_parts(spark, tmp_path):
+    inbox, name = str(tmp_path / "inbox"), f"test-{tmp_path.name}-parts"
+    stored = spark.createDataFrame([("600001", dt.date(y, 3, 2), 1.0, 1.0, 1.0, 1.0, 1, 0.0) for y in (2020, 2025)], DAILY_BARS)
+
+    def refreshed():
+        feed = refresh.feed_stream(spark, inbox, max_files_per_trigger=1)
+        return [tuple(r) for r in refresh.refresh_stream(spark, feed, stored, lambda bars: bars.groupBy("symbol").count(), name).collect()]
+
+    table = PartTable(spark, work_path(spark, "streams", name, "store"), refresh.STORE_SCHEMA)
+    delivery(spark, inbox, dt.date(2025, 12, 1), dt.date(2025, 12, 2), dt.date(2025, 12, 3))
+    assert refreshed() == [("600001", 5)]
+    first = table.parts()
+    assert ["/base/" in first[0, y] for y in (2020, 2025)] == [True, False]
+    assert superseded_parts(table) == []  # versions that the same run superseded are gone
+    delivery(spark, inbox, dt.date(2026, 12, 4))
+    assert refreshed() == [("600001", 6)]
+    second = table.parts()
+    assert second.keys() - first.keys() == {(0, 2026)} and first.items() <= second.items()
+    delivery(spark, inbox, dt.date(2026, 12, 5))
+    assert refreshed() == [("600001", 7)]
+    assert superseded_parts(table) == [second[0, 2026]]  # made by an earlier run
+    assert refreshed() == [("600001", 7)]
+
+
+def test_replayed_batch_starts_from_the_version_before(spark, tmp_path):
+    name = f"test-{tmp_path.name}-replay"
+    table = PartTable(spark, work_path(spark, name), refresh.STORE_SCHEMA)
+
+    def rows(*years):
+        frame = spark.createDataFrame([("600001", dt.date(y, 3, 2), *[1.0] * 4, 1, 0.0, None, None) for y in years], refresh.STORE_SCHEMA)
+        return with_part(frame, 1)
+
+    table.write(rows(2020, 2021), 0)
+    for _ in range(2):
+        table.write(rows(2021), 1, {(0, 2020), (0, 2021)})  # 2020 loses its rows
+        assert list(table.parts()) == [(0, 2021)] and set(table.parts(before=1)) == {(0, 2020), (0, 2021)}
+        assert table.read(table.parts(before=1)).count() == 2

@@ -129,3 +129,22 @@ def test_streams_without_valid_rows_give_empty_tables(spark, sf_dir, tmp_path):
     assert reports.count() == 0 and "score" in reports.columns
     quotes = refresh.latest_quote_stream(spark, refresh.feed_stream(spark, inbox), f"test-{tmp_path.name}-q")
     assert quotes.count() == 0 and quotes.columns == ["symbol", "date", "close", "fetch_id", "fetched_at"]
+
+
+@pytest.mark.parametrize("job", [refresh.streaming_latest_quote, refresh.refresh_reports, refresh.refresh_overview])
+def test_replaced_feed_file_is_read(spark, sf_dir, tmp_path, job):
+    def deliver_feed(rows):
+        written = f"{tmp_path}/written"
+        rows.coalesce(1).write.mode("overwrite").parquet(written)
+        (file,) = [name for name in os.listdir(written) if name.endswith(".parquet")]
+        os.replace(f"{written}/{file}", f"{tmp_path}/data/bar_feed.parquet")
+
+    shutil.copytree(sf_dir, f"{tmp_path}/data", ignore=lambda _, names: [n for n in names if n not in ("daily_bars.parquet", "security_info.parquet")])
+    feed = read_table(spark, sf_dir, "bar_feed")
+    deliver_feed(feed.where("symbol LIKE '%1%'"))
+    part = job(spark, f"{tmp_path}/data").collect()
+    deliver_feed(feed)
+    whole = job(spark, f"{tmp_path}/data").collect()
+    assert 0 < len(part) < len(whole)
+    key = lambda r: r["symbol"]
+    assert sorted(map(str, whole)) == sorted(map(str, job(spark, sf_dir).collect())) and {key(r) for r in part} < {key(r) for r in whole}
