@@ -47,19 +47,18 @@ def test_increment_completes_the_export(spark, request, folder):
     assert rows and len(rows) == increment.count()
     merged = merge_bars(read_table(spark, data_dir, "daily_bars"), valid_feed_bars(read_table(spark, data_dir, "bar_feed")))
     expected = rows_of(full_history(weekly_bars(scan_daily_bars(merged, FEED_PARAMS)), FEED_PARAMS))
-    written = work_path(spark, "exports", reports.history_name(data_dir, FEED_PARAMS) + "_increment")
-    before = history.last_export(spark, data_dir, STORE_PARAMS)
-    after = history.with_increment(before, spark.read.parquet(f"{written}/changes"), spark.read.parquet(f"{written}/rows").select(*before.columns))
-    found = rows_of(after)
+    found = rows_of(history.last_export(spark, data_dir, STORE_PARAMS))
     assert_same(found, expected)
     assert rows_of(history.indicator_history_increment(spark, data_dir)) == rows
 
 
 def test_next_increment_continues_from_the_last(spark, sf_dir, tmp_path):
     # Deliveries made up from the given feed: first half of it, then all, then the same once more.
+    # At last, most of it is taken back.
     data_dir, feed = str(tmp_path), read_table(spark, sf_dir, "bar_feed")
     read_table(spark, sf_dir, "daily_bars").write.parquet(f"{data_dir}/daily_bars.parquet")
-    for part, rows in ((feed.where("fetch_id % 2 = 0"), True), (feed, True), (feed, False)):
+    half = feed.where("fetch_id % 2 = 0")
+    for part, rows in ((half, True), (feed, True), (feed, False), (half.where("symbol LIKE '%1%'"), True)):
         part.write.mode("overwrite").parquet(f"{data_dir}/bar_feed.parquet")
         before = rows_of(history.last_export(spark, data_dir, STORE_PARAMS))
         increment = rows_of(history.indicator_history_increment(spark, data_dir))
@@ -86,7 +85,7 @@ def test_changed_new_and_lost_weeks(spark):
     assert {tuple(r) for r in changes.collect()} == {("A", sundays[30]), ("B", sundays[39]), ("C", sundays[0])}
     rows = history.changed_rows(before, new, changes, STORE_PARAMS)
     assert rows_of(rows).keys() == {("A", w) for w in sundays[30:]} | {("C", w) for w in sundays[:3]}
-    found, expected = rows_of(history.with_increment(before, changes, rows), before.columns), rows_of(full_history(new, STORE_PARAMS), before.columns)
+    found, expected = rows_of(history.with_increments(before, changes.withColumn("version", F.lit("1")), rows.withColumn("version", F.lit("1"))), before.columns), rows_of(full_history(new, STORE_PARAMS), before.columns)
     assert_same(found, expected)
 
 
