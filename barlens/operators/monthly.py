@@ -19,17 +19,23 @@ from barlens.storage import materialize
 MONTH_COLUMNS = tuple(f"m{m:02d}" for m in range(1, 13))
 
 
-def monthly_returns(bars: DataFrame, params: AnalysisParams) -> DataFrame:
+def _named(aggregates: dict[str, Column] | None) -> list[Column]:
+    return [value.alias(name) for name, value in (aggregates or {}).items()]
+
+
+def monthly_returns(bars: DataFrame, params: AnalysisParams, extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per (symbol, year, month) with bars: ``n_bars`` and ``return_pct``.
 
     ``bars`` is a scan (``scan_daily_bars``). First and last are positional: a
     NULL close on the first or last day gives a NULL return. Fewer than
-    ``min_month_bars`` bars, or a zero first close, also give NULL.
+    ``min_month_bars`` bars, or a zero first close, also give NULL. ``extra``
+    aggregates over the month's bars are added as columns.
     """
     grouped = bars.groupBy("symbol", "year", "month").agg(
         F.count(F.lit(1)).alias("n_bars"),
         F.min_by("close", "date").alias("_first"),
         F.max_by("close", "date").alias("_last"),
+        *_named(extra),
     )
     raw = (safe_div("_last", "_first") - F.lit(1.0)) * F.lit(100.0)
     ret = F.when(F.col("n_bars") >= params.min_month_bars, rnd(raw, 2))
@@ -39,6 +45,7 @@ def monthly_returns(bars: DataFrame, params: AnalysisParams) -> DataFrame:
         F.col("month").cast("int").alias("month"),
         "n_bars",
         ret.alias("return_pct"),
+        *(extra or {}),
     )
 
 
@@ -85,7 +92,7 @@ def _season_stats() -> list[Column]:
 
 
 def _season_finish(stats: DataFrame) -> DataFrame:
-    n, ups = F.col("_n"), F.col("_ups")
+    n, ups = F.nullif("_n", F.lit(0)), F.col("_ups")
     return stats.withColumns(
         {
             "up_prob": F.rint(ups / n * F.lit(1000.0)) / F.lit(10.0),
@@ -99,18 +106,19 @@ def _season_finish(stats: DataFrame) -> DataFrame:
 SEASON_COLUMNS = ("up_prob", "down_prob", "avg_return", "max_return", "min_return", "up_count_label")
 
 
-def monthly_seasonality(returns: DataFrame) -> DataFrame:
+def monthly_seasonality(returns: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Per (symbol, calendar month) over the non-NULL rounded returns.
 
     ``returns`` is :func:`monthly_returns` (or the month grid: its extra cells
     are NULL and do not count). ``up_prob`` and ``down_prob`` are percentages
     with one decimal (0.0 counts as up); ``avg_return`` is the mean on whole
     hundredths; ``max_return``, ``min_return`` and the label ``ups/n``.
-    Months with no value are absent.
+    Months with no value are absent. With ``extra`` aggregates over all the
+    month's rows as further columns, they are there, with NULL statistics.
     """
-    valid = returns.where(F.col("return_pct").isNotNull())
-    stats = valid.groupBy("symbol", "month").agg(*_season_stats())
-    return _season_finish(stats).select("symbol", "month", *SEASON_COLUMNS)
+    rows = returns if extra else returns.where(F.col("return_pct").isNotNull())
+    stats = rows.groupBy("symbol", "month").agg(*_season_stats(), *_named(extra))
+    return _season_finish(stats).select("symbol", "month", *SEASON_COLUMNS, *(extra or {}))
 
 
 def market_seasonality(returns: DataFrame) -> DataFrame:
@@ -142,19 +150,25 @@ def seasonality_summary(returns: DataFrame, seasonality: DataFrame) -> DataFrame
     )
 
 
-def best_worst_month(seasonality: DataFrame) -> DataFrame:
-    """Months with the highest and lowest ``up_prob``; ties go to the earliest month."""
+def best_worst_month(seasonality: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Months with the highest and lowest ``up_prob``; ties go to the earliest month.
+
+    Months without statistics don't count. ``extra`` aggregates over all of a
+    symbol's months are added as columns.
+    """
+    known = F.col("up_prob").isNotNull()
     stats = F.struct("month", "up_prob", "avg_return", "max_return", "min_return")
     picked = seasonality.groupBy("symbol").agg(
-        F.max_by(stats, F.struct(F.col("up_prob"), -F.col("month"))).alias("b"),
-        F.min_by(stats, F.struct(F.col("up_prob"), F.col("month"))).alias("w"),
+        F.max_by(stats, F.when(known, F.struct(F.col("up_prob"), -F.col("month")))).alias("b"),
+        F.min_by(stats, F.when(known, F.struct(F.col("up_prob"), F.col("month")))).alias("w"),
+        *_named(extra),
     )
     cols = ["symbol"]
     for prefix, alias in (("b", "best"), ("w", "worst")):
         cols.append(F.col(f"{prefix}.month").alias(f"{alias}_month"))
         for field in ("up_prob", "avg_return", "max_return", "min_return"):
             cols.append(F.col(f"{prefix}.{field}").alias(f"{alias}_{field}"))
-    return picked.select(*cols)
+    return picked.select(*cols, *(extra or {}))
 
 
 def seasonality_heatmap(seasonality: DataFrame) -> DataFrame:
@@ -181,10 +195,14 @@ def monthly_heatmap(grid: DataFrame) -> DataFrame:
     return grid.select("symbol", "year", "month", "return_pct", direction.alias("direction"))
 
 
+def expected_months(params: AnalysisParams) -> Column:
+    """All months from the start year through the ``as_of`` year."""
+    return F.lit((params.as_of.year - params.start.year + 1) * 12).cast("int")
+
+
 def data_completeness(returns: DataFrame, params: AnalysisParams) -> DataFrame:
     """Valid monthly returns against all months from the start year through the ``as_of`` year."""
-    expected = (params.as_of.year - params.start.year + 1) * 12
-    return valid_month_counts(returns).withColumn("expected_months", F.lit(expected).cast("int"))
+    return valid_month_counts(returns).withColumn("expected_months", expected_months(params))
 
 
 def market_monthly_breadth(returns: DataFrame) -> DataFrame:

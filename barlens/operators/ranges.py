@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlens.functions import safe_div, week_end
 from barlens.params import AnalysisParams
 
 
+def level_aggregates(params: AnalysisParams) -> dict[str, Column]:
+    """The aggregates over daily bars behind :func:`price_levels`."""
+    bound = F.add_months(F.lit(params.as_of), -params.trailing_months)
+    recent_close = F.when((F.col("date") > bound) & (F.col("date") <= F.lit(params.as_of)), F.col("close"))
+    return {
+        "latest_date": F.max("date"),
+        "latest_close": F.max_by("close", "date"),
+        "historical_high": F.max("close"),
+        "high_6m": F.max(recent_close),
+        "low_6m": F.min(recent_close),
+    }
+
+
+def combined_levels() -> dict[str, Column]:
+    """Aggregates that combine the levels of parts of a symbol's bars, such as its months, into those of all."""
+    latest = {"latest_date": F.max("latest_date"), "latest_close": F.max_by("latest_close", "latest_date")}
+    return latest | {c: F.max(c) for c in ("historical_high", "high_6m")} | {"low_6m": F.min("low_6m")}
+
+
 def price_levels(bars: DataFrame, params: AnalysisParams) -> DataFrame:
     """One aggregate pass per symbol over a scan: quote, all-time high and six-month range.
 
@@ -18,15 +37,7 @@ def price_levels(bars: DataFrame, params: AnalysisParams) -> DataFrame:
     clamped, with the bound excluded). Stale symbols keep a row with NULL
     range columns.
     """
-    bound = F.add_months(F.lit(params.as_of), -params.trailing_months)
-    recent_close = F.when((F.col("date") > bound) & (F.col("date") <= F.lit(params.as_of)), F.col("close"))
-    return bars.groupBy("symbol").agg(
-        F.max("date").alias("latest_date"),
-        F.max_by("close", "date").alias("latest_close"),
-        F.max("close").alias("historical_high"),
-        F.max(recent_close).alias("high_6m"),
-        F.min(recent_close).alias("low_6m"),
-    )
+    return bars.groupBy("symbol").agg(*[value.alias(c) for c, value in level_aggregates(params).items()])
 
 
 def latest_quote(levels: DataFrame) -> DataFrame:

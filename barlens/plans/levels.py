@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlens.operators import monthly, quality, ranges, scoring
 from barlens.operators import indicators as ind
@@ -87,28 +88,20 @@ OVERVIEW_COLUMNS = (
 def overview_of(bars: DataFrame, info: DataFrame, params: AnalysisParams) -> DataFrame:
     """Dashboard figures, one row per symbol with bars in ``bars`` (already a scan).
 
-    Three branches of the same bars - daily levels, monthly seasonality and
-    the weekly report - each read only the columns they need and aggregate
-    map-side before their own shuffle (per symbol, per symbol-month, per
-    symbol-week), so each shuffle carries partial aggregates rather than daily
-    rows. Each branch ends with one row per symbol, and the joins are on
-    ``symbol``.
+    The bars are read twice. One pass sums them up by month, then by month of
+    year, then by symbol, carrying price levels and seasonality along: every
+    aggregate combines those of the step before, so only the first shuffle grows
+    with the number of months. The other builds the weekly report. The joins
+    are on ``symbol``, with one row for each on either side.
     """
-    levels = ranges.level_figures(ranges.price_levels(bars, params))
-    returns = monthly.monthly_returns(bars, params)
-    completeness = monthly.data_completeness(returns, params)
-    best = monthly.best_worst_month(monthly.monthly_seasonality(returns)).select(
-        "symbol", "best_month", "best_up_prob", "worst_month", "worst_up_prob"
-    )
+    levels = ranges.combined_levels()
+    months = monthly.monthly_returns(bars, params, ranges.level_aggregates(params))
+    seasons = monthly.monthly_seasonality(months, levels | {"valid_months": F.count("return_pct")})
+    figures = monthly.best_worst_month(seasons, levels | {"valid_months": F.sum("valid_months")})
+    figures = ranges.level_figures(figures).withColumn("expected_months", monthly.expected_months(params))
     last = ind.latest_indicator_rows(weekly_bars(bars), params, SCORE_INPUTS)
     report = scoring.report_rows(last).select("symbol", "score", "recommendation", "volume_ratio")
-    out = (
-        with_names(levels, info)
-        .join(completeness, "symbol", "left")
-        .join(report, "symbol", "left")
-        .join(best, "symbol", "left")
-    )
-    return out.select(*OVERVIEW_COLUMNS)
+    return with_names(figures, info).join(report, "symbol", "left").select(*OVERVIEW_COLUMNS)
 
 
 def symbol_overview(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
