@@ -5,14 +5,15 @@ A text is parsed greedily into the longest phrases that this text contains. A ph
 costs as many bits as it takes to point into the labelled text, so languages with
 more of it have no advantage; the language with the cheapest parse wins.
 
-The automata are bounded: ``SAMPLE_CHARS`` characters of labelled text a language. They
-are rebuilt from that text in every worker. Predictions read every text in full, in
+The automata are bounded: ``SAMPLE_CHARS`` characters of labelled text a language. They tell
+all letters of that text apart, however many its script has, and are rebuilt from it in every worker. Predictions read every text in full, in
 ``STRIDE`` characters that start a new phrase each, so that many can step at once.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import random
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,6 @@ from barlens.llm.common import table
 
 #: Labelled text a language is learned from, and how many documents it is drawn from.
 SAMPLE_CHARS, SAMPLE_DOCS = 30_000, 80
-#: Letters that are told apart, over all languages.
-ALPHABET = 45
 STRIDE = 256
 #: Characters that step at once; bounds a task's memory.
 BLOCK = 1 << 20
@@ -63,19 +62,53 @@ def learn(docs: DataFrame) -> dict[str, str]:
 
 
 def _classes(samples: tuple[tuple[str, str], ...]) -> np.ndarray:
-    """The class of every code point: gap, one of the frequent letters in lower case, or another letter."""
-    seen = Counter(c for _, text in samples for c in text.lower() if c.isalpha())
-    of = {c: _LETTERS + k for k, (c, _) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:ALPHABET])}
-    out = np.full(0x110000, _GAP, np.uint8)
+    """The class of every code point: gap, one of the samples' letters in lower case, or a letter that no sample has."""
+    seen = sorted({c for _, text in samples for c in text.lower() if c.isalpha()})
+    of = {c: _LETTERS + k for k, c in enumerate(seen)}
+    out = np.full(0x110000, _GAP, np.int32)
     for i in range(0x110000):
         if (c := chr(i)).isalpha():
             out[i] = of.get(c.lower(), _OTHER)
     return out
 
 
-def _automaton(text: np.ndarray) -> np.ndarray:
-    """Suffix automaton of ``text`` as a flat table. From ``state * width + class`` it gives twice the
-    next such row start, plus one if a new phrase begins with this character."""
+@dataclass(frozen=True)
+class Automaton:
+    """A suffix automaton in one table, in which the rows of its states overlap.
+
+    A state is known by where its row begins. It has a step with a class if the entry there is its own.
+    """
+
+    owner: np.ndarray
+    target: np.ndarray
+    #: Where the first character of a phrase leads.
+    afresh: np.ndarray
+
+
+def _packed(steps: list[dict[int, int]], width: int) -> Automaton:
+    """Rows go to random places where all their entries are free, those with most entries first."""
+    size = 2 * sum(map(len, steps)) + 2 * len(steps)
+    rng, owner, begins, taken = random.Random(0), [-1] * (size + width), [0] * len(steps), set()
+    for state in sorted(range(len(steps)), key=lambda s: -len(steps[s])):
+        while True:
+            at = rng.randrange(size)
+            if at not in taken and all(owner[at + c] < 0 for c in steps[state]):
+                break
+        taken.add(at)
+        begins[state] = at
+        for c in steps[state]:
+            owner[at + c] = at
+    target, afresh = np.zeros(len(owner), np.int32), np.full(width, begins[0], np.int32)
+    for at, row in zip(begins, steps, strict=True):
+        for c, to in row.items():
+            target[at + c] = begins[to]
+    for c, to in steps[0].items():
+        afresh[c] = begins[to]
+    return Automaton(np.array(owner, np.int32), target, afresh)
+
+
+def _automaton(text: np.ndarray, width: int) -> Automaton:
+    """The suffix automaton of a text in classes below ``width``."""
     steps: list[dict[int, int]] = [{}]
     link, longest, last = [-1], [0], 0
     for c in text.tolist():
@@ -101,26 +134,18 @@ def _automaton(text: np.ndarray) -> np.ndarray:
                     steps[at][c] = twin
                     at = link[at]
         last = new
-    width = _LETTERS + ALPHABET
-    afresh = np.ones(width, np.int32)
-    for c, to in steps[0].items():
-        afresh[c] = 2 * to * width + 1
-    out = np.tile(afresh, (len(steps), 1))
-    out[:, _PAD] = 0
-    for state, row in enumerate(steps):
-        out[state, list(row)] = [2 * to * width for to in row.values()]
-    return out.ravel()
+    return _packed(steps, width)
 
 
 #: The model this worker built last.
-_BUILT: dict[tuple, tuple[np.ndarray, list[np.ndarray]]] = {}
+_BUILT: dict[tuple, tuple[np.ndarray, list[Automaton]]] = {}
 
 
-def _models(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray]]:
+def _models(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[Automaton]]:
     if samples not in _BUILT:
         _BUILT.clear()  # before the next one is built, as a worker may not have room for both
         classes = _classes(samples)
-        _BUILT[samples] = classes, [_automaton(classes[_points(text)]) for _, text in samples]
+        _BUILT[samples] = classes, [_automaton(classes[_points(text)], int(classes.max()) + 1) for _, text in samples]
     return _BUILT[samples]
 
 
@@ -128,14 +153,16 @@ def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _phrases(automaton: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _phrases(automaton: Automaton, columns: np.ndarray) -> np.ndarray:
     """How many phrases each column parses into."""
-    at = np.zeros(columns.shape[1], np.int32)
+    at = np.full(columns.shape[1], automaton.afresh[_PAD], np.int32)
     count = np.ones(columns.shape[1], np.int32)
     for step in columns:
-        to = automaton[at + step]
-        count += to & 1
-        at = to >> 1
+        entry = at + step
+        new = automaton.owner.take(entry) != at
+        at = automaton.target.take(entry)
+        np.copyto(at, automaton.afresh.take(step), where=new)
+        count += new & (step != _PAD)
     return count
 
 
@@ -143,10 +170,10 @@ def _predict(samples: tuple[tuple[str, str], ...]):
     names = [lang for lang, _ in samples]
     bits = np.log2([len(text) for _, text in samples])
 
-    def parse(texts: list[np.ndarray], automata: list[np.ndarray]) -> np.ndarray:
+    def parse(texts: list[np.ndarray], automata: list[Automaton]) -> np.ndarray:
         rows = np.array([-(-len(t) // STRIDE) for t in texts])
         first = np.cumsum(rows) - rows
-        laid = np.zeros(rows.sum() * STRIDE, np.uint8)
+        laid = np.zeros(rows.sum() * STRIDE, np.int32)
         for t, at in zip(texts, (first * STRIDE).tolist(), strict=True):
             laid[at : at + len(t)] = t
         columns = np.ascontiguousarray(laid.reshape(-1, STRIDE).T)
@@ -161,7 +188,7 @@ def _predict(samples: tuple[tuple[str, str], ...]):
         texts: list[np.ndarray] = []
         held = 0
         for i, text in enumerate(column):
-            points = classes[_points(text.as_py() or "")] if samples else np.empty(0, np.uint8)
+            points = classes[_points(text.as_py() or "")] if samples else np.empty(0, np.int32)
             if len(points) and points.max() > _GAP:
                 waiting.append(i)
                 texts.append(points)

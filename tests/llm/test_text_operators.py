@@ -109,6 +109,34 @@ def test_languages_of_held_out_documents(spark, sf_dir):
     assert odd.select(languages.language_of("text", {})).first()[0]["lang_pred"] == "und"
 
 
+def test_languages_with_large_scripts(spark):
+    # Sentences written for this test.
+    samples = {
+        "zh": "今天天气很好我们一起去公园散步然后回家吃饭他说明天还要上班所以不能太晚睡觉这本书是我昨天买的",
+        "ja": "今日は天気がいいので一緒に公園を散歩してから家に帰ってご飯を食べます明日も仕事があるので早く寝ます",
+        "ko": "오늘은 날씨가 좋아서 함께 공원을 산책하고 집에 돌아가 밥을 먹습니다 내일도 일이 있어서 일찍 잡니다",
+    }
+    texts = [("zh", "明天我们去公园吃饭"), ("ja", "明日は公園でご飯を食べます"), ("ko", "내일은 공원에서 밥을 먹습니다"), ("zh", "他昨天说今天要上班"), ("ja", "今日は仕事が早く終わります")]
+    found = spark.createDataFrame(texts, "lang string, text string").select("lang", languages.language_of("text", samples).alias("found")).collect()
+    assert all(r["lang"] == r["found"]["lang_pred"] for r in found)
+
+
+def test_phrases_are_the_longest_matches():
+    rng, letters = random.Random(4), "abcdefghijklmnopqrstuvwxyzäöüß"
+    sample = "".join(rng.choices(letters[:6], k=400))
+    samples = (("x", sample), ("y", letters))
+    classes, automata = languages._models(samples)
+    texts = ["".join(rng.choices(letters[:7], k=60)) for _ in range(50)]
+    columns = np.ascontiguousarray(np.stack([classes[languages._points(t)] for t in texts]).T)
+    want = []
+    for text in texts:
+        n, phrase = 1, ""
+        for c in text:
+            phrase, n = (phrase + c, n) if phrase + c in sample else (c if c in sample else "", n + 1)
+        want.append(n)
+    assert languages._phrases(automata[0], columns).tolist() == want
+
+
 def test_sentencepiece_matches_the_library(docs):
     import sentencepiece
 
