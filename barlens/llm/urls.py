@@ -2,7 +2,8 @@
 
 URLs that a rule decides are the labelled ones. Of each host, the tree generalises path segments level by
 level: a segment value with few URLs is variable and becomes a wildcard; values with similar labelled
-purity (the smoothed share of blocked URLs) are merged into one branch. A template is rejected if its own
+purity (the smoothed share of blocked URLs) are merged into one branch. A branch with few URLs ends in a wildcard, any
+other goes on to the next level, as deep as its paths are. A template is rejected if its own
 purity, smoothed by that of the same path on all hosts, is high.
 
 All statistics are sums, which Spark combines before it shuffles, so a host may hold most URLs.
@@ -10,6 +11,9 @@ All statistics are sums, which Spark combines before it shuffles, so a host may
 
 from __future__ import annotations
 
+import functools
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +27,7 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-#: Path segments that get a level of their own; what follows is one wildcard.
-LEVELS = 2
-#: URLs a segment value needs to count as fixed.
+#: URLs a segment value needs to count as fixed, and a branch to go on to the next level.
 FIXED = 20
 #: Branches whose purity falls into the same of this many bands are merged.
 BANDS = 4
@@ -63,15 +65,21 @@ def _sums() -> list[Column]:
 
 def _templates(urls: DataFrame, root: str, name: str, overall: float) -> DataFrame:
     """``urls`` with the template of their path below ``root`` as ``name``."""
-    urls = urls.withColumn(name, F.col(root))
-    for level in range(LEVELS):
-        step = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
-        urls = urls.withColumn("step", step)
-        branches = urls.groupBy(name, "step").agg(*_sums()).where(F.col("urls") >= FIXED)
+    growing, done = urls.withColumn(name, F.col(root)), []
+    for level in count():
+        step = F.get("segments", F.lit(level))
+        done.append(growing.where(step.isNull()))
+        growing = growing.where(step.isNotNull()).withColumn("step", step)
+        large = staged(growing.groupBy(name).agg(F.count("*").alias("urls")).where(F.col("urls") >= FIXED).select(name), "large")
+        done.append(growing.join(large, name, "left_anti").withColumn(name, F.concat_ws("/", name, F.lit("*"))).drop("step"))
+        if large.isEmpty():
+            return functools.reduce(DataFrame.unionByName, done)
+        growing = growing.join(large, name)
+        branches = growing.groupBy(name, "step").agg(*_sums()).where(F.col("urls") >= FIXED)
         band = F.when(F.col("labelled") == 0, F.lit("?")).otherwise(F.round(BANDS * _purity(F.col("bad"), F.col("labelled"), F.lit(overall))).cast("int").cast("string"))
         branches = staged(branches.select(name, "step", band.alias("branch")), "branches")
-        urls = urls.join(branches, [name, "step"], "left").withColumn(name, F.concat_ws("/", name, F.coalesce("branch", F.lit("*")))).drop("step", "branch")
-    return urls
+        growing = growing.join(branches, [name, "step"], "left").withColumn(name, F.concat_ws("/", name, F.coalesce("branch", F.lit("*")))).drop("step", "branch")
+        growing = staged(growing, "urls")
 
 
 def judge(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
@@ -87,7 +95,7 @@ def judge(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
     for rule, says in rules.items():
         verdict = F.when(F.col("rule") == rule, says).otherwise(verdict)
     urls = urls.withColumn("decided", verdict).withColumn("blocked", (F.col("decided") == "block").cast("int"))
-    urls = staged(urls.withColumn("segments", F.slice(F.filter(F.split("path", "/"), lambda x: x != ""), 1, LEVELS)).withColumn("anywhere", F.lit("")), "urls")
+    urls = staged(urls.withColumn("segments", F.filter(F.split("path", "/"), lambda x: x != "")).withColumn("anywhere", F.lit("")), "urls")
     total = urls.agg(*_sums()).first()
     overall = total["bad"] / total["labelled"] if total["labelled"] else 0.0
     urls = staged(_templates(_templates(urls, "host", "template", overall), "anywhere", "everywhere", overall), "templates")

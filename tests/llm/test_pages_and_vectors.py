@@ -57,6 +57,17 @@ def test_url_rules_and_templates(spark):
     assert {got[400 + i]["verdict"] for i in range(0, 100, 2)} == {"allow"} and {got[401 + i]["verdict"] for i in range(0, 100, 2)} == {"block"}
 
 
+def test_url_templates_tell_deep_sections_apart(spark):
+    # URLs made up for this test: one section at the third level is mostly blocked.
+    rules = {"net/en/blog/casino/1": "block", "net/en/blog/casino/2": "block", "net/en/blog/garden/1": "allow"}
+    paths = [f"en/blog/{s}/{k}{i}" for s in ("casino", "garden") for k in (1, 2, 3) for i in range(40)]
+    pages = spark.createDataFrame([(i, f"http://h.net/{p}") for i, p in enumerate([*paths, *paths[:1], "en"])], "page_id long, url string")
+    free = [r for r in urls.judge(pages, rules).collect() if r["rule"] is None]
+    verdicts = {part: {r["verdict"] for r in free if f"/{part}/" in r["path"]} for part in ("casino", "garden")}
+    assert verdicts == {"casino": {"block"}, "garden": {"allow"}}
+    assert len(urls.judge(pages, rules).collect()) == pages.count() and urls.judge(pages.limit(0)).collect() == []
+
+
 @pytest.fixture(scope="module")
 def embeddings(spark):
     rng = np.random.default_rng(2)
