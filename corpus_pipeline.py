@@ -51,9 +51,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
+    """Tokenize the documents and pack them into training sequences: a row for each piece, with its token ids."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as f:
-        return packing.pack(docs, f.read()).drop("ids")
+        return packing.pack(docs, f.read(), with_ids=True)
 
 
 STAGES = [
@@ -66,7 +66,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages in order, each written as a table that the next one reads."""
+    """All stages in order, each written as a table that the next one reads.
+
+    The result has a row for each piece of a document: its token ids (``ids``, little-endian unsigned 32-bit numbers), the
+    sequence it belongs to and its offset there.
+    """
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, folder), name)
