@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import os
+from collections import defaultdict
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 
@@ -26,3 +32,26 @@ def test_one_row_of_each_group_of_copies_stays(spark, sf_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf_dir).collect()
     assert sorted(map(tuple, kept), key=str) == [(1, texts[0]), (None, texts[1])]
+
+
+def test_sequences_hold_the_documents_tokens(spark, tmp_path):
+    # Texts made up for this test; all but the copy stay as they are.
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = {1: "A quiet morning by the river where nobody had to hurry", 2: "Seven engineers measured the old bridge again last winter", 4: " ".join(f"word{i * i}" for i in range(3000))}
+    rows = [(i, t, "en") for i, t in texts.items()] + [(3, texts[1], "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    pieces, sequences = defaultdict(list), defaultdict(list)
+    for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        ids = np.frombuffer(r["ids"], "<u4").tolist()
+        pieces[r["doc_id"]].append((r["piece"], ids))
+        sequences[r["sequence_id"]].append((r["offset"], len(ids)))
+    found = {i: [x for _, ids in sorted(parts) for x in ids] for i, parts in pieces.items()}
+    assert found.pop(3) == [1]  # the copy has lost its only line
+    assert found == {i: [*model.encode(t, add_special_tokens=False).ids, 1] for i, t in texts.items()}
+    for parts in sequences.values():
+        assert all(at + n == following for (at, n), (following, _) in zip(sorted(parts), sorted(parts)[1:]))
+
+
+def test_empty_corpus(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -71,15 +71,45 @@ def test_simhash_matches_brute_force(docs, meeting):
     assert got == {i: (prints[i], component[i]) for i in prints}
 
 
-def test_alignment_is_in_order_and_complete_for_equal_texts():
+def longest_order(matches):
+    """How many of the places rise in both, by trying all orders of the first coordinate."""
+    longest = {}
+    for a, b in sorted(matches):
+        longest[a, b] = 1 + max((n for (c, d), n in longest.items() if c < a and d < b), default=0)
+    return max(longest.values(), default=0)
+
+
+def test_common_order_is_the_longest():
     rnd = random.Random(3)
     for _ in range(500):
-        a, b = ([rnd.randrange(8) for _ in range(rnd.randrange(12))] for _ in range(2))
-        i0 = j0 = 0
-        for i, j, n in lines.align(a, b):
-            assert i >= i0 and j >= j0 and a[i : i + n] == b[j : j + n]
-            i0, j0 = i + n, j + n
-        assert lines.align(a, a) == ([(0, 0, len(a))] if a else [])
+        matches = [(rnd.randrange(9), rnd.randrange(9)) for _ in range(rnd.randrange(15))]
+        chain = lines.common_order(matches)
+        assert set(chain) <= set(matches) and len(chain) == longest_order(set(matches))
+        assert all(a < c and b < d for (a, b), (c, d) in zip(chain, chain[1:]))
+
+
+def test_repeated_lines_match_plain_loops(docs):
+    # Every line of these texts is long enough for a block of its own, so it goes if an earlier text has it as often.
+    rows = {i: (t or "").split("\n") for i, t in rows_of(docs) if i is not None and i >= 100}
+    found = dict(tuple(r) for r in lines.remove_repeated_lines(docs.where("doc_id >= 100")).select("doc_id", "text").collect())
+    earlier = []
+    for i, own in sorted(rows.items()):
+        kept = found[i].split("\n") if found[i] else []
+        seen = {line for other in earlier for line in other}
+        assert set(own) - seen <= set(kept)  # what is new stays
+        if own in earlier or not earlier:
+            assert kept == ([] if earlier else own)  # copies go whole
+        assert all(line not in seen or own.count(line) > 1 or len(seen & set(own)) > 1 for line in kept)
+        earlier.append(own)
+
+
+def test_long_documents_that_share_many_lines(spark):
+    # Texts made up for this test: 20,000 lines each, every second one shared with both others, one line repeated throughout.
+    texts = ["\n".join("the same five words here" if k % 10 == 1 else f"line number {k} of {'all' if k % 2 else f'document {i}'} texts" for k in range(20_000)) for i in range(3)]
+    got = dict(tuple(r) for r in lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert got[0] == texts[0]
+    for i in (1, 2):
+        assert got[i].split("\n") == [line for line in texts[i].split("\n") if f"document {i}" in line]
 
 
 def test_repeated_lines_go_from_the_later_document(spark):
