@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from barlens.llm import languages, lines, packing, pieces, repeats, simhash
 
@@ -204,6 +205,38 @@ def test_packing_keeps_every_token_and_fills_sequences(docs):
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == simhash.near_duplicates(none).count() == lines.remove_repeated_lines(none).count() == 0
+    definitions = []
+    for name in ("piece_bpe_32k.model", "word_bpe_49k.json"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+            definitions.append(f.read())
+    assert pieces.encode_and_decode(none, definitions[0]).count() == packing.pack(none, definitions[1]).count() == 0
+    assert languages.learn(none.withColumn("lang", F.lit("en"))) == {}
+
+
+def test_tables_of_few_characters_give_the_same_ids(docs, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        definition = f.read()
+    whole = sorted(map(str, pieces.encode_and_decode(docs, definition, digests=True).collect()))
+    monkeypatch.setattr(pieces, "_run", small_tables(pieces._run))
+    assert sorted(map(str, pieces.encode_and_decode(docs, definition, digests=True).collect())) == whole
+
+
+def small_tables(run):
+    """The same encoder, with a table for each text; set where it runs, in Spark's workers."""
+
+    def with_small_tables(*args):
+        encode = run(*args)
+
+        def encoded(batches):
+            before, pieces.TABLE_CHARS = pieces.TABLE_CHARS, 1
+            try:
+                yield from encode(batches)
+            finally:
+                pieces.TABLE_CHARS = before
+
+        return encoded
+
+    return with_small_tables
 
 
 def test_digests_of_repeats(spark, sf_dir):
