@@ -141,3 +141,18 @@ def test_top_matches_brute_force(embeddings):
     got = nearest.top_by_inner_product(embeddings.where("vec_id <> 1150"), F.col("vec_id") % 50 == 0)
     assert {tuple(r) for r in got.collect()} == want
     assert nearest.top_by_inner_product(embeddings.limit(0), F.lit(True)).count() == 0
+
+
+def test_top_matches_across_shards_with_ties_and_large_numbers(spark, monkeypatch):
+    # Small shards split a region whose vectors are all equal; two vectors need more than 53 bits.
+    monkeypatch.setattr(nearest, "SHARD_BYTES", 2000)
+    rng = np.random.default_rng(9)
+    vectors_ = np.concatenate([np.ones((300, 8)), rng.standard_normal((300, 8)), [[1e12] * 8, [-3e11] * 8]])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors_)], "vec_id long, embedding array<double>")
+    whole = [[int(x) for x in np.floor(256 * v)] for v in vectors_]
+    limit, want = 2**63 - 1, set()
+    for i in [*range(0, 600, 40), 600, 601]:
+        best = sorted((-sum(a * b for a, b in zip(whole[i], w, strict=True)), j) for j, w in enumerate(whole) if j != i)[:5]
+        want |= {(i, rank + 1, j, max(-limit, min(limit, -s))) for rank, (s, j) in enumerate(best)}
+    got = nearest.top_by_inner_product(frame, (F.col("vec_id") % 40 == 0) | (F.col("vec_id") >= 600))
+    assert {tuple(r) for r in got.collect()} == want
