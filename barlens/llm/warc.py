@@ -6,7 +6,8 @@ payloads one is stored in full; the others are revisit records, which only refer
 
 Spark's text writer puts the frames into files, so archives can be written to any storage that Spark
 reaches, and a lost task leaves no half archive. It ends every row with a separator; an empty skippable
-frame serves as one, which every Zstandard reader passes over.
+frame serves as one, which every Zstandard reader passes over. A task that has written enough to one archive
+begins another.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from barlens.storage import work_path
 MIN_REVISIT = 1000
 #: Size of the dictionary, and how many payloads (of each at most that size) it is made from.
 DICTIONARY_BYTES, DICTIONARY_PAGES = 16_384, 400
+#: An archive ends with the record that takes it to this size.
+ARCHIVE_BYTES = 128_000_000
 CAPTURED = "1970-01-01T00:00:00Z"
 
 _SKIPPABLE = range(0x184D2A50, 0x184D2A60)
@@ -75,15 +78,24 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
 
 
 def _write(dictionary: bytes):
+    """Each row's frame, with the number of its archive within the task and its place there; the dictionary comes first."""
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary else zstandard.ZstdCompressor()
-        begun = not dictionary
+        archive, place, size = 0, 0, 0
         for batch in batches:
-            frames = [] if begun else [struct.pack("<II", _DICTIONARY_FRAME, len(dictionary)) + dictionary]
-            begun = True
-            rows = zip(*(batch.column(c) for c in ("page_id", "url", "html", "digest", "refers_to", "revisit")), strict=True)
-            frames.extend(packer.compress(record(i.as_py(), u.as_py(), h.as_buffer().to_pybytes(), d.as_py(), r.as_py(), v.as_py())) for i, u, h, d, r, v in rows)
-            yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
+            out = []
+            for i, u, h, d, r, v in zip(*(batch.column(c) for c in ("page_id", "url", "html", "digest", "refers_to", "revisit")), strict=True):
+                if size >= ARCHIVE_BYTES:
+                    archive, place, size = archive + 1, 0, 0
+                if dictionary and not place:
+                    out.append((archive, place, struct.pack("<II", _DICTIONARY_FRAME, len(dictionary)) + dictionary))
+                    place += 1
+                frame = packer.compress(record(i.as_py(), u.as_py(), h.as_buffer().to_pybytes(), d.as_py(), r.as_py(), v.as_py()))
+                out.append((archive, place, frame))
+                place, size = place + 1, size + len(frame)
+            columns = zip(*out, strict=True) if out else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int32(), pa.int64(), pa.binary()), strict=True)], names=["archive", "place", "frame"])
 
     return write
 
@@ -100,8 +112,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     equal = large.select("page_id", F.sha1("html").alias("digest")).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     rows = rows.join(staged(equal.where("n > 1").drop("n"), "payloads"), "digest", "left")
     rows = rows.withColumn("revisit", F.coalesce(~F.col("page_id").eqNullSafe(F.col("refers_to")) & F.col("refers_to").isNotNull(), F.lit(False)))
-    frames = rows.mapInArrow(_write(train_dictionary(pages)), "frame binary").select(F.col("frame").cast("string"))
-    frames.write.option("lineSep", _SEPARATOR).option("maxRecordsPerFile", 0).text(folder)
+    frames = rows.mapInArrow(_write(train_dictionary(pages)), "archive int, place long, frame binary").sortWithinPartitions("archive", "place")
+    frames.select("archive", F.col("frame").cast("string")).write.partitionBy("archive").option("lineSep", _SEPARATOR).option("maxRecordsPerFile", 0).text(folder)
 
 
 def frames(data: bytes) -> Iterator[tuple[int, bytes]]:
@@ -198,7 +210,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
 
     A revisit has the size and digest of the payload it refers to, and no payload. Any archive whose frames,
     headers, lengths or digests are wrong fails the job with ``InvalidArchive``. A task holds one archive at
-    a time, which Spark reads whole, so archives must be under 2 GB.
+    a time, which Spark reads whole, so archives must be under 2 GB; ``write_archives`` keeps them far smaller.
     """
     files = spark.read.format("binaryFile").load(folder).select("content")
     return files.mapInArrow(_read(with_payload), "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary")

@@ -31,6 +31,17 @@ def test_archives_round_trip(spark):
         assert r["payload"] == (None if revisit else text)
 
 
+def test_archives_have_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 4000)
+    rng = np.random.default_rng(3)
+    pages = [(i, "http://h.test/", rng.bytes(400).hex()) for i in range(200)]  # made-up payloads that hardly compress
+    folder = work_path(spark, "small-archives-test")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2), folder)
+    sizes = [r[0] for r in spark.read.format("binaryFile").load(folder).select("length").collect()]
+    assert len(sizes) > 20 and max(sizes) < 4000 + 1000 + warc.DICTIONARY_BYTES + 8 * 20
+    assert {(r["page_id"], r["payload"].decode()) for r in warc.read_archives(spark, folder).collect()} == {(i, h) for i, _, h in pages}
+
+
 def test_damaged_archives_are_refused():
     import zstandard
 
