@@ -27,9 +27,13 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def buckets(spark: SparkSession) -> int:
-    """How many groups to deal shuffled work into: a few for each shuffle partition."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+#: Data that a group of shuffled work holds, on average.
+BUCKET_BYTES = 64_000_000
+
+
+def buckets(spark: SparkSession, size: int = 0) -> int:
+    """How many groups to deal ``size`` bytes of shuffled work into: a few for each shuffle partition, more for large data."""
+    return max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
 
 
 def attached(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ MIN_BYTES = 100
 ANCHOR = 40
 #: Phrases of one trigger that may meet in one task.
 CROWD = 2000
+#: Suffixes that are sorted at once, unless a single trigger has more.
+SORTED = 1 << 17
 #: String starts that are hashed at once; bounds a task's memory however long a document is.
 BLOCK = 1 << 20
 _PLACE = np.uint64(2 * BLOCK - 1)
@@ -253,31 +256,46 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip((keys, docs, starts, texts), _PART.types, strict=True)], schema=_PART)
 
 
-def _sort_suffixes(group: pa.Table) -> pa.Table:
-    """Sort the suffixes of dictionary phrases; of those that agree in ``MIN_BYTES`` bytes, all but the first are repeats."""
+def _sort_suffixes(group: pa.Table, at_once: int) -> pa.Table:
+    """Sort the suffixes of dictionary phrases; of those that agree in ``MIN_BYTES`` bytes, all but the first are repeats.
+
+    Such suffixes have the same trigger, so the triggers' phrases are sorted one after another, small ones together.
+    """
     known = group.filter(group["text"].is_null())
-    group = group.filter(group["text"].is_valid()).combine_chunks()
+    group = group.filter(group["text"].is_valid())
     out = [_runs(known["doc_id"], known["start"], np.ones(len(known)), np.full(len(known), REMOVED), np.zeros(len(known), np.int64))]
-    if len(group):
-        data, ends = _texts(group["text"].chunk(0))
-        sizes = np.diff(ends, prepend=0) - MIN_BYTES + 1
-        phrase = np.repeat(np.arange(len(sizes)), sizes)
-        within = np.arange(len(phrase)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        suffixes = np.lib.stride_tricks.sliding_window_view(data, MIN_BYTES)[(ends - np.diff(ends, prepend=0))[phrase] + within].view(f"S{MIN_BYTES}").reshape(-1)
-        order = np.argsort(suffixes, kind="stable")
-        ordered = suffixes[order]
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
-        doc, start = group["doc_id"].to_numpy()[phrase], group["start"].to_numpy()[phrase] + within
-        order, new, again = _firsts([rank], doc, start)
-        gone = order[~new & ~again]
-        gone = gone[np.lexsort((start[gone], doc[gone]))]
-        doc, start = doc[gone], start[gone]
-        head = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1))[: len(gone)])
-        out.append(_runs(doc[head], start[head], np.diff(np.append(head, len(gone))), np.full(len(head), REMOVED), np.zeros(len(head), np.int64)))
+    key = group["key"].to_numpy()
+    order = np.argsort(key, kind="stable")
+    last = np.flatnonzero(np.append(np.diff(key[order]) != 0, True)[: len(key)]) + 1
+    strings = np.cumsum(pc.binary_length(group["text"]).to_numpy()[order].astype(np.int64) - MIN_BYTES + 1)
+    at = 0
+    while at < len(order):
+        before = strings[at - 1] if at else 0
+        to = int(last[max(np.searchsorted(strings[last - 1], before + at_once, "right") - 1, np.searchsorted(last, at, "right"))])
+        out.append(_repeated_suffixes(group.take(order[at:to]).combine_chunks()))
+        at = to
     return pa.concat_tables(out)
 
 
+def _repeated_suffixes(group: pa.Table) -> pa.Table:
+    data, ends = _texts(group["text"].chunk(0))
+    sizes = np.diff(ends, prepend=0) - MIN_BYTES + 1
+    phrase = np.repeat(np.arange(len(sizes)), sizes)
+    within = np.arange(len(phrase)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    suffixes = np.lib.stride_tricks.sliding_window_view(data, MIN_BYTES)[(ends - np.diff(ends, prepend=0))[phrase] + within].view(f"S{MIN_BYTES}").reshape(-1)
+    order = np.argsort(suffixes, kind="stable")
+    ordered = suffixes[order]
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
+    doc, start = group["doc_id"].to_numpy()[phrase], group["start"].to_numpy()[phrase] + within
+    order, new, again = _firsts([rank], doc, start)
+    gone = order[~new & ~again]
+    gone = gone[np.lexsort((start[gone], doc[gone]))]
+    doc, start = doc[gone], start[gone]
+    head = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1))[: len(gone)])
+    return _runs(doc[head], start[head], np.diff(np.append(head, len(gone))), np.full(len(head), REMOVED), np.zeros(len(head), np.int64))
+
+
 def _rest(texts: pa.Array, found: pa.Array, as_text: bool) -> pa.Array:
     kept, removed, spans = [], [], []
     for text, runs in zip(texts.to_pylist(), found.to_pylist(), strict=True):
@@ -304,14 +322,15 @@ def repeated_runs(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     spark = docs.sparkSession
     known = id_and_text(docs).where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
     known = known.where(F.octet_length("text") >= MIN_BYTES)
-    n = buckets(spark)
+    at_once = SORTED
+    n = buckets(spark, known.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0)
     run = "doc_id long, start long, count long, kind byte, trigger long"
     parse = known.mapInArrow(_parse(n), "bucket int, known boolean, entries binary")
     runs = staged(parse.groupBy("bucket").applyInArrow(lambda group: _judge(group, crowd), run), "phrases")
 
     shared = runs.where(F.col("kind") > REMOVED).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "kind", "trigger")).alias("runs"))
     parts = known.join(shared, "doc_id").mapInArrow(_cut_out, "key long, doc_id long, start long, text binary")
-    sorted_ = parts.groupBy(F.pmod("key", F.lit(n)).alias("bucket")).applyInArrow(_sort_suffixes, run)
+    sorted_ = parts.groupBy(F.pmod("key", F.lit(n)).alias("bucket")).applyInArrow(lambda group: _sort_suffixes(group, at_once), run)
     repeats = runs.where(F.col("kind") == REMOVED).unionAll(staged(sorted_, "suffixes"))
     return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
 

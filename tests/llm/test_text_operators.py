@@ -36,8 +36,9 @@ def rows_of(docs):
     return [(r["doc_id"], r["text"]) for r in docs.collect()]
 
 
-@pytest.mark.parametrize("crowd", [2000, 1])
-def test_repeats_match_brute_force(docs, crowd):
+@pytest.mark.parametrize(("crowd", "sorted_"), [(2000, repeats.SORTED), (2000, 300), (1, 300)])
+def test_repeats_match_brute_force(docs, crowd, sorted_, monkeypatch):
+    monkeypatch.setattr(repeats, "SORTED", sorted_)
     seen, want = set(), {}
     for i, text in sorted((r for r in rows_of(docs) if r[0] is not None)):
         data = (text or "").encode()
