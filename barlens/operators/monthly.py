@@ -140,13 +140,16 @@ def valid_month_counts(returns: DataFrame) -> DataFrame:
     return returns.groupBy("symbol").agg(F.count("return_pct").alias("valid_months"))
 
 
-def seasonality_summary(returns: DataFrame, seasonality: DataFrame) -> DataFrame:
-    """Unweighted means of ``up_prob`` and ``avg_return`` across a symbol's months."""
-    means = seasonality.groupBy("symbol").agg(
-        F.avg("up_prob").alias("mean_up_prob"), F.avg("avg_return").alias("mean_avg_return")
-    )
-    return valid_month_counts(returns).join(means, "symbol", "left").select(
-        "symbol", "mean_up_prob", "mean_avg_return", "valid_months"
+def seasonality_summary(returns: DataFrame) -> DataFrame:
+    """Unweighted means of ``up_prob`` and ``avg_return`` across a symbol's months, and its number of non-NULL returns.
+
+    The months carry their counts along, so symbols without any return are there too and ``returns`` is read once.
+    """
+    months = monthly_seasonality(returns, {"_valid": F.count("return_pct")})
+    return months.groupBy("symbol").agg(
+        F.avg("up_prob").alias("mean_up_prob"),
+        F.avg("avg_return").alias("mean_avg_return"),
+        F.sum("_valid").alias("valid_months"),
     )
 
 

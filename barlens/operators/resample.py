@@ -11,7 +11,7 @@ WEEKLY_COLUMNS = ("symbol", "week_end", "open", "high", "low", "close", "volume"
 
 
 def weekly_bars(
-    bars: DataFrame, within: Column | None = None, extra: dict[str, Column] | None = None
+    bars: DataFrame, within: Column | None = None, extra: dict[str, Column] | None = None, complete: bool = True
 ) -> DataFrame:
     """Monday-to-Sunday weekly bars labelled by the Sunday.
 
@@ -27,6 +27,7 @@ def weekly_bars(
     ``within`` optionally limits which days feed the bar values while every
     day still reaches the ``extra`` aggregates, which are added as columns (so
     one pass can, for instance, flag weeks by days outside the bar range).
+    Without ``complete``, weeks that miss a price stay.
     """
     def value(column: str) -> Column:
         return F.col(column) if within is None else F.when(within, F.col(column))
@@ -48,4 +49,5 @@ def weekly_bars(
         )
     )
     extra_names = list(extra or {})
-    return weekly.dropna(subset=["open", "high", "low", "close"]).select(*WEEKLY_COLUMNS, *extra_names)
+    weekly = weekly.dropna(subset=["open", "high", "low", "close"]) if complete else weekly
+    return weekly.select(*WEEKLY_COLUMNS, *extra_names)

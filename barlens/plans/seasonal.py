@@ -43,8 +43,7 @@ def monthly_seasonality(spark: SparkSession, data_dir: str, params: AnalysisPara
 
 def seasonality_summary(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
     """Unweighted monthly means and the count of valid months, per symbol."""
-    returns = _returns(spark, data_dir, params)
-    return monthly.seasonality_summary(returns, monthly.monthly_seasonality(returns))
+    return monthly.seasonality_summary(_returns(spark, data_dir, params))
 
 
 def best_worst_month(spark: SparkSession, data_dir: str, params: AnalysisParams = STORE_PARAMS) -> DataFrame:
