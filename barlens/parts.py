@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 from barlens.storage import exists, file_system, subfolders
 
 KEYS = ("bucket", "year")
-#: Stored bytes of a table for each bucket; a bucket's year is then a file or two.
-BUCKET_BYTES = 4 << 30
+#: Stored bytes of a table for each bucket. One task merges and writes a part, so this bounds the memory it takes: a
+#: part's bars need many times their stored size there, and a feed may add as many again to the latest year.
+BUCKET_BYTES = 16 << 20
 
 Parts = dict[tuple[int, int], str]  # (bucket, year) -> folder
 

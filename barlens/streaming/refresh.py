@@ -240,11 +240,11 @@ def overview_refresher(info: DataFrame, params: AnalysisParams) -> Callable[[Dat
 
 def _refreshed(spark: SparkSession, data_dir: str, job: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One output of the feed and stored bars of ``data_dir``; all outputs share the merged store, and all feeds the copy
-    of the stored bars. When the stored bars change, all start afresh."""
+    of the stored bars. When the stored bars or their number of buckets change, all start afresh."""
     path = f"{data_dir.rstrip('/')}/daily_bars.parquet"
     hadoop_path, fs = file_system(spark, path)
     buckets = 1 + fs.getContentSummary(hadoop_path).getLength() // BUCKET_BYTES
-    bars = f"{input_tag(data_dir)}/bars-{_state_of(spark, path)}"
+    bars = f"{input_tag(data_dir)}/bars-{_state_of(spark, path)}-{buckets}"
     root = f"{bars}/{_feed_name(spark, data_dir)}"
     stored = read_table(spark, data_dir, "daily_bars")
     return refresh_stream(spark, _feed_of(spark, data_dir), stored, compute, f"{root}/{job}", f"{root}/store", f"{bars}/base", buckets)

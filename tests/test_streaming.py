@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 
@@ -17,7 +18,9 @@ from barlens.plans.levels import overview_of
 from barlens.plans.technical import SCORE_INPUTS
 from barlens.sources.bars import scan_daily_bars
 from barlens.sources.feed import feed_latest_bars, valid_feed_bars
+from barlens.sources.schemas import SECURITY_INFO
 from barlens.sources.tables import read_table
+from barlens.storage import input_tag, work_path
 from barlens.streaming import refresh
 
 FILES = 6
@@ -148,3 +151,22 @@ def test_replaced_feed_file_is_read(spark, sf_dir, tmp_path, job):
     assert 0 < len(part) < len(whole)
     key = lambda r: r["symbol"]
     assert sorted(map(str, whole)) == sorted(map(str, job(spark, sf_dir).collect())) and {key(r) for r in part} < {key(r) for r in whole}
+
+
+@pytest.mark.parametrize("job", [refresh.refresh_reports])
+def test_larger_history_is_merged_in_several_buckets(spark, tmp_path, job):
+    # Made-up random bars of 200 symbols, some 24 MB, and one delivery for each of two symbols.
+    data = str(tmp_path / "data")
+    price = "10 + rand()"
+    spark.range(500_000).selectExpr(
+        "lpad(id % 200, 6, '6') AS symbol", "date_add(DATE'2019-01-01', CAST(id DIV 200 AS INT)) AS date", f"{price} AS open", f"{price} AS close",
+        f"{price} AS high", f"{price} AS low", "CAST(rand() * 1e15 AS BIGINT) AS volume", "rand() AS change",
+    ).write.parquet(f"{data}/daily_bars.parquet")
+    spark.sql(
+        "SELECT id AS fetch_id, TIMESTAMP'2027-01-05 09:00:00' AS fetched_at, lpad(id, 6, '6') AS symbol, '2025-01-02' AS bar_date, 11D AS open, 11D AS close,"
+        " 11D AS high, 11D AS low, 5L AS volume, 1D AS amount, 1D AS amplitude, 1D AS pct_change, 1D AS price_change, 1D AS turnover_rate FROM range(1, 3)"
+    ).write.parquet(f"{data}/bar_feed.parquet")
+    spark.createDataFrame([], SECURITY_INFO).write.parquet(f"{data}/security_info.parquet")
+    assert {r["symbol"] for r in job(spark, data).collect()} == {"666661", "666662"}
+    folders = glob.glob(f"{work_path(spark, 'streams', input_tag(data))}/bars-*/base/data/*/bucket=*")
+    assert len(folders) > 1
