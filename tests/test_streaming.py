@@ -153,7 +153,7 @@ def test_replaced_feed_file_is_read(spark, sf_dir, tmp_path, job):
     assert sorted(map(str, whole)) == sorted(map(str, job(spark, sf_dir).collect())) and {key(r) for r in part} < {key(r) for r in whole}
 
 
-@pytest.mark.parametrize("job", [refresh.refresh_reports])
+@pytest.mark.parametrize("job", [refresh.refresh_reports, refresh.refresh_overview])
 def test_larger_history_is_merged_in_several_buckets(spark, tmp_path, job):
     # Made-up random bars of 200 symbols, some 24 MB, and one delivery for each of two symbols.
     data = str(tmp_path / "data")
