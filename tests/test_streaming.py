@@ -143,6 +143,7 @@ def test_replaced_feed_file_is_read(spark, sf_dir, tmp_path, job):
         os.replace(f"{written}/{file}", f"{tmp_path}/data/bar_feed.parquet")
 
     shutil.copytree(sf_dir, f"{tmp_path}/data", ignore=lambda _, names: [n for n in names if n not in ("daily_bars.parquet", "security_info.parquet")])
+    os.chmod(f"{tmp_path}/data", 0o755)  # the copy of a read-only folder is read-only too
     feed = read_table(spark, sf_dir, "bar_feed")
     deliver_feed(feed.where("symbol LIKE '%1%'"))
     part = job(spark, f"{tmp_path}/data").collect()
