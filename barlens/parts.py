@@ -71,8 +71,10 @@ class PartTable:
         replaces what the same version wrote before.
         """
         before = {} if replaced is None else self.parts(before=version)
+        # A task for each part: with a fixed number of tasks, each would get more parts as the table grows.
+        tasks = max(1, rows.select(*KEYS).distinct().count() if replaced is None else len(replaced))
         data = f"{self.root}/data/{version:010d}"
-        rows.select(*self.schema.names, *KEYS).repartition(*KEYS).write.mode("overwrite").partitionBy(*KEYS).parquet(data)
+        rows.select(*self.schema.names, *KEYS).repartition(tasks, *KEYS).write.mode("overwrite").partitionBy(*KEYS).parquet(data)
         pattern, fs = file_system(self.spark, f"{data}/bucket=*/year=*")
         written = [status.getPath().toString() for status in fs.globStatus(pattern) or []]
         new = {tuple(int(name.split("=")[1]) for name in folder.split("/")[-2:]): folder for folder in written}

@@ -49,6 +49,9 @@ STORE_SCHEMA = StructType(
     + [StructField("fetched_at", TimestampType(), True), StructField("fetch_id", LongType(), True)]
 )
 
+#: Tasks that resolve the versions of arriving bars, for each bucket of the store.
+TASKS_PER_BUCKET = 8
+
 
 def feed_stream(
     spark: SparkSession, source: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
@@ -126,14 +129,14 @@ def merge_stream(spark: SparkSession, feed: DataFrame, stored: DataFrame, name:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         store.drop_superseded(before=batch_id)
-        newest = merge.merge_versions(spark.createDataFrame([], STORE_SCHEMA), valid_feed_bars(batch))
+        newest = merge.merge_versions(spark.createDataFrame([], STORE_SCHEMA), valid_feed_bars(batch), tasks=TASKS_PER_BUCKET * buckets)
         arrived = write_and_read(with_part(newest, buckets), "streams", name, "arrived")
         # At most one small row for each part reaches the driver.
         touched = {tuple(r) for r in arrived.select(*KEYS).distinct().collect()}
         if not touched:
             return
         current = store.read({key: folder for key, folder in store.parts(before=batch_id).items() if key in touched})
-        store.write(merge.merge_versions(with_part(current, buckets), arrived, KEYS), batch_id, touched)
+        store.write(merge.merge_versions(with_part(current, buckets), arrived, KEYS, len(touched)), batch_id, touched)
         # A replay lists its symbols once more, which only computes them again.
         arrived.select("symbol").distinct().coalesce(1).write.mode("append").parquet(f"{root}/touched")
 

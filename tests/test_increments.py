@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from barlens.operators import indicators as ind
+from barlens.operators import merge
 from barlens.operators.merge import merge_bars
 from barlens.operators.resample import weekly_bars
 from barlens.params import FEED_PARAMS, STORE_PARAMS
-from barlens.parts import PartTable, superseded_parts, with_part
+from barlens.parts import KEYS, PartTable, superseded_parts, with_part
 from barlens.plans import history, reports
 from barlens.plans.compaction import removable_versions
 from barlens.sources.bars import scan_daily_bars
@@ -148,3 +151,22 @@ def test_replayed_batch_starts_from_the_version_before(spark, tmp_path):
         table.write(rows(2021), 1, {(0, 2020), (0, 2021)})  # 2020 loses its rows
         assert list(table.parts()) == [(0, 2021)] and set(table.parts(before=1)) == {(0, 2020), (0, 2021)}
         assert table.read(table.parts(before=1)).count() == 2
+
+
+def test_every_part_has_a_task_of_its_own(spark, tmp_path):
+    name, partitions = f"test-{tmp_path.name}-tasks", spark.conf.get("spark.sql.shuffle.partitions")
+    stored = [(f"60{i:04d}", dt.date(y, 3, 2), *[1.0] * 4, 1, 0.0, None, None) for i in range(40) for y in (2020, 2021)]
+    rows = with_part(spark.createDataFrame(stored, refresh.STORE_SCHEMA), 8)
+    table = PartTable(spark, work_path(spark, name), refresh.STORE_SCHEMA)
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        table.write(rows, 0)
+        parts = set(table.parts())
+        table.write(merge.merge_versions(rows, rows, KEYS, len(parts)), 1, parts)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    for version in (0, 1):
+        files = glob.glob(f"{work_path(spark, name)}/data/{version:010d}/bucket=*/year=*/part-*")
+        tasks = {os.path.basename(f).split("-")[1] for f in files}
+        assert len(files) == len(parts) == 16 and len(tasks) > 4  # parts with the same hash share one
+    assert table.read(table.parts()).count() == 80
