@@ -42,11 +42,10 @@ def changed_rows(history: DataFrame, weekly: DataFrame, changes: DataFrame, para
     The sliding windows start from as many earlier weekly bars as the longest of them needs, the averages from
     their state in the history's last unchanged week.
     """
-    reach = max(params.bollinger_period, params.rsi_period + 1, params.atr_period + 1, params.volume_period, params.roc_lag)
     symbol = Window.partitionBy("symbol")
     numbered = weekly.join(changes, "symbol").withColumn("n", F.row_number().over(symbol.orderBy("week_end")))
     start = F.min(F.when(F.col("week_end") >= F.col("first_week"), F.col("n"))).over(symbol)
-    recent = numbered.withColumn("start", start).where(F.col("n") >= F.col("start") - reach).drop("n", "start")
+    recent = numbered.withColumn("start", start).where(F.col("n") >= F.col("start") - ind.window_reach(params)).drop("n", "start")
     windowed = ind.add_window_indicators(recent, params).where("week_end >= first_week")
     unchanged = history.join(changes, "symbol").where("week_end < first_week")
     states = unchanged.groupBy("symbol").agg(F.max_by(ind.saved_state(), "week_end").alias("before"))

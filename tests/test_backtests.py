@@ -137,3 +137,22 @@ def test_answers_from_bars_known_at_the_time(spark, sf_dir):
             want = {r.symbol: (r.score, r.recommendation) for r in scoring.analyze(last).collect()}
             assert {s: (r[f"{side}_score"], r[f"{side}_recommendation"]) for s, r in found[i].items()} == {s: want.get(s, (None, None)) for s in found[i]}
     assert all(r.changed == (r.known_recommendation != r.corrected_recommendation) for rows in found.values() for r in rows.values())
+
+
+def test_answers_continue_from_the_first_changed_week(spark):
+    # Made-up bars of one symbol: 150 weeks, then a correction of the 140th that arrives between two requests.
+    first, start = dt.date(2023, 1, 2), dt.datetime(2026, 1, 5)
+    bars = [("600001", first + dt.timedelta(days=7 * w + d), *[10 + (w * 7 + d * 3) % 11 / 4] * 4, 100 + w * 37 % 90 + d, None, None) for w in range(150) for d in range(5)]
+    wrong = bars[139 * 5 + 4]
+    bars[139 * 5 + 4] = (*wrong[:-1], start)
+    bars.append((*wrong[:2], *[30.0] * 4, 5, start, None))
+    periods = spark.createDataFrame(bars, "symbol string, date date, open double, close double, high double, low double, volume long, since timestamp, until timestamp")
+    as_of = first + dt.timedelta(days=7 * 149 + 2)  # a Wednesday
+    moments = spark.createDataFrame([("before", "600001", as_of, None), ("after", "600001", as_of, start)], "moment string, symbol string, as_of date, at timestamp")
+    dated = corrections._first_changes(periods, moments)
+    weeks = {r["symbol"]: r["count"] for r in corrections._weeks_held(periods, dated).groupBy("symbol").count().collect()}
+    assert weeks == {"before": 11, "after": 1}
+    found = {r.moment: (r.score, r.recommendation) for r in corrections._reports_at(periods, moments, FEED_PARAMS).collect()}
+    for moment, held in (("before", "since IS NULL"), ("after", "until IS NULL")):
+        last = ind.latest_indicator_rows(weekly_bars(periods.where(held).where(F.col("date") <= F.lit(as_of))), FEED_PARAMS, technical.SCORE_INPUTS)
+        assert [found[moment]] == [(r.score, r.recommendation) for r in scoring.analyze(last).collect()]
